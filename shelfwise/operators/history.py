@@ -47,35 +47,36 @@ def merge_repeated_polls(obs: DataFrame, keys: list) -> DataFrame:
         *[F.max(c).alias(c) for c in POLL_FIELDS], F.min("received_at").alias("received_at"))
 
 
+def _last_values(fields: tuple[str, ...]) -> list[Column]:
+    """Each field of the last poll; among copies of that poll, the largest non-null value."""
+    return [F.max_by(F.col(c), _order_key(F.col(c))).alias(c) for c in fields]
+
+
 def latest_products(obs: DataFrame) -> DataFrame:
     """Current state of every variant: all fields of its last poll, nulls included."""
-    payload = F.struct(*[F.col(c) for c in ("observed_at", "seq", *POLL_FIELDS)])
-    last = obs.groupBy("product_id").agg(F.max_by(payload, _order_key(payload)).alias("p"))
-    return last.select("product_id", *[F.col(f"p.{c}").alias(c) for c in ("observed_at", "seq", *POLL_FIELDS)])
+    return obs.groupBy("product_id").agg(
+        F.max(_order_key()).alias("k"), *_last_values(POLL_FIELDS)).select(
+        "product_id", F.col("k.observed_at").alias("observed_at"), F.col("k.seq").alias("seq"), *POLL_FIELDS)
 
 
-def _last_of_day(obs: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    payload = F.struct(*[F.col(c) for c in fields])
-    daily = (obs.groupBy("product_id", F.to_date("observed_at").alias("date"))
-             .agg(F.max_by(payload, _order_key(payload)).alias("p")))
-    return daily.select("product_id", "date", *[F.col(f"p.{c}").alias(c) for c in fields])
+def last_of_day(obs: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    return (obs.groupBy("product_id", F.to_date("observed_at").alias("date"))
+            .agg(*_last_values(fields)))
 
 
 def daily_prices(obs: DataFrame) -> DataFrame:
     """Price and original price of each variant's last poll of each day, changed or not."""
-    return _last_of_day(obs, ("price", "original_price"))
+    return last_of_day(obs, ("price", "original_price"))
 
 
 def daily_stock_snapshot(obs: DataFrame) -> DataFrame:
     """Stock level of each variant's last poll of each day."""
-    return _last_of_day(obs, ("stock_quantity",))
+    return last_of_day(obs, ("stock_quantity",))
 
 
 def current_stock(obs: DataFrame) -> DataFrame:
     """Stock level of each variant's last poll."""
-    payload = F.struct("stock_quantity")
-    return (obs.groupBy("product_id").agg(F.max_by(payload, _order_key(payload)).alias("p"))
-            .select("product_id", F.col("p.stock_quantity").alias("stock_quantity")))
+    return obs.groupBy("product_id").agg(*_last_values(("stock_quantity",)))
 
 
 def _bucketed_chain(obs: DataFrame) -> DataFrame:

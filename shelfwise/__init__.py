@@ -8,4 +8,12 @@ the whole chain; the job functions in :mod:`shelfwise.plans` and
 :mod:`shelfwise.streaming` read the tables from a folder and return results.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python that runs on executors (pandas UDFs, the streaming state function) is
+# shipped with the job, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

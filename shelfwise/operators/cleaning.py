@@ -79,18 +79,27 @@ PRODUCT_ROW_COLUMNS = ("product_id", "mongo_id", "original_id", "category", "nam
                        "date", "original_price", "stock_quantity", "total_sold")
 
 
-def normalize_products(docs: DataFrame) -> DataFrame:
-    """One relational product row per product id; for a repeated id the larger ``_id`` wins.
+def normalized_rows(docs: DataFrame) -> DataFrame:
+    """One relational product row per document, before repeated product ids are resolved."""
+    return docs.select(*_normalized_columns())
+
+
+def newest_per_product(rows: DataFrame) -> DataFrame:
+    """For a product id held by several documents, the row of the larger ``_id``.
 
     The winner is picked by ``max_by`` in a hash aggregation, which combines
     rows inside each partition before the shuffle.
     """
-    rows = docs.select(*_normalized_columns())
     best = rows.groupBy("product_id").agg(
         F.max_by(F.struct(*[c for c in PRODUCT_ROW_COLUMNS if c != "product_id"]), F.col("mongo_id")).alias("r"))
     return best.select("product_id", *[F.col(f"r.{c}").alias(c) for c in PRODUCT_ROW_COLUMNS if c != "product_id"])
 
 
+def normalize_products(docs: DataFrame) -> DataFrame:
+    """One relational product row per product id; for a repeated id the larger ``_id`` wins."""
+    return newest_per_product(normalized_rows(docs))
+
+
 def _entries(docs: DataFrame, history_col: str, extra: list[str]) -> DataFrame:
     """Object entries of one embedded history with their 0-based array position."""
     exploded = docs.select(F.col("_id").alias("mongo_id"), product_id_expr().alias("product_id"), *extra,

@@ -106,7 +106,7 @@ def _bucketed_chain(obs: DataFrame) -> DataFrame:
         F.coalesce(F.sum("fall"), F.lit(0)).alias("fall_inside"))
 
 
-def daily_history(obs: DataFrame, carry_overnight: bool = False) -> DataFrame:
+def daily_history(obs: DataFrame, carry_overnight: bool = False, baseline: DataFrame | None = None) -> DataFrame:
     """Per variant and polled day: sales from the counter, stock movements and last price.
 
     ``sold_in_date`` sums ``max(0, counter - previous counter)`` where the
@@ -114,12 +114,20 @@ def daily_history(obs: DataFrame, carry_overnight: bool = False) -> DataFrame:
     and a fall becomes the new baseline.  Stock rises and falls count between
     polls of the same day only, unless ``carry_overnight`` also counts the
     change since the previous polled day.
+
+    ``baseline`` (``product_id``, ``prev_counter``) supplies the counter of
+    each variant's last poll before ``obs`` starts, for recomputing a suffix
+    of the history incrementally.
     """
     b = _bucketed_chain(obs)
+    if baseline is not None:
+        b = b.join(baseline.select("product_id", "prev_counter"), "product_id", "left")
+    else:
+        b = b.withColumn("prev_counter", F.lit(None).cast("bigint"))
     by_variant = Window.partitionBy("product_id").orderBy("date", "hour")
     by_day = Window.partitionBy("product_id", "date").orderBy("hour")
     stock_window = by_variant if carry_overnight else by_day
-    prev_counter = F.lag("last_counter").over(by_variant)
+    prev_counter = F.coalesce(F.lag("last_counter").over(by_variant), F.col("prev_counter"))
     stock_edge = F.col("first_stock") - F.lag("last_stock").over(stock_window)
     edges = b.select(
         "*",

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwise.operators import filters, quality, reports
+from shelfwise.operators import filters, quality, reports, segments
 from shelfwise.operators.filters import SalesFilter
 from shelfwise.sources.tables import read_table
 
@@ -167,3 +168,57 @@ def price_history_profile(spark, data_dir, start="2025-03-01", end="2025-03-31")
 def change_fingerprint(spark, data_dir) -> DataFrame:
     products, stock = _tables(spark, data_dir, "products", "stock_history")
     return quality.change_fingerprint(products, stock)
+
+
+def segment_features(spark, data_dir, category=None, keyword=None) -> DataFrame:
+    stock, products = _tables(spark, data_dir, "stock_history", "products")
+    return segments.segment_features(stock, products, SalesFilter(category=category, keyword=keyword))
+
+
+def price_segments(spark, data_dir, category=None, keyword=None) -> DataFrame:
+    features = segment_features(spark, data_dir, category, keyword)
+    return segments.price_segments(features).select("product_id", "price", "stock_quantity", "units", "segment")
+
+
+def segment_summary(spark, data_dir, category=None, keyword=None) -> DataFrame:
+    return segments.segment_summary(segments.price_segments(segment_features(spark, data_dir, category, keyword)))
+
+
+def dashboard_overview(spark, data_dir, start=SEASON_START, end=SEASON_END, category=None, keyword=None,
+                       grain="month", top_n=10) -> DataFrame:
+    """The dashboard's whole refresh for one filter choice, as one long table.
+
+    Rows are ``(section, label, metric, value)``: headline KPIs, revenue per
+    period and category, the revenue trend, best sellers, inventory status
+    counts and price segments.  Every section is an aggregate, so the result
+    stays small whatever the table sizes; the sections share their scans.
+    """
+    stock, products = _tables(spark, data_dir, "stock_history", "products")
+    f = SalesFilter(start, end, category, keyword)
+
+    def long(df: DataFrame, section: str, label, metrics: list[str]) -> DataFrame:
+        stacked = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+                                      for m in metrics]))
+        return df.select(F.lit(section).alias("section"), label.cast("string").alias("label"), stacked.alias("m")) \
+                 .select("section", "label", "m.metric", "m.value")
+
+    kpis = reports.sales_kpis(stock, products, f)
+    by_cat = reports.revenue_by_category_period(stock, products, grain, start, end)
+    trend = reports.sales_trend(stock, products, grain if grain != "week" else "month", f)
+    best = reports.best_sellers(stock, products, f, top_n)
+    inventory = reports.inventory_kpis(products)
+    features = segments.segment_features(stock, products, SalesFilter(category=category, keyword=keyword))
+    seg = segments.segment_summary(segments.price_segments(features))
+    parts = [
+        long(kpis, "kpis", F.lit(None), ["total_products", "total_revenue", "total_sold", "n_categories"]),
+        long(by_cat, "category_revenue", F.concat_ws(" / ", "period", F.coalesce("category", F.lit(""))),
+             ["revenue"]),
+        long(trend, "trend", F.col("period"), ["revenue"]),
+        long(best, "best_sellers", F.col("product_id"), ["rank", "units"]),
+        long(inventory, "inventory", F.lit(None), ["out_of_stock", "low_stock", "good_stock"]),
+        long(seg, "segments", F.col("segment"), ["product_count", "units", "share_pct"]),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -58,7 +58,7 @@ def stream_daily_history(spark: SparkSession, data_dir: str, source_path: str |
         fresh = history.daily_history(polls, baseline=baseline)
         kept = (current.join(starts, "product_id", "left")
                 .filter(F.col("d0").isNull() | (F.col("date") < F.col("d0"))).drop("d0"))
-        result.commit(kept.unionByName(fresh), batch_id)
+        result.commit(kept.unionByName(fresh).select(*DAILY_HISTORY.fieldNames()), batch_id)
 
     stream = stream_source(spark, src, schemas.OBSERVATION, max_files_per_trigger)
     run_until_caught_up(stream, f"{work}/checkpoint", on_batch)
@@ -132,8 +132,8 @@ def stream_inventory_status(spark: SparkSession, data_dir: str, source_path: str
         changes.append(rows.filter("changed"), batch_id)
         latest = rows.select("product_id", "observed_at", "stock_quantity", "status")
         base = current.current_or_empty(T.StructType(STATUS_OUT.fields[:4]))
-        current.commit(base.join(latest.select("product_id"), "product_id", "left_anti").unionByName(latest),
-                       batch_id)
+        merged = base.join(latest.select("product_id"), "product_id", "left_anti").unionByName(latest)
+        current.commit(merged.select(*latest.columns), batch_id)
         rows.unpersist()
 
     run_until_caught_up(tracked, f"{work}/checkpoint", on_batch, output_mode="update")

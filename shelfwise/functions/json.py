@@ -72,15 +72,22 @@ def unwrap_array(text: Column) -> Column:
     return array_of(inner)
 
 
-def whole_amount(v: Column) -> Column:
+def whole_amount(v: Column, v_kind: Column | None = None) -> Column:
     """An amount as a non-negative integer: JSON numbers rounded half to even, texts cleaned
-    like dirty number columns, anything else (null, booleans, lists, objects) 0."""
-    return (F.when(is_number(v), clamp_to_long(as_double(v)))
-            .when(is_string(v), clean_number(F.try_variant_get(v, "$", "string")))
+    like dirty number columns, anything else (null, booleans, lists, objects) 0.
+
+    ``v_kind`` may carry ``kind(v)`` computed in an earlier projection, so the
+    type is read once per value.
+    """
+    k = v_kind if v_kind is not None else kind(v)
+    return (F.when(F.coalesce(k.rlike(_NUMBER_KINDS), F.lit(False)), clamp_to_long(as_double(v)))
+            .when(F.coalesce(k == "STRING", F.lit(False)), clean_number(F.try_variant_get(v, "$", "string")))
             .otherwise(F.lit(0).cast("bigint")))
 
 
-def decimal_value(v: Column) -> Column:
+def decimal_value(v: Column, v_kind: Column | None = None) -> Column:
     """A JSON number, or text holding a signed decimal number, as double; else null."""
-    return (F.when(is_number(v), as_double(v))
-            .when(is_string(v), decimal_text_to_double(F.try_variant_get(v, "$", "string"))))
+    k = v_kind if v_kind is not None else kind(v)
+    return (F.when(F.coalesce(k.rlike(_NUMBER_KINDS), F.lit(False)), as_double(v))
+            .when(F.coalesce(k == "STRING", F.lit(False)),
+                  decimal_text_to_double(F.try_variant_get(v, "$", "string"))))

@@ -100,24 +100,37 @@ def normalize_products(docs: DataFrame) -> DataFrame:
     return newest_per_product(normalized_rows(docs))
 
 
-def _entries(docs: DataFrame, history_col: str, extra: list[str]) -> DataFrame:
-    """Object entries of one embedded history with their 0-based array position."""
+def _entries(docs: DataFrame, history_col: str, extra: list[Column], fields: list[str]) -> DataFrame:
+    """Object entries of one embedded history with their 0-based array position.
+
+    The work is staged in projections: the array is exploded once, each
+    entry's fields are fetched once, and each field's JSON type is read once;
+    later expressions refer to those columns instead of repeating the lookups.
+    """
     exploded = docs.select(F.col("_id").alias("mongo_id"), product_id_expr().alias("product_id"), *extra,
                            F.posexplode(J.unwrap_array(F.col(history_col))).alias("position", "e"))
-    return exploded.filter(J.is_object(F.col("e"))).withColumn("position", F.col("position").cast("int"))
+    objects = exploded.filter(J.is_object(F.col("e"))).withColumn("position", F.col("position").cast("int"))
+    fetched = objects.select("*", *[J.get(F.col("e"), f"$.{name}").alias(f"f_{name}") for name in fields])
+    return fetched.select("*", *[J.kind(F.col(f"f_{name}")).alias(f"k_{name}") for name in fields])
 
 
-def _amount(e: Column, key: str, old_key: str | None = None) -> Column:
+def _amount(key: str, old_key: str | None = None) -> Column:
     """The entry's amount under ``key`` (or ``old_key`` when ``key`` is absent), cleaned; absent is 0."""
-    value = J.get(e, f"$.{key}")
+    value, value_kind = F.col(f"f_{key}"), F.col(f"k_{key}")
     if old_key is not None:
-        value = F.when(J.is_present(e, f"$.{key}"), value).otherwise(J.get(e, f"$.{old_key}"))
-    return F.coalesce(J.whole_amount(value), F.lit(0).cast("bigint"))
+        present = value.isNotNull()
+        value = F.when(present, value).otherwise(F.col(f"f_{old_key}"))
+        value_kind = F.when(present, value_kind).otherwise(F.col(f"k_{old_key}"))
+    return F.coalesce(J.whole_amount(value, value_kind), F.lit(0).cast("bigint"))
+
+
+def _date_text() -> Column:
+    return F.when(F.col("k_date") == "STRING", F.try_variant_get(F.col("f_date"), "$", "string"))
 
 
-def _note(e: Column) -> Column:
-    note = J.get(e, "$.note")
-    text = F.when(J.is_string(note), F.try_variant_get(note, "$", "string")).otherwise(F.to_json(note))
+def _note() -> Column:
+    note = F.col("f_note")
+    text = F.when(F.col("k_note") == "STRING", F.try_variant_get(note, "$", "string")).otherwise(F.to_json(note))
     return (F.when(note.isNull(), F.lit(""))
             .when(J.is_json_null(note), F.lit("None"))
             .otherwise(first_chars(text, 1000)))
@@ -126,24 +139,24 @@ def _note(e: Column) -> Column:
 def explode_stock_history(docs: DataFrame) -> DataFrame:
     """Stock movement rows from each document's embedded history; old keys ``increased`` /
     ``decreased`` are read when the new ones are absent; an entry's date is never defaulted."""
-    e = F.col("e")
-    return _entries(docs, "stock_history", []).select(
+    fields = ["date", "stock_increased", "increased", "stock_decreased", "decreased", "note"]
+    return _entries(docs, "stock_history", [], fields).select(
         "mongo_id", "position", "product_id",
-        parse_date_text(J.as_string(J.get(e, "$.date"))).alias("date"),
-        _amount(e, "stock_increased", "increased").alias("stock_increased"),
-        _amount(e, "stock_decreased", "decreased").alias("stock_decreased"),
-        _note(e).alias("note"))
+        parse_date_text(_date_text()).alias("date"),
+        _amount("stock_increased", "increased").alias("stock_increased"),
+        _amount("stock_decreased", "decreased").alias("stock_decreased"),
+        _note().alias("note"))
 
 
 def explode_price_history(docs: DataFrame) -> DataFrame:
     """Price rows from each document's embedded history; an entry without a date takes the document's."""
-    e = F.col("e")
-    entry_date = J.as_string(J.get(e, "$.date"))
+    fields = ["date", "price", "original_price", "note"]
+    entry_date = _date_text()
     date_text = F.when(entry_date.isNotNull() & (entry_date != ""), entry_date).otherwise(F.col("doc_date"))
-    return _entries(docs, "price_history", [F.col("date").alias("doc_date")]).select(
+    return _entries(docs, "price_history", [F.col("date").alias("doc_date")], fields).select(
         "mongo_id", "position", "product_id", parse_date_text(date_text).alias("date"),
-        _amount(e, "price").alias("price"), _amount(e, "original_price").alias("original_price"),
-        _note(e).alias("note"))
+        _amount("price").alias("price"), _amount("original_price").alias("original_price"),
+        _note().alias("note"))
 
 
 def product_rejects(products: DataFrame) -> DataFrame:

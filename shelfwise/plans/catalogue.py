@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from shelfwise.operators import flatten, history, merge
 from shelfwise.session import scratch_path
 from shelfwise.sources import archive, categories, listing
-from shelfwise.sources.tables import read_current, read_table, write_version
+from shelfwise.sources.tables import read_current, read_table, spread, write_version
 
 DEFAULT_NOW = "2025-06-01 00:00:00"
 
 
 def _pages(spark, data_dir) -> DataFrame:
-    return read_table(spark, data_dir, "listing_pages")
+    return spread(read_table(spark, data_dir, "listing_pages"))
 
 
 def read_listing_pages(spark, data_dir) -> DataFrame:
@@ -59,7 +59,7 @@ def category_slugs_split(spark, data_dir) -> DataFrame:
 
 
 def listing_totals(spark, data_dir) -> DataFrame:
-    return categories.listing_totals(read_table(spark, data_dir, "category_pages"))
+    return categories.listing_totals(spread(read_table(spark, data_dir, "category_pages")))
 
 
 def category_listing_totals(spark, data_dir) -> DataFrame:

@@ -10,13 +10,13 @@ from shelfwise.functions.dates import as_timestamp
 from shelfwise.operators import cleaning, merge, quality
 from shelfwise.session import scratch_path
 from shelfwise.sources import schemas
-from shelfwise.sources.tables import append_rows, read_table, write_version
+from shelfwise.sources.tables import append_rows, read_table, spread, write_version
 
 DEFAULT_NOW = "2025-06-01 00:00:00"
 
 
 def _docs(spark, data_dir) -> DataFrame:
-    return read_table(spark, data_dir, "product_docs")
+    return spread(read_table(spark, data_dir, "product_docs"))
 
 
 def clean_numbers(spark, data_dir) -> DataFrame:

@@ -105,3 +105,16 @@ def read_current(spark: SparkSession, table_dir: str, schema: T.StructType | Non
 def append_rows(df: DataFrame, table_dir: str) -> None:
     """Append to a log table (the run log keeps every earlier row)."""
     df.write.mode("append").parquet(table_dir)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy row work (JSON and HTML parsing) at least one partition per core.
+
+    A small table stored as one file scans as one partition; round-robin
+    repartitioning lets every core parse.  Large tables already have more
+    partitions than cores and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -48,45 +48,74 @@ def _migration_parts(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
             cleaning.explode_price_history(docs))
 
 
-def quarantine_rows(spark, data_dir, write=True) -> DataFrame:
-    """Rows the relational tables would refuse; the accepted rows are loaded to their tables."""
-    products, stock, prices = _migration_parts(_docs(spark, data_dir))
-    rejected = cleaning.quarantine_rows(products, stock, prices)
-    if write:
-        _load_accepted(spark, products, stock, prices)
-        write_version(rejected, scratch_path(spark, "tables", "migration_quarantine"))
-    return rejected
+def _tagged_parts(docs: DataFrame, keep: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Product, stock and price rows with a ``reject_reason`` (null when accepted), kept for reuse.
+
+    Each feeds both its table and the quarantine, so the JSON work runs once;
+    lost cached blocks are recomputed from the documents.
+    """
+    products, stock, prices = _migration_parts(docs)
+    over = (F.col("stock_quantity") > cleaning.INT_MAX) | (F.col("total_sold") > cleaning.INT_MAX)
+    products = products.withColumn("reject_reason", F.when(over, F.lit("out_of_range")))
+    parts = (products, cleaning.tag_rejects(stock, "stock"), cleaning.tag_rejects(prices, "price"))
+    return tuple(p.persist() for p in parts) if keep else parts
+
+
+def _rejected(products: DataFrame, stock: DataFrame, prices: DataFrame) -> DataFrame:
+    def rows(df: DataFrame, kind: str, position) -> DataFrame:
+        return df.filter(F.col("reject_reason").isNotNull()).select(
+            "mongo_id", F.lit(kind).alias("kind"), position.alias("position"), F.col("reject_reason").alias("reason"))
+    return (rows(products, "product", F.lit(None).cast("int"))
+            .unionByName(rows(stock, "stock", F.col("position")))
+            .unionByName(rows(prices, "price", F.col("position"))))
 
 
-def _accepted(products: DataFrame, stock: DataFrame, prices: DataFrame):
-    ok_products = products.join(cleaning.product_rejects(products).select("mongo_id"), "mongo_id", "left_anti")
-    ok_stock = cleaning.tag_rejects(stock, "stock").filter(F.col("reject_reason").isNull()).drop("reject_reason")
-    ok_prices = cleaning.tag_rejects(prices, "price").filter(F.col("reject_reason").isNull()).drop("reject_reason")
-    return ok_products, ok_stock, ok_prices
+def _accepted(df: DataFrame) -> DataFrame:
+    return df.filter(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
-def _load_accepted(spark, products, stock, prices) -> tuple[DataFrame, DataFrame, DataFrame]:
-    ok_products, ok_stock, ok_prices = _accepted(products, stock, prices)
-    write_version(ok_products, scratch_path(spark, "tables", "product"))
-    write_version(ok_stock, scratch_path(spark, "tables", "stock_history"))
-    write_version(ok_prices, scratch_path(spark, "tables", "price_history"))
-    return ok_products, ok_stock, ok_prices
+def _load(spark, products: DataFrame, stock: DataFrame, prices: DataFrame) -> dict[str, str]:
+    """Write the accepted rows as new versions of the three tables and the rejects to quarantine."""
+    return {
+        "products": write_version(_accepted(products), scratch_path(spark, "tables", "product")),
+        "stock": write_version(_accepted(stock), scratch_path(spark, "tables", "stock_history")),
+        "prices": write_version(_accepted(prices), scratch_path(spark, "tables", "price_history")),
+        "rejected": write_version(_rejected(products, stock, prices),
+                                  scratch_path(spark, "tables", "migration_quarantine")),
+    }
+
+
+def quarantine_rows(spark, data_dir, write=True) -> DataFrame:
+    """Rows the relational tables would refuse; the accepted rows are loaded to their tables."""
+    products, stock, prices = _tagged_parts(_docs(spark, data_dir))
+    if not write:
+        return _rejected(products, stock, prices)
+    paths = _load(spark, products, stock, prices)
+    for df in (products, stock, prices):
+        df.unpersist()
+    return spark.read.parquet(paths["rejected"])
 
 
 def migrate_documents_to_tables(spark, data_dir, migration_date=DEFAULT_NOW, write=True) -> DataFrame:
     """Rebuild the three relational tables from every document and log one audit row.
 
     The tables are replaced by new versions (the run log keeps its rows);
-    rejected rows go to a quarantine table with their reason.
+    rejected rows go to a quarantine table with their reason.  The counts
+    are read back from the written tables.
     """
     docs = _docs(spark, data_dir)
-    products, stock, prices = _migration_parts(docs)
-    rejected = cleaning.quarantine_rows(products, stock, prices)
-    ok_products, ok_stock, ok_prices = _accepted(products, stock, prices)
+    products, stock, prices = _tagged_parts(docs)
 
     def count(df: DataFrame, name: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).cast("bigint").alias(name))
 
+    if write:
+        paths = _load(spark, products, stock, prices)
+        ok_products, ok_stock, ok_prices, rejected = (
+            spark.read.parquet(paths[k]) for k in ("products", "stock", "prices", "rejected"))
+    else:
+        ok_products, ok_stock, ok_prices = _accepted(products), _accepted(stock), _accepted(prices)
+        rejected = _rejected(products, stock, prices)
     run = (count(docs, "total_processed").crossJoin(count(ok_products, "products_migrated"))
            .crossJoin(count(ok_stock, "stock_records")).crossJoin(count(ok_prices, "price_records"))
            .crossJoin(count(rejected, "errors")))
@@ -96,17 +125,16 @@ def migrate_documents_to_tables(spark, data_dir, migration_date=DEFAULT_NOW, wri
         F.lit(0).cast("bigint").alias("skipped_duplicates"),
         F.when(F.col("errors") == 0, F.lit("SUCCESS")).otherwise(F.lit("PARTIAL")).alias("status"))
     if write:
-        _load_accepted(spark, products, stock, prices)
-        write_version(rejected, scratch_path(spark, "tables", "migration_quarantine"))
         audit = spark.createDataFrame(audit.collect(), schemas.MIGRATION_LOG)
         append_rows(audit, scratch_path(spark, "tables", "migration_log"))
+        for df in (products, stock, prices):
+            df.unpersist()
     return audit
 
 
 def migration_audit(spark, data_dir, write=True) -> DataFrame:
     docs = _docs(spark, data_dir)
-    products, stock, prices = _migration_parts(docs)
-    rejected = cleaning.quarantine_rows(products, stock, prices)
+    rejected = _rejected(*_tagged_parts(docs, keep=False))
     audit = quality.migration_audit(docs, read_table(spark, data_dir, "products"),
                                     read_table(spark, data_dir, "stock_history"),
                                     read_table(spark, data_dir, "price_history"), rejected)

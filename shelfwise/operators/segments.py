@@ -9,6 +9,8 @@ driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import labels
 from shelfwise.operators.filters import SalesFilter, filter_products
 from shelfwise.operators.reports import sales_per_product
+from shelfwise.session import checkpoint_root
 
 FEATURES = ("price_z", "stock_z")
 
@@ -55,23 +58,25 @@ def _nearest(centers: list[tuple[float, float]]) -> Column:
 
 
 def fit_segments(features: DataFrame, k: int = 3, starts: int = 10, seed: int = 42,
-                 max_rounds: int = 50) -> DataFrame:
+                 max_rounds: int = 50, parallelism: int = 10) -> DataFrame:
     """Assign each product to one of ``k`` clusters; best of ``starts`` MLlib fits by cost.
 
-    The best fit is then iterated (assign to the nearest centre, recompute the
-    means) until the means stop moving, so every product ends nearest to its
-    own cluster's mean point.
+    The fits are independent, so up to ``parallelism`` of them run as
+    concurrent Spark jobs (as MLlib's own model-selection tools do).  The best
+    fit is then iterated (assign to the nearest centre, recompute the means)
+    until the means stop moving, so every product ends nearest to its own
+    cluster's mean point.
     """
-    features = features.persist()
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features)
+    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features).persist()
     try:
-        best = None
-        for i in range(starts):
-            model = KMeans(k=k, seed=seed + i, maxIter=30, tol=1e-9, featuresCol="features").fit(assembled)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, [tuple(float(x) for x in c) for c in model.clusterCenters()])
-        centers = best[1]
+        def fit(start: int) -> tuple[float, int, list[tuple[float, float]]]:
+            model = KMeans(k=k, seed=seed + start, maxIter=30, featuresCol="features").fit(assembled)
+            return (model.summary.trainingCost, start,
+                    [tuple(float(x) for x in c) for c in model.clusterCenters()])
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, starts))) as pool:
+            fits = list(pool.map(fit, range(starts)))
+        centers = min(fits)[2]
         for _ in range(max_rounds):
             assigned = features.withColumn("cluster", _nearest(centers))
             means = {r["cluster"]: (r["cx"], r["cy"]) for r in assigned.groupBy("cluster").agg(
@@ -82,7 +87,7 @@ def fit_segments(features: DataFrame, k: int = 3, starts: int = 10, seed: int =
             centers = moved
         return features.withColumn("cluster", _nearest(centers))
     finally:
-        features.unpersist()
+        assembled.unpersist()
 
 
 def name_segments(assigned: DataFrame) -> DataFrame:
@@ -95,7 +100,14 @@ def name_segments(assigned: DataFrame) -> DataFrame:
 
 
 def price_segments(features: DataFrame, min_rows: int = 3) -> DataFrame:
-    """Three named price segments; no rows when there are fewer than ``min_rows`` products."""
+    """Three named price segments; no rows when there are fewer than ``min_rows`` products.
+
+    The features are checkpointed to the shared folder first: the fits, the
+    refinement rounds and the naming all read them, and a written copy
+    survives lost executors without recomputing the join behind them.
+    """
+    checkpoint_root(features.sparkSession)
+    features = features.checkpoint(eager=True)
     if features.limit(min_rows).count() < min_rows:
         return features.limit(0).withColumn("segment", F.lit(None).cast("string")).select(
             "product_id", "name", "price", "stock_quantity", "units", "segment")

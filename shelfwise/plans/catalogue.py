@@ -39,11 +39,18 @@ def promotion_joined(spark, data_dir) -> DataFrame:
 
 
 def sanitize_observations(spark, data_dir, write=True) -> DataFrame:
-    """Clean observations; rejected variants go to a quarantine table with their reason."""
+    """Clean observations; rejected variants go to a quarantine table with their reason.
+
+    Pages are parsed once: every variant is written with its reject reason,
+    and the accepted observations and the quarantine are read from that copy.
+    """
     pages = _pages(spark, data_dir)
-    if write:
-        write_version(flatten.rejected_variants(pages), scratch_path(spark, "tables", "rejected_variants"))
-    return flatten.sanitize_observations(pages)
+    if not write:
+        return flatten.sanitize_observations(pages)
+    tagged = spark.read.parquet(write_version(flatten.tagged_variants(pages), scratch_path(spark, "tables",
+                                                                                           "tagged_variants")))
+    write_version(flatten.rejects_of(tagged), scratch_path(spark, "tables", "rejected_variants"))
+    return flatten.accepted_of(tagged)
 
 
 def ingest_counts(spark, data_dir) -> DataFrame:
@@ -79,7 +86,7 @@ def crawl_pages_to_documents(spark, data_dir, write=True) -> DataFrame:
         "product_id", "name", "category", "price", "original_price", "stock_quantity", "total_sold",
         "promotion", "description", "date", "sales_history", "stock_history", "price_history")
     if write:
-        write_version(docs, scratch_path(spark, "tables", "product_documents"))
+        return spark.read.parquet(write_version(docs, scratch_path(spark, "tables", "product_documents")))
     return docs
 
 

@@ -162,7 +162,7 @@ def export_documents_to_warehouse(spark, data_dir, write=True) -> DataFrame:
         raise merge.SchemaMismatch(f"warehouse table schema differs: {bad}")
     merged = merge.merge_warehouse(warehouse, cleaning.warehouse_export(_docs(spark, data_dir)))
     if write:
-        merge.write_warehouse(merged, scratch_path(spark, "tables", "warehouse_products"))
+        return spark.read.parquet(merge.write_warehouse(merged, scratch_path(spark, "tables", "warehouse_products")))
     return merged
 
 
@@ -170,7 +170,7 @@ def upsert_products(spark, data_dir, now=DEFAULT_NOW, write=True) -> DataFrame:
     target = read_table(spark, data_dir, "products")
     merged = merge.upsert_products(target, cleaning.normalize_products(_docs(spark, data_dir)), now)
     if write:
-        write_version(merged, scratch_path(spark, "tables", "product"))
+        return spark.read.parquet(write_version(merged, scratch_path(spark, "tables", "product")))
     return merged
 
 
@@ -178,6 +178,7 @@ def repair_audit_nulls(spark, data_dir, now=DEFAULT_NOW, write=True) -> DataFram
     """Fill missing audit times; the repaired table is written and the fill counts reported."""
     repaired = quality.repair_audit_nulls(read_table(spark, data_dir, "products"), now)
     if write:
+        repaired = spark.read.parquet(write_version(repaired, scratch_path(spark, "tables", "product_repair")))
         write_version(repaired.drop("created_filled", "updated_filled"), scratch_path(spark, "tables", "product"))
         write_version(quality.fill_counts(repaired), scratch_path(spark, "tables", "audit_fill_counts"))
     return repaired.select("product_id", "created_at", "updated_at", "created_filled", "updated_filled")

@@ -190,3 +190,23 @@ def backfill_dates(obs: DataFrame, start, end) -> DataFrame:
                                       "original_price", "stock_quantity")
     return latest.select("product_id", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"),
                          "price", "original_price", "stock_quantity")
+
+
+def price_changes(obs: DataFrame) -> DataFrame:
+    """Days on which a variant's closing price or original price differs from its previous polled day.
+
+    Built on the daily prices, so the window over a variant holds one row per
+    polled day, however often it was polled.
+    """
+    days = daily_prices(obs)
+    w = Window.partitionBy("product_id").orderBy("date")
+    prev = days.select("*", F.lag("date").over(w).alias("previous_date"),
+                       F.lag("price").over(w).alias("previous_price"),
+                       F.lag("original_price").over(w).alias("previous_original_price"))
+    changed = prev.filter(F.col("previous_date").isNotNull() & (
+        ~F.col("price").eqNullSafe(F.col("previous_price"))
+        | ~F.col("original_price").eqNullSafe(F.col("previous_original_price"))))
+    pct = F.when(F.col("previous_price") != 0,
+                 (F.col("price") - F.col("previous_price")) * 100.0 / F.col("previous_price"))
+    return changed.select("product_id", "date", "previous_date", "previous_price", "price",
+                          "previous_original_price", "original_price", pct.alias("price_change_pct"))

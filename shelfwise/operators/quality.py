@@ -128,3 +128,11 @@ def migration_audit(documents: DataFrame, products: DataFrame, stock_history: Da
            .crossJoin(count(quarantined, "quarantined")))
     return row.withColumn("status", F.when(F.col("quarantined") == 0, F.lit("SUCCESS"))
                           .otherwise(F.lit("PARTIAL")))
+
+
+def stockout_days(snapshot: DataFrame) -> DataFrame:
+    """Per variant and month: recorded days, days at stock 0 and the share of recorded days out of stock."""
+    per = snapshot.groupBy("product_id", F.date_format("date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("recorded_days"),
+        F.count_if(F.col("stock_quantity") == 0).cast("bigint").alias("stockout_days"))
+    return per.withColumn("stockout_share", F.col("stockout_days") / F.col("recorded_days"))

@@ -160,8 +160,11 @@ def table_counts(spark, data_dir) -> DataFrame:
     return quality.table_counts({"product": products, "stock_history": stock, "price_history": prices})
 
 
-def price_history_profile(spark, data_dir, start="2025-03-01", end="2025-03-31") -> DataFrame:
-    (prices,) = _tables(spark, data_dir, "price_history")
+def price_history_profile(spark, data_dir, start="2025-03-01", end="2025-03-31", show_sample=True) -> DataFrame:
+    """Profile of the price history in a range; five of its rows with product names are shown."""
+    prices, products = _tables(spark, data_dir, "price_history", "products")
+    if show_sample:
+        quality.price_history_sample(prices, products, start, end).show(5, truncate=False)
     return quality.price_history_profile(prices, start, end)
 
 

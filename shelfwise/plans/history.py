@@ -76,3 +76,11 @@ def approx_daily_distinct_variants(spark, data_dir) -> DataFrame:
 
 def approx_price_quantiles_by_category(spark, data_dir) -> DataFrame:
     return approx.price_quantiles_by_category(read_table(spark, data_dir, "observations"))
+
+
+def price_changes(spark, data_dir) -> DataFrame:
+    return history.price_changes(read_table(spark, data_dir, "observations"))
+
+
+def stockout_days(spark, data_dir) -> DataFrame:
+    return quality.stockout_days(read_table(spark, data_dir, "stock_snapshot"))

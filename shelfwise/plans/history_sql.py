@@ -89,3 +89,22 @@ UPSERT_DAILY = f"""
          AS action
   FROM stock_snapshot s FULL JOIN u ON s.product_id = u.product_id AND s.date = u.date
 """
+
+PRICE_CHANGES = f"""
+  WITH d AS ({DAILY_PRICES}),
+  l AS (SELECT *, lag(date) OVER w AS previous_date, lag(price) OVER w AS previous_price,
+               lag(original_price) OVER w AS previous_original_price
+        FROM d WINDOW w AS (PARTITION BY product_id ORDER BY date))
+  SELECT product_id, date, previous_date, previous_price, price, previous_original_price, original_price,
+         CASE WHEN previous_price <> 0 THEN (price - previous_price) * 100.0 / previous_price END AS price_change_pct
+  FROM l
+  WHERE previous_date IS NOT NULL AND (price IS DISTINCT FROM previous_price
+                                       OR original_price IS DISTINCT FROM previous_original_price)
+"""
+
+STOCKOUT_DAYS = """
+  SELECT product_id, strftime(date, '%Y-%m') AS month, count(*)::BIGINT AS recorded_days,
+         count(*) FILTER (WHERE stock_quantity = 0)::BIGINT AS stockout_days,
+         (count(*) FILTER (WHERE stock_quantity = 0))::DOUBLE / count(*) AS stockout_share
+  FROM stock_snapshot GROUP BY 1, 2
+"""

@@ -36,6 +36,24 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, n) for n in names]
 
 
+def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
+              lower: int | None = None, upper: int | None = None, partitions: int = 64,
+              properties: dict[str, str] | None = None) -> DataFrame:
+    """Scan a relational table over JDBC; with a numeric ``partition_column`` the scan is split
+    into ``partitions`` parallel range queries instead of one connection reading everything."""
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=properties or {})
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                           numPartitions=partitions, properties=properties or {})
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", batch_size: int = 10000,
+               properties: dict[str, str] | None = None) -> None:
+    """Bulk insert over JDBC, one batched connection per partition."""
+    props = {"batchsize": str(batch_size), **(properties or {})}
+    df.write.mode(mode).jdbc(url, table, properties=props)
+
+
 def _pointer_file(table_dir: str) -> str:
     return os.path.join(table_dir, "_CURRENT")
 

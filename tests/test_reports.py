@@ -100,6 +100,8 @@ REFERENCE = [
     (history.stock_day_changes, history_sql.STOCK_DAY_CHANGES),
     (history.stock_consistency, history_sql.STOCK_CONSISTENCY),
     (lambda s, d: history.upsert_daily(s, d, write=False), history_sql.UPSERT_DAILY),
+    (history.price_changes, history_sql.PRICE_CHANGES),
+    (history.stockout_days, history_sql.STOCKOUT_DAYS),
     (dashboard.list_products, dashboard_sql.LIST_PRODUCTS),
     (dashboard.search_products, dashboard_sql.SEARCH_SUA_TUOI),
     (dashboard.inventory_status, dashboard_sql.INVENTORY_STATUS),

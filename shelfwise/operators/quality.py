@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import as_date, as_timestamp
 from shelfwise.operators.filters import filter_dates
+from shelfwise.operators.rows import side_by_side
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -48,7 +49,7 @@ def change_fingerprint(products: DataFrame, stock_history: DataFrame) -> DataFra
                      _epoch_seconds(F.max("updated_at")).alias("product_newest"))
     s = stock_history.agg(F.count(F.lit(1)).cast("bigint").alias("stock_rows"),
                           _epoch_seconds(F.max("date")).alias("stock_newest"))
-    both = p.crossJoin(s)
+    both = side_by_side(p, s)
     text = F.concat(F.lit("("), F.col("product_rows").cast("string"), F.lit(", "),
                     F.col("product_newest").cast("string"), F.lit(")("),
                     F.col("stock_rows").cast("string"), F.lit(", "),
@@ -122,10 +123,9 @@ def migration_audit(documents: DataFrame, products: DataFrame, stock_history: Da
     def count(df: DataFrame, name: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).cast("bigint").alias(name))
 
-    row = (count(documents, "source_documents").crossJoin(count(products, "target_products"))
-           .crossJoin(count(stock_history, "target_stock_rows"))
-           .crossJoin(count(price_history, "target_price_rows"))
-           .crossJoin(count(quarantined, "quarantined")))
+    row = side_by_side(count(documents, "source_documents"), count(products, "target_products"),
+                       count(stock_history, "target_stock_rows"), count(price_history, "target_price_rows"),
+                       count(quarantined, "quarantined"))
     return row.withColumn("status", F.when(F.col("quarantined") == 0, F.lit("SUCCESS"))
                           .otherwise(F.lit("PARTIAL")))
 

@@ -19,6 +19,7 @@ from shelfwise.functions.dates import as_date, in_date_range, period_label
 from shelfwise.operators.filters import (
     SalesFilter, category_condition, filter_dates, filter_products, keyword_condition,
 )
+from shelfwise.operators.rows import side_by_side
 
 _NO_FILTER = SalesFilter()
 
@@ -332,14 +333,14 @@ def stock_change_activity(stock_history: DataFrame, products: DataFrame, start=N
 def sales_kpis(stock_history: DataFrame, products: DataFrame, f: SalesFilter = _NO_FILTER) -> DataFrame:
     """Headline row: matching products, revenue, units, categories and a products-but-no-sales flag.
 
-    Each part is a one-row aggregate; joining one-row results is free.
+    Each part is a one-row aggregate; placing them side by side is free.
     """
     prods = total_products(products, f)
     sales = (_priced_sales(stock_history, products, f, by_day=False)
              .agg(_zero(F.sum("revenue")).alias("total_revenue"), _zero(F.sum("units")).alias("total_sold")))
     cats = (products.filter(F.col("category").isNotNull())
             .agg(F.count_distinct("category").cast("bigint").alias("n_categories")))
-    row = prods.crossJoin(sales).crossJoin(cats)
+    row = side_by_side(prods, sales, cats)
     return row.select("total_products", "total_revenue", "total_sold", "n_categories",
                       ((F.col("total_products") > 0) & (F.col("total_sold") == 0)).alias("no_sales"))
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import labels
 from shelfwise.operators.filters import SalesFilter, filter_products
 from shelfwise.operators.reports import sales_per_product
+from shelfwise.operators.rows import with_one_row
 from shelfwise.session import checkpoint_root
 
 FEATURES = ("price_z", "stock_z")
@@ -38,7 +39,7 @@ def segment_features(stock_history: DataFrame, products: DataFrame, f: SalesFilt
         d = F.when(F.col(dev) == 0, F.lit(1.0)).otherwise(F.col(dev))
         return (F.col(col) - F.col(mean)) / d
 
-    return rows.crossJoin(stats).select(
+    return with_one_row(rows, stats).select(
         "product_id", "name", "price", "stock_quantity", "units",
         z("price", "mp", "sp").alias("price_z"), z("stock_quantity", "ms", "ss").alias("stock_z"))
 
@@ -121,7 +122,7 @@ def segment_summary(segments: DataFrame) -> DataFrame:
         F.count("name").cast("bigint").alias("product_count"),
         F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"))
     total = per.agg(F.sum("units").alias("all_units"))
-    return per.crossJoin(total).select(
+    return with_one_row(per, total).select(
         "segment", "product_count", "units",
         F.when(F.col("all_units") == 0, F.lit(None)).otherwise(
             F.col("units") * 100.0 / F.col("all_units")).alias("share_pct"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import as_timestamp
 from shelfwise.operators import cleaning, merge, quality
+from shelfwise.operators.rows import side_by_side
 from shelfwise.session import scratch_path
 from shelfwise.sources import schemas
 from shelfwise.sources.tables import append_rows, read_table, spread, write_version
@@ -116,9 +117,9 @@ def migrate_documents_to_tables(spark, data_dir, migration_date=DEFAULT_NOW, wri
     else:
         ok_products, ok_stock, ok_prices = _accepted(products), _accepted(stock), _accepted(prices)
         rejected = _rejected(products, stock, prices)
-    run = (count(docs, "total_processed").crossJoin(count(ok_products, "products_migrated"))
-           .crossJoin(count(ok_stock, "stock_records")).crossJoin(count(ok_prices, "price_records"))
-           .crossJoin(count(rejected, "errors")))
+    run = side_by_side(count(docs, "total_processed"), count(ok_products, "products_migrated"),
+                       count(ok_stock, "stock_records"), count(ok_prices, "price_records"),
+                       count(rejected, "errors"))
     audit = run.select(
         F.lit(as_timestamp(migration_date)).cast("timestamp_ntz").alias("migration_date"),
         "total_processed", "products_migrated", "stock_records", "price_records", "errors",

@@ -80,8 +80,15 @@ def archive_pages(spark, data_dir, target_dir=None) -> DataFrame:
 
 
 def crawl_pages_to_documents(spark, data_dir, write=True) -> DataFrame:
-    """Fold every usable page into one product document per variant and write the document table."""
+    """Fold every usable page into one product document per variant and write the document table.
+
+    The observations extracted from the pages are written first: both the
+    current values and the daily histories read them, and the JSON bodies
+    are then parsed once.
+    """
     obs = flatten.document_observations(_pages(spark, data_dir))
+    if write:
+        obs = spark.read.parquet(write_version(obs, scratch_path(spark, "tables", "document_observations")))
     docs = history.product_documents(obs).select(
         "product_id", "name", "category", "price", "original_price", "stock_quantity", "total_sold",
         "promotion", "description", "date", "sales_history", "stock_history", "price_history")

@@ -108,3 +108,18 @@ STOCKOUT_DAYS = """
          (count(*) FILTER (WHERE stock_quantity = 0))::DOUBLE / count(*) AS stockout_share
   FROM stock_snapshot GROUP BY 1, 2
 """
+
+PRODUCT_DOCUMENTS = f"""
+  WITH l AS ({LATEST_PRODUCTS}), s AS ({DAILY_SALES}), m AS ({DAILY_STOCK_MOVEMENTS}), p AS ({DAILY_PRICES}),
+  a AS (SELECT s.product_id,
+               list({{'date': s.date, 'total_sold': s.total_sold, 'sold_in_date': s.sold_in_date}} ORDER BY s.date)
+               AS sales_history,
+               list({{'date': m.date, 'stock_quantity': m.stock_quantity, 'stock_increased': m.stock_increased,
+                      'stock_decreased': m.stock_decreased}} ORDER BY m.date) AS stock_history,
+               list({{'date': p.date, 'price': p.price, 'original_price': p.original_price}} ORDER BY p.date)
+               AS price_history
+        FROM s JOIN m USING (product_id, date) JOIN p USING (product_id, date) GROUP BY s.product_id)
+  SELECT l.product_id, category, name, price, original_price, stock_quantity, total_sold, promotion, description,
+         CAST(observed_at AS DATE) AS date, sales_history, stock_history, price_history
+  FROM l JOIN a USING (product_id)
+"""

@@ -136,3 +136,60 @@ WAREHOUSE_EXPORT = f"""
   FROM product_docs WHERE coalesce(id, '') <> ''
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY _id DESC) = 1
 """
+
+REPAIR_AUDIT_NULLS = """
+  SELECT product_id, coalesce(created_at, TIMESTAMP '2025-06-01 00:00:00') AS created_at,
+         coalesce(updated_at, TIMESTAMP '2025-06-01 00:00:00') AS updated_at,
+         created_at IS NULL AS created_filled, updated_at IS NULL AS updated_filled
+  FROM products
+"""
+
+UPSERT_PRODUCTS = f"""
+  WITH u AS ({NORMALIZE_PRODUCTS})
+  SELECT coalesce(t.product_id, u.product_id) AS product_id,
+         CASE WHEN t.product_id IS NULL THEN u.mongo_id ELSE t.mongo_id END AS mongo_id,
+         CASE WHEN t.product_id IS NULL THEN u.original_id ELSE t.original_id END AS original_id,
+         CASE WHEN u.product_id IS NOT NULL THEN u.category ELSE t.category END AS category,
+         CASE WHEN u.product_id IS NOT NULL THEN u.name ELSE t.name END AS name,
+         CASE WHEN u.product_id IS NOT NULL THEN u.price ELSE t.price END AS price,
+         CASE WHEN u.product_id IS NOT NULL THEN u.promotion ELSE t.promotion END AS promotion,
+         CASE WHEN u.product_id IS NOT NULL THEN u.date ELSE t.date END AS date,
+         CASE WHEN u.product_id IS NOT NULL THEN u.original_price ELSE t.original_price END AS original_price,
+         CASE WHEN u.product_id IS NOT NULL THEN u.stock_quantity ELSE t.stock_quantity END AS stock_quantity,
+         CASE WHEN u.product_id IS NOT NULL THEN u.total_sold ELSE t.total_sold END AS total_sold,
+         CASE WHEN t.product_id IS NULL THEN TIMESTAMP '2025-06-01 00:00:00' ELSE t.created_at END AS created_at,
+         CASE WHEN u.product_id IS NOT NULL THEN TIMESTAMP '2025-06-01 00:00:00' ELSE t.updated_at END AS updated_at
+  FROM products t FULL JOIN u ON t.product_id = u.product_id
+"""
+
+MIGRATION_AUDIT = f"""
+  SELECT (SELECT count(*) FROM product_docs)::BIGINT AS source_documents,
+         (SELECT count(*) FROM products)::BIGINT AS target_products,
+         (SELECT count(*) FROM stock_history)::BIGINT AS target_stock_rows,
+         (SELECT count(*) FROM price_history)::BIGINT AS target_price_rows,
+         (SELECT count(*) FROM ({QUARANTINE_ROWS}))::BIGINT AS quarantined,
+         CASE WHEN (SELECT count(*) FROM ({QUARANTINE_ROWS})) = 0 THEN 'SUCCESS' ELSE 'PARTIAL' END AS status
+"""
+
+MIGRATE_DOCUMENTS_TO_TABLES = f"""
+  WITH q AS ({QUARANTINE_ROWS}),
+  counts AS (
+    SELECT (SELECT count(*) FROM product_docs) AS docs,
+           (SELECT count(*) FROM ({NORMALIZE_PRODUCTS}) p
+             WHERE NOT (stock_quantity > {_INT_MAX} OR total_sold > {_INT_MAX})) AS products,
+           (SELECT count(*) FROM ({EXPLODE_STOCK_HISTORY}) s
+             WHERE date IS NOT NULL AND stock_increased <= {_INT_MAX} AND stock_decreased <= {_INT_MAX}) AS stock,
+           (SELECT count(*) FROM ({EXPLODE_PRICE_HISTORY}) h WHERE date IS NOT NULL) AS prices,
+           (SELECT count(*) FROM q) AS errors)
+  SELECT TIMESTAMP '2025-06-01 00:00:00' AS migration_date, docs::BIGINT AS total_processed,
+         products::BIGINT AS products_migrated, stock::BIGINT AS stock_records, prices::BIGINT AS price_records,
+         errors::BIGINT AS errors, 0::BIGINT AS skipped_duplicates,
+         CASE WHEN errors = 0 THEN 'SUCCESS' ELSE 'PARTIAL' END AS status
+  FROM counts
+"""
+
+EXPORT_DOCUMENTS_TO_WAREHOUSE = f"""
+  WITH s AS ({WAREHOUSE_EXPORT})
+  SELECT * FROM warehouse_products w WHERE w.id NOT IN (SELECT id FROM s)
+  UNION ALL SELECT * FROM s
+"""

@@ -28,6 +28,14 @@ REFERENCE = [
     (lambda s, d: migration.quarantine_rows(s, d, write=False), migration_sql.QUARANTINE_ROWS),
     (migration.quarantine_rows, migration_sql.QUARANTINE_ROWS),
     (migration.warehouse_export, migration_sql.WAREHOUSE_EXPORT),
+    (lambda s, d: migration.repair_audit_nulls(s, d, write=False), migration_sql.REPAIR_AUDIT_NULLS),
+    (lambda s, d: migration.upsert_products(s, d, write=False), migration_sql.UPSERT_PRODUCTS),
+    (lambda s, d: migration.migration_audit(s, d, write=False), migration_sql.MIGRATION_AUDIT),
+    (lambda s, d: migration.migrate_documents_to_tables(s, d, write=False), migration_sql.MIGRATE_DOCUMENTS_TO_TABLES),
+    (migration.migrate_documents_to_tables, migration_sql.MIGRATE_DOCUMENTS_TO_TABLES),
+    (lambda s, d: migration.export_documents_to_warehouse(s, d, write=False),
+     migration_sql.EXPORT_DOCUMENTS_TO_WAREHOUSE),
+    (history.product_documents, history_sql.PRODUCT_DOCUMENTS),
     (history.daily_sales, history_sql.DAILY_SALES),
     (history.daily_stock_movements, history_sql.DAILY_STOCK_MOVEMENTS),
     (history.daily_prices, history_sql.DAILY_PRICES),

@@ -1,4 +1,4 @@
-"""Dashboard reports: hand-worked vectors and agreement with reference SQL on the shared tables."""
+"""Dashboard reports on hand-worked vectors: filters, labels, calendars, sellers, category counts."""
 
 import datetime as dt
 

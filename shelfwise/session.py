@@ -21,6 +21,24 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan sizing for a cluster run over ``input_bytes`` of Parquet.
+
+    Scans split files into ``partition_bytes`` pieces; the first shuffle gets
+    enough partitions for pieces of that size (at least two waves of the
+    cores, at most 100,000), and adaptive execution merges small ones and
+    splits skewed ones at run time.
+    """
+    partitions = min(100_000, max(2 * total_cores, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "shelfwise",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the package defaults applied."""

@@ -39,7 +39,7 @@ def stream_daily_history(spark: SparkSession, data_dir: str, source_path: str |
     src = source_path or table_path(data_dir, "observations")
     work = work_dir or state_dir(spark, "daily_history", src)
     log_schema = T.StructType(schemas.OBSERVATION.fields + [T.StructField("day", T.DateType())])
-    polls_log = BatchLog(spark, f"{work}/polls", log_schema)
+    polls_log = BatchLog(spark, f"{work}/polls", log_schema, partition_by="day")
     result = BatchTable(spark, f"{work}/daily_history", DAILY_HISTORY)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

@@ -11,7 +11,7 @@ from shelfwise.operators import cleaning, merge, quality
 from shelfwise.operators.rows import side_by_side
 from shelfwise.session import scratch_path
 from shelfwise.sources import schemas
-from shelfwise.sources.tables import append_rows, read_table, spread, write_version
+from shelfwise.sources.tables import append_rows, read_current, read_table, spread, write_version
 
 DEFAULT_NOW = "2025-06-01 00:00:00"
 
@@ -149,10 +149,20 @@ def warehouse_export(spark, data_dir) -> DataFrame:
     return cleaning.warehouse_export(_docs(spark, data_dir))
 
 
-def ensure_table(spark, data_dir) -> DataFrame:
-    """Compare the warehouse table with the schema the exporter writes."""
-    actual = read_table(spark, data_dir, "warehouse_products").schema
-    return merge.ensure_table(spark, actual)
+def ensure_table(spark, data_dir, table_dir=None) -> DataFrame:
+    """Compare a warehouse table with the schema the exporter writes, column by column.
+
+    Without ``table_dir`` the data folder's warehouse table is checked.  A
+    versioned table folder that has no version yet is created empty with the
+    required schema, and then every column is ok.
+    """
+    if table_dir is None:
+        return merge.ensure_table(spark, read_table(spark, data_dir, "warehouse_products").schema)
+    current = read_current(spark, table_dir)
+    if current is None:
+        write_version(spark.createDataFrame([], schemas.WAREHOUSE), table_dir)
+        current = read_current(spark, table_dir)
+    return merge.ensure_table(spark, current.schema)
 
 
 def export_documents_to_warehouse(spark, data_dir, write=True) -> DataFrame:

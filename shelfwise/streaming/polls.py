@@ -90,13 +90,25 @@ def track_status(key, batches, state):
     """Per-variant state: the newest poll's order key, level and status; emits the new current row.
 
     Rows older than the stored poll change nothing, so arrival order and late
-    rows do not matter; copies of the same poll keep the larger level.
+    rows do not matter; copies of the same poll keep the larger level.  The
+    rows of a batch are scanned chunk by chunk keeping only the newest, so a
+    hot variant never has to fit in memory at once.
     """
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf["us"] = (pdf["observed_at"] - pd.Timestamp(0)) // pd.Timedelta(microseconds=1)
-    top = pdf.sort_values(["us", "seq", "stock_quantity"], na_position="first").iloc[-1]
-    us, seq, stock = int(top["us"]), int(top["seq"]), top["stock_quantity"]
-    stock = None if pd.isna(stock) else int(stock)
+    best = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        us = (pdf["observed_at"] - pd.Timestamp(0)) // pd.Timedelta(microseconds=1)
+        chunk = pd.DataFrame({"us": us, "seq": pdf["seq"], "stock": pdf["stock_quantity"]})
+        top = chunk.sort_values(["us", "seq", "stock"], na_position="first").iloc[-1]
+        cand = (int(top["us"]), int(top["seq"]), None if pd.isna(top["stock"]) else int(top["stock"]))
+        if best is None or (cand[0], cand[1]) > (best[0], best[1]) or (
+                (cand[0], cand[1]) == (best[0], best[1]) and (best[2] is None or
+                                                              (cand[2] is not None and cand[2] > best[2]))):
+            best = cand
+    if best is None:
+        return
+    us, seq, stock = best
     previous = None
     if state.exists:
         s_us, s_seq, s_stock, previous = state.get

@@ -23,13 +23,20 @@ def clamp_to_long(value: Column) -> Column:
             .otherwise(rounded.cast("bigint"))).cast("bigint")
 
 
-def clean_number(text: Column) -> Column:
+def clean_number(text: Column, grouping: str | None = None) -> Column:
     """A dirty number text as an integer in [0, 2^63-1]; anything unreadable is 0.
 
-    Commas become decimal points, spaces, currency letters and signs are
-    dropped, and only the first number counts: ``'31.500₫'`` is 31.5, which
-    rounds half to even to 32, and ``'1,234,567'`` reads as 1.234 → 1.
+    By default commas become decimal points, spaces, currency letters and
+    signs are dropped, and only the first number counts: ``'31.500₫'`` is
+    31.5, which rounds half to even to 32, and ``'1,234,567'`` reads as
+    1.234 → 1.  With ``grouping='vi'`` the Vietnamese convention applies
+    instead: dots group thousands and a comma marks decimals, so ``'31.500₫'``
+    is 31500 and ``'1.234,5'`` rounds to 1234.
     """
+    if grouping == "vi":
+        text = F.translate(F.regexp_replace(text, r"\.(?=[0-9]{3}(?![0-9]))", ""), ",", ".")
+    elif grouping is not None:
+        raise ValueError(f"unknown grouping {grouping!r}; use None or 'vi'")
     squeezed = F.regexp_replace(F.translate(text, ",", "."), _NOISE, "")
     first = F.regexp_extract(squeezed, _FIRST_NUMBER, 0)
     value = F.when(first == "", F.lit(None)).otherwise(first).cast("double")

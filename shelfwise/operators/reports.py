@@ -120,14 +120,19 @@ def peak_period(by_period: DataFrame) -> DataFrame:
             .orderBy(F.desc("revenue"), F.asc("period")).limit(1))
 
 
-def trend_calendar(spark, start, end, grain: str) -> DataFrame:
-    """Periods shown by the trend: every day, or every month / year whose last day is in range."""
+def trend_calendar(spark, start, end, grain: str, include_partial: bool = False) -> DataFrame:
+    """Periods shown by the trend: every day, or every month / year whose last day is in range.
+
+    ``include_partial`` also shows the periods the range only partly covers.
+    """
     start, end = as_date(start), as_date(end)
     days = spark.createDataFrame([(start, end)], "s date, e date").select(
         F.explode(F.when(F.col("s") <= F.col("e"), F.sequence("s", "e"))
                   .otherwise(F.array().cast("array<date>"))).alias("day"))
     if grain == "day":
         return days.select(period_label(F.col("day"), "day").alias("period"))
+    if include_partial and grain in ("month", "year"):
+        return days.select(period_label(F.col("day"), grain).alias("period")).distinct()
     if grain == "month":
         ends = days.filter(F.col("day") == F.last_day("day"))
     elif grain == "year":
@@ -137,11 +142,13 @@ def trend_calendar(spark, start, end, grain: str) -> DataFrame:
     return ends.select(period_label(F.col("day"), grain).alias("period"))
 
 
-def sales_trend(stock_history: DataFrame, products: DataFrame, grain: str, f: SalesFilter) -> DataFrame:
-    """Revenue per calendar period with 0 where nothing sold; partial last periods are not shown."""
+def sales_trend(stock_history: DataFrame, products: DataFrame, grain: str, f: SalesFilter,
+                include_partial: bool = False) -> DataFrame:
+    """Revenue per calendar period with 0 where nothing sold; periods the range only partly
+    covers are left out unless ``include_partial``."""
     if f.start is None or f.end is None:
         raise ValueError("sales_trend needs both start and end")
-    cal = trend_calendar(stock_history.sparkSession, f.start, f.end, grain)
+    cal = trend_calendar(stock_history.sparkSession, f.start, f.end, grain, include_partial)
     sales = (_priced_sales(stock_history, products, f, by_day=True)
              .groupBy(period_label(F.col("day"), grain).alias("period"))
              .agg(F.sum("revenue").alias("revenue")))

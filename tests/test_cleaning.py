@@ -88,3 +88,10 @@ def test_warehouse_export_skips_missing_ids_and_keeps_newest(spark):
                                  DOC_COLS)
     out = cleaning.warehouse_export(docs).collect()
     assert [(r.id, r.name, r.price) for r in out] == [("1", "new ", 1000.0)]
+
+
+def test_vietnamese_grouping_option(spark):
+    texts = ["31.500₫", "1.234.567 VND", "1.234,5", "12,5", "abc"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(clean_number(F.col("t"), grouping="vi")).collect()]
+    assert got == [31500, 1234567, 1234, 12, 0]

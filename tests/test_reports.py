@@ -82,3 +82,9 @@ def test_totals(spark):
     assert reports.total_sold(stock, products).first()[0] == 6 + 7 + 11
     kpis = reports.sales_kpis(stock, products, SalesFilter(category="x")).first()
     assert (kpis.total_products, kpis.total_sold, kpis.n_categories, kpis.no_sales) == (2, 6, 2, False)
+
+
+def test_trend_calendar_can_include_partial_periods(spark):
+    cal = [r.period for r in reports.trend_calendar(spark, "2025-09-05", "2025-11-15", "month", True)
+           .orderBy("period").collect()]
+    assert cal == ["2025-09", "2025-10", "2025-11"]

@@ -13,7 +13,9 @@ from shelfwise.functions.dates import as_timestamp
 from shelfwise.operators import history
 from shelfwise.sources import schemas
 from shelfwise.sources.tables import read_table, table_path
-from shelfwise.streaming.common import BatchLog, BatchTable, run_until_caught_up, state_dir, stream_source
+from shelfwise.streaming.common import (
+    BatchLog, BatchTable, PartitionedTable, run_until_caught_up, state_dir, stream_source,
+)
 
 DEFAULT_NOW = "2025-06-01 00:00:00"
 
@@ -34,35 +36,41 @@ def stream_daily_history(spark: SparkSession, data_dir: str, source_path: str |
     recomputes, for the variants it touched, only the days from the earliest
     day it touched on.  The counter baseline before that day comes from the
     stored history (its last ``total_sold``), so late rows land in their
-    place and untouched days are never re-read.
+    place.  The history is partitioned by date and a batch replaces only the
+    date partitions it changed; untouched days are neither read nor written.
     """
     src = source_path or table_path(data_dir, "observations")
     work = work_dir or state_dir(spark, "daily_history", src)
     log_schema = T.StructType(schemas.OBSERVATION.fields + [T.StructField("day", T.DateType())])
     polls_log = BatchLog(spark, f"{work}/polls", log_schema, partition_by="day")
-    result = BatchTable(spark, f"{work}/daily_history", DAILY_HISTORY)
+    result = PartitionedTable(spark, f"{work}/daily_history", DAILY_HISTORY, "date")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= result.last_batch():
             return
         polls_log.append(batch.withColumn("day", F.to_date("observed_at")), batch_id)
-        starts = batch.groupBy("product_id").agg(F.min(F.to_date("observed_at")).alias("d0"))
+        starts = batch.groupBy("product_id").agg(F.min(F.to_date("observed_at")).alias("d0")).persist()
         earliest = starts.agg(F.min("d0")).first()[0]
         if earliest is None:
+            starts.unpersist()
             return
         polls = (polls_log.read().filter(F.col("day") >= F.lit(earliest))
                  .join(starts, "product_id").filter(F.col("day") >= F.col("d0")).drop("day", "d0"))
-        current = result.current_or_empty(DAILY_HISTORY)
+        current = result.current()
         before = current.join(starts, "product_id").filter(F.col("date") < F.col("d0"))
         baseline = before.groupBy("product_id").agg(F.max_by("total_sold", "date").alias("prev_counter"))
         fresh = history.daily_history(polls, baseline=baseline)
-        kept = (current.join(starts, "product_id", "left")
+        touched = fresh.select("date").distinct()
+        # Rows of the touched dates that this batch does not recompute stay as they are.
+        kept = (current.filter(F.col("date") >= F.lit(earliest)).join(touched, "date", "left_semi")
+                .join(starts, "product_id", "left")
                 .filter(F.col("d0").isNull() | (F.col("date") < F.col("d0"))).drop("d0"))
-        result.commit(kept.unionByName(fresh).select(*DAILY_HISTORY.fieldNames()), batch_id)
+        result.replace(kept.unionByName(fresh), batch_id)
+        starts.unpersist()
 
     stream = stream_source(spark, src, schemas.OBSERVATION, max_files_per_trigger)
     run_until_caught_up(stream, f"{work}/checkpoint", on_batch)
-    return result.current_or_empty(DAILY_HISTORY)
+    return result.current()
 
 
 STATUS_OUT = T.StructType([
@@ -166,26 +174,29 @@ def stream_snapshot_upsert(spark: SparkSession, data_dir: str, source_path: str
 
     The stored table keeps, per variant and day, the order key of the poll
     that set the level, so a later poll of the day wins whatever the arrival
-    order; rows from the starting snapshot have no key and any poll replaces them.
+    order; rows from the starting snapshot have no key and any poll replaces
+    them.  The table is partitioned by date: the first batch seeds it from the
+    starting snapshot, later batches replace only the dates they touch.
     """
     src = source_path or table_path(data_dir, "observations")
     work = work_dir or state_dir(spark, "snapshot_upsert", src)
-    table = BatchTable(spark, f"{work}/stock_snapshot", SNAPSHOT_STATE)
+    table = PartitionedTable(spark, f"{work}/stock_snapshot", SNAPSHOT_STATE, "date")
     stamp = F.lit(as_timestamp(now)).cast("timestamp_ntz")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= table.last_batch():
             return
-        cur = table.current()
-        if cur is None:
-            cur = read_table(spark, data_dir, "stock_snapshot").select(
-                "product_id", "date", "stock_quantity", "created_at",
-                F.lit(None).cast(SNAPSHOT_STATE["k"].dataType).alias("k"))
         key = F.struct("observed_at", "seq")
         upd = (batch.groupBy("product_id", F.to_date("observed_at").alias("date"))
                .agg(F.max(key).alias("nk"),
                     F.max_by("stock_quantity", F.struct("observed_at", "seq", "stock_quantity")).alias("ns")))
-        j = cur.join(upd, ["product_id", "date"], "full")
+        if table.last_batch() < 0:
+            base = read_table(spark, data_dir, "stock_snapshot").select(
+                "product_id", "date", "stock_quantity", "created_at",
+                F.lit(None).cast(SNAPSHOT_STATE["k"].dataType).alias("k"))
+        else:
+            base = table.current().join(upd.select("date").distinct(), "date", "left_semi")
+        j = base.join(upd, ["product_id", "date"], "full")
         newer = F.col("nk").isNotNull() & (F.col("k").isNull() | (F.col("nk") > F.col("k")))
         same = F.col("nk").isNotNull() & (F.col("nk") == F.col("k"))
         merged = j.select(
@@ -194,11 +205,11 @@ def stream_snapshot_upsert(spark: SparkSession, data_dir: str, source_path: str
             .otherwise(F.col("stock_quantity")).alias("stock_quantity"),
             F.when(newer | same, stamp).otherwise(F.col("created_at")).alias("created_at"),
             F.when(newer, F.col("nk")).otherwise(F.col("k")).alias("k"))
-        table.commit(merged, batch_id)
+        table.replace(merged, batch_id)
 
     stream = stream_source(spark, src, schemas.OBSERVATION, max_files_per_trigger)
     run_until_caught_up(stream, f"{work}/checkpoint", on_batch)
-    final = table.current()
-    if final is None:
-        final = read_table(spark, data_dir, "stock_snapshot").withColumn("k", F.lit(None))
-    return final.select("product_id", "date", "stock_quantity", "created_at")
+    if table.last_batch() < 0:
+        return read_table(spark, data_dir, "stock_snapshot").select("product_id", "date", "stock_quantity",
+                                                                   "created_at")
+    return table.current().select("product_id", "date", "stock_quantity", "created_at")

@@ -14,7 +14,7 @@ from shelfwise.operators import history
 from shelfwise.sources import schemas
 from shelfwise.sources.tables import read_table, table_path
 from shelfwise.streaming.common import (
-    BatchLog, BatchTable, PartitionedTable, run_until_caught_up, state_dir, stream_source,
+    BatchLog, PartitionedTable, bucket_of, run_until_caught_up, state_dir, stream_source,
 )
 
 DEFAULT_NOW = "2025-06-01 00:00:00"
@@ -138,7 +138,8 @@ def stream_inventory_status(spark: SparkSession, data_dir: str, source_path: str
     """Current stock status per variant from the poll stream; status changes go to a change log."""
     src = source_path or table_path(data_dir, "observations")
     work = work_dir or state_dir(spark, "inventory_status", src)
-    current = BatchTable(spark, f"{work}/current")
+    current_schema = T.StructType(STATUS_OUT.fields[:4] + [T.StructField("bucket", T.IntegerType())])
+    current = PartitionedTable(spark, f"{work}/current", current_schema, "bucket")
     changes = BatchLog(spark, f"{work}/changes", STATUS_OUT)
     polls = stream_source(spark, src, schemas.OBSERVATION, max_files_per_trigger)
     tracked = (polls.select("product_id", "observed_at", "seq", "stock_quantity").groupBy("product_id")
@@ -148,16 +149,17 @@ def stream_inventory_status(spark: SparkSession, data_dir: str, source_path: str
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         if batch_id <= current.last_batch():
             return
-        rows = rows.persist()
-        changes.append(rows.filter("changed"), batch_id)
-        latest = rows.select("product_id", "observed_at", "stock_quantity", "status")
-        base = current.current_or_empty(T.StructType(STATUS_OUT.fields[:4]))
-        merged = base.join(latest.select("product_id"), "product_id", "left_anti").unionByName(latest)
-        current.commit(merged.select(*latest.columns), batch_id)
+        rows = rows.withColumn("bucket", bucket_of("product_id")).persist()
+        changes.append(rows.filter("changed").drop("bucket"), batch_id)
+        touched = [r[0] for r in rows.select("bucket").distinct().collect()]
+        latest = rows.select("product_id", "observed_at", "stock_quantity", "status", "bucket")
+        kept = (current.current().filter(F.col("bucket").isin(touched))
+                .join(latest.select("product_id"), "product_id", "left_anti"))
+        current.replace(kept.unionByName(latest), batch_id)
         rows.unpersist()
 
     run_until_caught_up(tracked, f"{work}/checkpoint", on_batch, output_mode="update")
-    return current.current_or_empty(T.StructType(STATUS_OUT.fields[:4]))
+    return current.current().drop("bucket")
 
 
 SNAPSHOT_STATE = T.StructType([

@@ -18,23 +18,28 @@ def _pages(spark, data_dir) -> DataFrame:
 
 
 def read_listing_pages(spark, data_dir) -> DataFrame:
+    """Header fields (total, page, limit) and product count of every landed listing response."""
     return listing.read_listing_pages(_pages(spark, data_dir))
 
 
 def triage_pages(spark, data_dir) -> DataFrame:
+    """Status of every landed page (ok, empty, error, bad_json, after_end) and whether a retry superseded it."""
     return listing.triage_pages(_pages(spark, data_dir)).select(
         "fetch_id", "crawl_id", "slug", "page", "status", "superseded")
 
 
 def flatten_variants(spark, data_dir) -> DataFrame:
+    """One raw row per variant of every usable page, numbers as given."""
     return flatten.flatten_variants(_pages(spark, data_dir))
 
 
 def promotion_last(spark, data_dir) -> DataFrame:
+    """Promotion text of each listed product under the document loader's rule: the last gift decides."""
     return flatten.product_promotions(_pages(spark, data_dir), "last")
 
 
 def promotion_joined(spark, data_dir) -> DataFrame:
+    """Promotion text of each listed product under the snapshot loader's rule: all gift summaries joined."""
     return flatten.product_promotions(_pages(spark, data_dir), "joined")
 
 
@@ -54,27 +59,33 @@ def sanitize_observations(spark, data_dir, write=True) -> DataFrame:
 
 
 def ingest_counts(spark, data_dir) -> DataFrame:
+    """Products listed and variants accepted per usable page, as the two loaders count them."""
     return flatten.ingest_counts(_pages(spark, data_dir))
 
 
 def category_slugs(spark, data_dir) -> DataFrame:
+    """Crawl slugs of the category list: https lines, last path segment."""
     return categories.category_slugs(read_table(spark, data_dir, "category_urls"))
 
 
 def category_slugs_split(spark, data_dir) -> DataFrame:
+    """Slugs of the category list taken as the text after the last '/'."""
     return categories.category_slugs_split(read_table(spark, data_dir, "category_urls"))
 
 
 def listing_totals(spark, data_dir) -> DataFrame:
+    """Advertised product count of each saved category landing page (102 when none is shown)."""
     return categories.listing_totals(spread(read_table(spark, data_dir, "category_pages")))
 
 
 def category_listing_totals(spark, data_dir) -> DataFrame:
+    """Each listed category with the count on its newest saved landing page."""
     return categories.category_listing_totals(read_table(spark, data_dir, "category_urls"),
                                               read_table(spark, data_dir, "category_pages"))
 
 
 def archive_pages(spark, data_dir, target_dir=None) -> DataFrame:
+    """Archive every raw response unchanged by crawl date and slug; list what was archived."""
     target = target_dir or scratch_path(spark, "archive", "listing_pages")
     return archive.archive_pages(_pages(spark, data_dir), target)
 

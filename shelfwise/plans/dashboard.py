@@ -19,143 +19,171 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 
 def list_products(spark, data_dir, category=None, keyword=None) -> DataFrame:
+    """Products with seven columns under the category and keyword filters, by name."""
     (products,) = _tables(spark, data_dir, "products")
     return filters.list_products(products, category, keyword)
 
 
 def search_products(spark, data_dir, keyword="sua tuoi") -> DataFrame:
+    """Products whose name contains a keyword, ignoring case and accents."""
     (products,) = _tables(spark, data_dir, "products")
     return filters.search_products(products, keyword)
 
 
 def inventory_status(spark, data_dir, status=None) -> DataFrame:
+    """Stock status of every product (out, nearly out, low, good), optionally one status only."""
     (products,) = _tables(spark, data_dir, "products")
     return filters.inventory_status(products, status)
 
 
 def total_products(spark, data_dir, category=None, keyword=None) -> DataFrame:
+    """Number of products under the category and keyword filters."""
     (products,) = _tables(spark, data_dir, "products")
     return reports.total_products(products, SalesFilter(category=category, keyword=keyword))
 
 
 def total_revenue(spark, data_dir, start=None, end=None, category=None, keyword=None, band=None) -> DataFrame:
+    """Revenue at current prices under the date, category, keyword and price-band filters."""
     stock, products = _tables(spark, data_dir, "stock_history", "products")
     return reports.total_revenue(stock, products, SalesFilter(start, end, category, keyword, band))
 
 
 def total_sold(spark, data_dir, start=None, end=None, category=None, keyword=None) -> DataFrame:
+    """Units sold under the date, category and keyword filters."""
     stock, products = _tables(spark, data_dir, "stock_history", "products")
     return reports.total_sold(stock, products, SalesFilter(start, end, category, keyword))
 
 
 def total_stock(spark, data_dir) -> DataFrame:
+    """Sum of current stock over all products."""
     (products,) = _tables(spark, data_dir, "products")
     return reports.total_stock(products)
 
 
 def categories(spark, data_dir) -> DataFrame:
+    """Distinct categories in order with their number."""
     (products,) = _tables(spark, data_dir, "products")
     return reports.categories(products)
 
 
 def revenue_by_category_period(spark, data_dir, start=SEASON_START, end=SEASON_END, grain="week") -> DataFrame:
+    """Revenue per category and day, Sunday-week, month or year."""
     stock, products = _tables(spark, data_dir, "stock_history", "products")
     return reports.revenue_by_category_period(stock, products, grain, start, end)
 
 
 def top_categories_other(spark, data_dir, start=SEASON_START, end=SEASON_END, n=5) -> DataFrame:
+    """Monthly category revenue with the five top categories kept and the rest folded into 'Khác'."""
     stock, products = _tables(spark, data_dir, "stock_history", "products")
     monthly = reports.revenue_by_category_period(stock, products, "month", start, end)
     return reports.top_categories_other(monthly, n)
 
 
 def peak_period(spark, data_dir, start=SEASON_START, end=SEASON_END, grain="month") -> DataFrame:
+    """The period with the highest total revenue."""
     stock, products = _tables(spark, data_dir, "stock_history", "products")
     return reports.peak_period(reports.revenue_by_category_period(stock, products, grain, start, end))
 
 
 def sales_trend(spark, data_dir, start="2025-03-05", end="2025-05-20", grain="month",
                 category=None, keyword=None) -> DataFrame:
+    """Revenue per day, month or year of a range, zero where nothing sold."""
     stock, products = _tables(spark, data_dir, "stock_history", "products")
     return reports.sales_trend(stock, products, grain, SalesFilter(start, end, category, keyword))
 
 
 def best_sellers(spark, data_dir, start=None, end=None, category=None, keyword=None, limit=10) -> DataFrame:
+    """Top products by units sold in a range, never-sold products included."""
     stock, products = _tables(spark, data_dir, "stock_history", "products")
     return reports.best_sellers(stock, products, SalesFilter(start, end, category, keyword), limit)
 
 
 def slow_sellers(spark, data_dir, start=None, end=None, category=None, keyword=None, limit=10) -> DataFrame:
+    """Products with one to ten sale rows, one per distinct count first."""
     stock, products = _tables(spark, data_dir, "stock_history", "products")
     return reports.slow_sellers(stock, products, SalesFilter(start, end, category, keyword), limit)
 
 
 def sales_summary(spark, data_dir) -> DataFrame:
+    """Units, revenue and selling days per product over all time."""
     stock, products = _tables(spark, data_dir, "stock_history", "products")
     return reports.sales_summary(stock, products)
 
 
 def category_analysis(spark, data_dir, category=None, keyword=None) -> DataFrame:
+    """Joined product count, distinct products, revenue and units per category."""
     stock, products = _tables(spark, data_dir, "stock_history", "products")
     return reports.category_analysis(stock, products, category, keyword)
 
 
 def category_overview(spark, data_dir) -> DataFrame:
+    """Number of categories, total revenue and mean revenue per category."""
     stock, products = _tables(spark, data_dir, "stock_history", "products")
     return reports.category_overview(reports.category_analysis(stock, products))
 
 
 def inventory_kpis(spark, data_dir) -> DataFrame:
+    """Counts of products out of stock, low on stock and well stocked."""
     (products,) = _tables(spark, data_dir, "products")
     return reports.inventory_kpis(products)
 
 
 def category_inventory_status(spark, data_dir) -> DataFrame:
+    """Stock status counts per category."""
     (products,) = _tables(spark, data_dir, "products")
     return reports.category_inventory_status(products)
 
 
 def stock_history_listing(spark, data_dir, start=None, end=None, category=None, keyword=None) -> DataFrame:
+    """Stock movement rows with product names under the filters, newest first."""
     stock, products = _tables(spark, data_dir, "stock_history", "products")
     return reports.stock_history_listing(stock, products, SalesFilter(start, end, category, keyword))
 
 
 def price_history_listing(spark, data_dir, start=None, end=None, category=None, keyword=None) -> DataFrame:
+    """Price rows with product names under the filters, newest first."""
     prices, products = _tables(spark, data_dir, "price_history", "products")
     return reports.price_history_listing(prices, products, SalesFilter(start, end, category, keyword))
 
 
 def recent_prices(spark, data_dir, product_id=None, limit=20) -> DataFrame:
+    """The newest price rows, named from the products or as 'Product <id>'."""
     prices, products = _tables(spark, data_dir, "price_history", "products")
     return reports.recent_prices(prices, products, product_id, limit)
 
 
 def recent_stock_changes(spark, data_dir, limit=20) -> DataFrame:
+    """The newest stock rows with any movement, with product names."""
     stock, products = _tables(spark, data_dir, "stock_history", "products")
     return reports.recent_stock_changes(stock, products, limit)
 
 
 def price_change_activity(spark, data_dir, start="2025-04-01", end="2025-04-30") -> DataFrame:
+    """Price rows per product in a range with first and last date."""
     prices, products = _tables(spark, data_dir, "price_history", "products")
     return reports.price_change_activity(prices, products, start, end)
 
 
 def stock_change_activity(spark, data_dir, start="2025-04-01", end="2025-04-30") -> DataFrame:
+    """Movement rows, restocks and sales per product in a range."""
     stock, products = _tables(spark, data_dir, "stock_history", "products")
     return reports.stock_change_activity(stock, products, start, end)
 
 
 def sales_kpis(spark, data_dir, start=None, end=None, category=None, keyword=None) -> DataFrame:
+    """Headline row: products, revenue, units, categories and a products-but-no-sales flag."""
     stock, products = _tables(spark, data_dir, "stock_history", "products")
     return reports.sales_kpis(stock, products, SalesFilter(start, end, category, keyword))
 
 
 def revenue_by_price_band(spark, data_dir, start=SEASON_START, end=SEASON_END) -> DataFrame:
+    """Revenue and units per category and price band."""
     stock, products = _tables(spark, data_dir, "stock_history", "products")
     return reports.revenue_by_price_band(stock, products, start, end)
 
 
 def table_counts(spark, data_dir) -> DataFrame:
+    """Row count of each relational table."""
     products, stock, prices = _tables(spark, data_dir, "products", "stock_history", "price_history")
     return quality.table_counts({"product": products, "stock_history": stock, "price_history": prices})
 
@@ -169,21 +197,25 @@ def price_history_profile(spark, data_dir, start="2025-03-01", end="2025-03-31",
 
 
 def change_fingerprint(spark, data_dir) -> DataFrame:
+    """MD5 fingerprint of product and stock table sizes and newest times, for refresh decisions."""
     products, stock = _tables(spark, data_dir, "products", "stock_history")
     return quality.change_fingerprint(products, stock)
 
 
 def segment_features(spark, data_dir, category=None, keyword=None) -> DataFrame:
+    """Priced products with units sold and standardized price and stock."""
     stock, products = _tables(spark, data_dir, "stock_history", "products")
     return segments.segment_features(stock, products, SalesFilter(category=category, keyword=keyword))
 
 
 def price_segments(spark, data_dir, category=None, keyword=None) -> DataFrame:
+    """Products clustered into low, middle and high price segments (k-means)."""
     features = segment_features(spark, data_dir, category, keyword)
     return segments.price_segments(features).select("product_id", "price", "stock_quantity", "units", "segment")
 
 
 def segment_summary(spark, data_dir, category=None, keyword=None) -> DataFrame:
+    """Named products, units and share of units per price segment."""
     return segments.segment_summary(segments.price_segments(segment_features(spark, data_dir, category, keyword)))
 
 

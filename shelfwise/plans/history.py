@@ -13,38 +13,47 @@ DEFAULT_NOW = "2025-06-01 00:00:00"
 
 
 def daily_sales(spark, data_dir) -> DataFrame:
+    """Units sold per variant and day from the cumulative counter (dips and resets tolerated)."""
     return history.daily_sales(read_table(spark, data_dir, "observations"))
 
 
 def daily_stock_movements(spark, data_dir, carry_overnight=False) -> DataFrame:
+    """Stock rises and falls per variant and day, between polls of the same day."""
     return history.daily_stock_movements(read_table(spark, data_dir, "observations"), carry_overnight)
 
 
 def daily_prices(spark, data_dir) -> DataFrame:
+    """Last price and original price of each variant on each polled day."""
     return history.daily_prices(read_table(spark, data_dir, "observations"))
 
 
 def daily_stock_snapshot(spark, data_dir) -> DataFrame:
+    """Last stock level of each variant on each polled day."""
     return history.daily_stock_snapshot(read_table(spark, data_dir, "observations"))
 
 
 def latest_products(spark, data_dir) -> DataFrame:
+    """Current state of every variant: all fields of its last poll."""
     return history.latest_products(read_table(spark, data_dir, "observations"))
 
 
 def product_documents(spark, data_dir) -> DataFrame:
+    """One nested document per variant: current state plus date-ordered daily histories."""
     return history.product_documents(read_table(spark, data_dir, "observations"))
 
 
 def backfill_dates(spark, data_dir, start="2025-05-01", end="2025-05-07") -> DataFrame:
+    """The present catalogue stamped on every date of a range."""
     return history.backfill_dates(read_table(spark, data_dir, "observations"), start, end)
 
 
 def stock_day_changes(spark, data_dir, as_of="2025-05-31", days=7, product_id=None) -> DataFrame:
+    """Day-over-day stock change and percent change per variant over the last days of the snapshot."""
     return quality.stock_day_changes(read_table(spark, data_dir, "stock_snapshot"), as_of, days, product_id)
 
 
 def stock_consistency(spark, data_dir) -> DataFrame:
+    """Current stock of each variant against its newest stored snapshot."""
     obs = read_table(spark, data_dir, "observations")
     return quality.stock_consistency(history.current_stock(obs), read_table(spark, data_dir, "stock_snapshot"))
 
@@ -71,16 +80,20 @@ def merge_warehouse(spark, data_dir, write=True) -> DataFrame:
 
 
 def approx_daily_distinct_variants(spark, data_dir) -> DataFrame:
+    """Approximate distinct variants polled per day (HyperLogLog)."""
     return approx.daily_distinct_variants(read_table(spark, data_dir, "observations"))
 
 
 def approx_price_quantiles_by_category(spark, data_dir) -> DataFrame:
+    """Poll count and approximate median and 90th-percentile price per category."""
     return approx.price_quantiles_by_category(read_table(spark, data_dir, "observations"))
 
 
 def price_changes(spark, data_dir) -> DataFrame:
+    """Days on which a variant's closing price or original price changed, with old and new values."""
     return history.price_changes(read_table(spark, data_dir, "observations"))
 
 
 def stockout_days(spark, data_dir) -> DataFrame:
+    """Recorded days and days out of stock per variant and month."""
     return quality.stockout_days(read_table(spark, data_dir, "stock_snapshot"))

@@ -21,26 +21,32 @@ def _docs(spark, data_dir) -> DataFrame:
 
 
 def clean_numbers(spark, data_dir) -> DataFrame:
+    """Dirty number and currency texts of the documents as whole numbers in [0, 2^63-1]."""
     return cleaning.clean_numbers(_docs(spark, data_dir))
 
 
 def assign_product_ids(spark, data_dir) -> DataFrame:
+    """Relational product id of every document (safe variant id or content hash, plus document id)."""
     return cleaning.assign_product_ids(_docs(spark, data_dir))
 
 
 def parse_dates(spark, data_dir) -> DataFrame:
+    """Document date texts read strictly as date-time, else date, else null."""
     return cleaning.parse_dates(_docs(spark, data_dir))
 
 
 def normalize_products(spark, data_dir) -> DataFrame:
+    """One relational product row per product id from the documents."""
     return cleaning.normalize_products(_docs(spark, data_dir))
 
 
 def explode_stock_history(spark, data_dir) -> DataFrame:
+    """Stock movement rows from the documents' embedded histories."""
     return cleaning.explode_stock_history(_docs(spark, data_dir))
 
 
 def explode_price_history(spark, data_dir) -> DataFrame:
+    """Price rows from the documents' embedded histories (missing dates take the document's)."""
     return cleaning.explode_price_history(_docs(spark, data_dir))
 
 
@@ -134,6 +140,7 @@ def migrate_documents_to_tables(spark, data_dir, migration_date=DEFAULT_NOW, wri
 
 
 def migration_audit(spark, data_dir, write=True) -> DataFrame:
+    """Source document count beside the relational table counts, with the run status."""
     docs = _docs(spark, data_dir)
     rejected = _rejected(*_tagged_parts(docs, keep=False))
     audit = quality.migration_audit(docs, read_table(spark, data_dir, "products"),
@@ -146,6 +153,7 @@ def migration_audit(spark, data_dir, write=True) -> DataFrame:
 
 
 def warehouse_export(spark, data_dir) -> DataFrame:
+    """Documents as nested warehouse rows (floats, typed history arrays, one row per variant)."""
     return cleaning.warehouse_export(_docs(spark, data_dir))
 
 
@@ -178,6 +186,7 @@ def export_documents_to_warehouse(spark, data_dir, write=True) -> DataFrame:
 
 
 def upsert_products(spark, data_dir, now=DEFAULT_NOW, write=True) -> DataFrame:
+    """Insert or update products from the documents, keeping creation time and original ids."""
     target = read_table(spark, data_dir, "products")
     merged = merge.upsert_products(target, cleaning.normalize_products(_docs(spark, data_dir)), now)
     if write:

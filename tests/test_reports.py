@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.dates import period_label
 from shelfwise.operators import filters, reports
 from shelfwise.operators.filters import SalesFilter
+from shelfwise.plans import dashboard
 
 PRODUCT_COLS = ("product_id string, name string, category string, price bigint, stock_quantity bigint, "
                 "promotion string, date timestamp_ntz")
@@ -88,3 +89,16 @@ def test_trend_calendar_can_include_partial_periods(spark):
     cal = [r.period for r in reports.trend_calendar(spark, "2025-09-05", "2025-11-15", "month", True)
            .orderBy("period").collect()]
     assert cal == ["2025-09", "2025-10", "2025-11"]
+
+
+def test_dashboard_refresh_agrees_with_its_parts(spark, sf001):
+    rows = dashboard.dashboard_overview(spark, sf001).collect()
+    sections = {r.section for r in rows}
+    assert sections == {"kpis", "category_revenue", "trend", "best_sellers", "inventory", "segments"}
+    kpis = {r.metric: r.value for r in rows if r.section == "kpis"}
+    direct = dashboard.sales_kpis(spark, sf001, start="2025-03-01", end="2025-05-31").first()
+    assert kpis["total_revenue"] == direct.total_revenue and kpis["total_sold"] == direct.total_sold
+    by_category = sum(r.value for r in rows if r.section == "category_revenue")
+    assert by_category == direct.total_revenue
+    shares = [r.value for r in rows if r.section == "segments" and r.metric == "share_pct"]
+    assert len(shares) == 3 and abs(sum(shares) - 100.0) < 1e-6

@@ -34,6 +34,19 @@ def as_timestamp(value) -> dt.datetime | None:
     return dt.datetime.fromisoformat(str(value))
 
 
+def ntz_literal(value) -> Column:
+    """A naive date-time as a TIMESTAMP_NTZ literal, independent of any time zone setting."""
+    return F.lit(as_timestamp(value).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def epoch_seconds(ts: Column) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to a naive time read as UTC (fractions dropped)."""
+    return F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts.cast("timestamp_ntz"))
+
+
 def sunday_week(day: Column) -> Column:
     """Sundays from 1 January through ``day``: week 0 until the first Sunday."""
     return F.floor((F.dayofyear(day) + 7 - F.dayofweek(day)) / 7).cast("int")
@@ -58,9 +71,9 @@ def in_date_range(ts: Column, start=None, end=None) -> Column:
     cond = F.lit(True)
     start, end = as_date(start), as_date(end)
     if start is not None:
-        cond = cond & (ts >= F.lit(dt.datetime.combine(start, dt.time())))
+        cond = cond & (ts >= ntz_literal(dt.datetime.combine(start, dt.time())))
     if end is not None:
-        cond = cond & (ts < F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())))
+        cond = cond & (ts < ntz_literal(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())))
     return cond
 
 

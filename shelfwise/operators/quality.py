@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import as_date, as_timestamp
+from shelfwise.functions.dates import as_date, epoch_seconds, ntz_literal
 from shelfwise.operators.filters import filter_dates
 from shelfwise.operators.rows import side_by_side
 
@@ -40,7 +40,7 @@ def price_history_sample(price_history: DataFrame, products: DataFrame, start=No
 
 
 def _epoch_seconds(ts) -> F.Column:
-    return F.coalesce(F.unix_seconds(ts.cast("timestamp")), F.lit(0)).cast("bigint")
+    return F.coalesce(epoch_seconds(ts), F.lit(0)).cast("bigint")
 
 
 def change_fingerprint(products: DataFrame, stock_history: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def stock_consistency(current: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 def repair_audit_nulls(products: DataFrame, now) -> DataFrame:
     """Fill null ``created_at`` / ``updated_at`` with ``now`` and flag what was filled."""
-    now_lit = F.lit(as_timestamp(now)).cast("timestamp_ntz")
+    now_lit = ntz_literal(now)
     return products.select(
         "*",
         F.col("created_at").isNull().alias("created_filled"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.dates import ntz_literal
 from shelfwise.operators import flatten, history, merge
 from shelfwise.session import scratch_path
 from shelfwise.sources import archive, categories, listing
@@ -126,7 +127,7 @@ def crawl_pages_to_snapshots(spark, data_dir, now=DEFAULT_NOW, write=True) -> Da
         "promotion", "description")
     daily = history.last_of_day(obs, ("price", "original_price", "stock_quantity"))
     if write:
-        stamp = F.lit(now).cast("timestamp_ntz")
+        stamp = ntz_literal(now)
         latest = history.latest_products(obs).withColumn("date", F.to_date("observed_at")).drop("observed_at", "seq")
         table_dir = scratch_path(spark, "tables", "snapshot_product")
         current = read_current(spark, table_dir)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import as_timestamp
+from shelfwise.functions.dates import ntz_literal
 from shelfwise.operators import cleaning, merge, quality
 from shelfwise.operators.rows import side_by_side
 from shelfwise.session import scratch_path
@@ -127,7 +127,7 @@ def migrate_documents_to_tables(spark, data_dir, migration_date=DEFAULT_NOW, wri
                        count(ok_stock, "stock_records"), count(ok_prices, "price_records"),
                        count(rejected, "errors"))
     audit = run.select(
-        F.lit(as_timestamp(migration_date)).cast("timestamp_ntz").alias("migration_date"),
+        ntz_literal(migration_date).alias("migration_date"),
         "total_processed", "products_migrated", "stock_records", "price_records", "errors",
         F.lit(0).cast("bigint").alias("skipped_duplicates"),
         F.when(F.col("errors") == 0, F.lit("SUCCESS")).otherwise(F.lit("PARTIAL")).alias("status"))

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shelfwise.functions import labels
-from shelfwise.functions.dates import as_timestamp
+from shelfwise.functions.dates import ntz_literal
 from shelfwise.operators import history
 from shelfwise.sources import schemas
 from shelfwise.sources.tables import read_table, table_path
@@ -183,7 +183,7 @@ def stream_snapshot_upsert(spark: SparkSession, data_dir: str, source_path: str
     src = source_path or table_path(data_dir, "observations")
     work = work_dir or state_dir(spark, "snapshot_upsert", src)
     table = PartitionedTable(spark, f"{work}/stock_snapshot", SNAPSHOT_STATE, "date")
-    stamp = F.lit(as_timestamp(now)).cast("timestamp_ntz")
+    stamp = ntz_literal(now)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= table.last_batch():

@@ -79,10 +79,17 @@ def current_stock(obs: DataFrame) -> DataFrame:
     return obs.groupBy("product_id").agg(*_last_values(("stock_quantity",)))
 
 
-def _bucketed_chain(obs: DataFrame) -> DataFrame:
-    """Per (variant, day, hour): first / last counter and level, and the sums inside the bucket."""
+def _bucketed_chain(obs: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+    """Per (variant, day, time bucket): first / last counter and level, and the sums inside the bucket.
+
+    Buckets are ``bucket_minutes`` wide (an hour by default); a narrower
+    bucket splits an extremely hot variant over more tasks.
+    """
+    if not 1 <= bucket_minutes <= 1440:
+        raise ValueError("bucket_minutes must be between 1 and 1440")
+    minute_of_day = F.hour("observed_at") * 60 + F.minute("observed_at")
     keyed = (obs.withColumn("date", F.to_date("observed_at"))
-             .withColumn("hour", F.hour("observed_at")))
+             .withColumn("hour", F.floor(minute_of_day / bucket_minutes).cast("int")))
     buckets = ["product_id", "date", "hour"]
     # One shuffle on the bucket; merging copies and the window both reuse it.
     polls = merge_repeated_polls(keyed.repartition(*buckets), ["date", "hour"])
@@ -106,7 +113,8 @@ def _bucketed_chain(obs: DataFrame) -> DataFrame:
         F.coalesce(F.sum("fall"), F.lit(0)).alias("fall_inside"))
 
 
-def daily_history(obs: DataFrame, carry_overnight: bool = False, baseline: DataFrame | None = None) -> DataFrame:
+def daily_history(obs: DataFrame, carry_overnight: bool = False, baseline: DataFrame | None = None,
+                  bucket_minutes: int = 60) -> DataFrame:
     """Per variant and polled day: sales from the counter, stock movements and last price.
 
     ``sold_in_date`` sums ``max(0, counter - previous counter)`` where the
@@ -117,9 +125,10 @@ def daily_history(obs: DataFrame, carry_overnight: bool = False, baseline: DataF
 
     ``baseline`` (``product_id``, ``prev_counter``) supplies the counter of
     each variant's last poll before ``obs`` starts, for recomputing a suffix
-    of the history incrementally.
+    of the history incrementally.  ``bucket_minutes`` sets the width of the
+    time buckets the ordered work is split into.
     """
-    b = _bucketed_chain(obs)
+    b = _bucketed_chain(obs, bucket_minutes)
     if baseline is not None:
         b = b.join(baseline.select("product_id", "prev_counter"), "product_id", "left")
     else:

@@ -92,3 +92,11 @@ def test_backfill_range(spark):
     obs = spark.createDataFrame(EXAMPLE, COLS)
     assert history.backfill_dates(obs, "2025-05-01", "2025-05-07").count() == 7
     assert history.backfill_dates(obs, "2025-05-07", "2025-05-01").count() == 0
+
+
+def test_bucket_width_does_not_change_results(spark, sf001):
+    obs = spark.read.parquet(f"{sf001}/observations.parquet")
+    hourly = history.daily_history(obs)
+    for minutes in (1, 15, 1440):
+        other = history.daily_history(obs, bucket_minutes=minutes)
+        assert hourly.exceptAll(other).count() == 0 and other.exceptAll(hourly).count() == 0

@@ -219,3 +219,45 @@ def price_changes(obs: DataFrame) -> DataFrame:
                  (F.col("price") - F.col("previous_price")) * 100.0 / F.col("previous_price"))
     return changed.select("product_id", "date", "previous_date", "previous_price", "price",
                           "previous_original_price", "original_price", pct.alias("price_change_pct"))
+
+
+def poll_price_changes(obs: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+    """Every poll whose price or original price differs from the variant's previous poll.
+
+    Uses the same time buckets as the daily histories: changes inside a
+    bucket come from a window over that bucket's polls, changes at a bucket's
+    first poll from the bucket summaries (first poll against the previous
+    bucket's last), so neither step holds more than one bucket of polls or
+    joins polls back to summaries.
+    """
+    if not 1 <= bucket_minutes <= 1440:
+        raise ValueError("bucket_minutes must be between 1 and 1440")
+    minute_of_day = F.hour("observed_at") * 60 + F.minute("observed_at")
+    keyed = (obs.withColumn("date", F.to_date("observed_at"))
+             .withColumn("hour", F.floor(minute_of_day / bucket_minutes).cast("int")))
+    buckets = ["product_id", "date", "hour"]
+    polls = merge_repeated_polls(keyed.repartition(*buckets), ["date", "hour"])
+    inside = Window.partitionBy(*buckets).orderBy("observed_at", "seq")
+    columns = ["product_id", "observed_at", "seq", "previous_price", "price",
+               "previous_original_price", "original_price"]
+
+    def changed() -> Column:
+        return (~F.col("price").eqNullSafe(F.col("previous_price"))
+                | ~F.col("original_price").eqNullSafe(F.col("previous_original_price")))
+
+    within = (polls.select("*", F.lag("seq").over(inside).alias("previous_seq"),
+                           F.lag("price").over(inside).alias("previous_price"),
+                           F.lag("original_price").over(inside).alias("previous_original_price"))
+              .filter(F.col("previous_seq").isNotNull() & changed()).select(*columns))
+    poll = F.struct("observed_at", "seq", "price", "original_price")
+    summary = polls.groupBy(*buckets).agg(F.min_by(poll, _order_key()).alias("first"),
+                                          F.max_by(poll, _order_key()).alias("last"))
+    previous = F.lag("last").over(Window.partitionBy("product_id").orderBy("date", "hour"))
+    edges = (summary.select("product_id", "first", previous.alias("prev"))
+             .filter(F.col("prev").isNotNull())
+             .select("product_id", F.col("first.observed_at").alias("observed_at"), F.col("first.seq").alias("seq"),
+                     F.col("prev.price").alias("previous_price"), F.col("first.price").alias("price"),
+                     F.col("prev.original_price").alias("previous_original_price"),
+                     F.col("first.original_price").alias("original_price"))
+             .filter(changed()))
+    return within.unionByName(edges)

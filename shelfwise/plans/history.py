@@ -97,3 +97,8 @@ def price_changes(spark, data_dir) -> DataFrame:
 def stockout_days(spark, data_dir) -> DataFrame:
     """Recorded days and days out of stock per variant and month."""
     return quality.stockout_days(read_table(spark, data_dir, "stock_snapshot"))
+
+
+def poll_price_changes(spark, data_dir) -> DataFrame:
+    """Every poll whose price or original price differs from the variant's previous poll."""
+    return history.poll_price_changes(read_table(spark, data_dir, "observations"))

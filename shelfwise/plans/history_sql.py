@@ -123,3 +123,13 @@ PRODUCT_DOCUMENTS = f"""
          CAST(observed_at AS DATE) AS date, sales_history, stock_history, price_history
   FROM l JOIN a USING (product_id)
 """
+
+POLL_PRICE_CHANGES = f"""
+  WITH l AS (SELECT *, lag(seq) OVER w AS previous_seq, lag(price) OVER w AS previous_price,
+                    lag(original_price) OVER w AS previous_original_price
+             FROM ({POLLS}) WINDOW w AS (PARTITION BY product_id ORDER BY observed_at, seq))
+  SELECT product_id, observed_at, seq, previous_price, price, previous_original_price, original_price
+  FROM l
+  WHERE previous_seq IS NOT NULL AND (price IS DISTINCT FROM previous_price
+                                      OR original_price IS DISTINCT FROM previous_original_price)
+"""

@@ -100,3 +100,11 @@ def test_bucket_width_does_not_change_results(spark, sf001):
     for minutes in (1, 15, 1440):
         other = history.daily_history(obs, bucket_minutes=minutes)
         assert hourly.exceptAll(other).count() == 0 and other.exceptAll(hourly).count() == 0
+
+
+def test_poll_price_changes_do_not_depend_on_bucket_width(spark, sf001):
+    obs = spark.read.parquet(f"{sf001}/observations.parquet")
+    hourly = history.poll_price_changes(obs)
+    for minutes in (1, 1440):
+        other = history.poll_price_changes(obs, bucket_minutes=minutes)
+        assert hourly.exceptAll(other).count() == 0 and other.exceptAll(hourly).count() == 0

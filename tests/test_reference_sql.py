@@ -46,6 +46,7 @@ REFERENCE = [
     (history.stock_consistency, history_sql.STOCK_CONSISTENCY),
     (lambda s, d: history.upsert_daily(s, d, write=False), history_sql.UPSERT_DAILY),
     (history.price_changes, history_sql.PRICE_CHANGES),
+    (history.poll_price_changes, history_sql.POLL_PRICE_CHANGES),
     (history.stockout_days, history_sql.STOCKOUT_DAYS),
     (dashboard.list_products, dashboard_sql.LIST_PRODUCTS),
     (dashboard.search_products, dashboard_sql.SEARCH_SUA_TUOI),

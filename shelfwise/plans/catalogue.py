@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import ntz_literal
 from shelfwise.operators import flatten, history, merge
-from shelfwise.session import scratch_path
+from shelfwise.session import output_path
 from shelfwise.sources import archive, categories, listing
 from shelfwise.sources.tables import read_current, read_table, spread, write_version
 
@@ -53,9 +53,9 @@ def sanitize_observations(spark, data_dir, write=True) -> DataFrame:
     pages = _pages(spark, data_dir)
     if not write:
         return flatten.sanitize_observations(pages)
-    tagged = spark.read.parquet(write_version(flatten.tagged_variants(pages), scratch_path(spark, "tables",
-                                                                                           "tagged_variants")))
-    write_version(flatten.rejects_of(tagged), scratch_path(spark, "tables", "rejected_variants"))
+    tagged = spark.read.parquet(write_version(flatten.tagged_variants(pages),
+                                              output_path(spark, data_dir, "tagged_variants")))
+    write_version(flatten.rejects_of(tagged), output_path(spark, data_dir, "rejected_variants"))
     return flatten.accepted_of(tagged)
 
 
@@ -87,7 +87,7 @@ def category_listing_totals(spark, data_dir) -> DataFrame:
 
 def archive_pages(spark, data_dir, target_dir=None) -> DataFrame:
     """Archive every raw response unchanged by crawl date and slug; list what was archived."""
-    target = target_dir or scratch_path(spark, "archive", "listing_pages")
+    target = target_dir or output_path(spark, data_dir, "archive", "listing_pages")
     return archive.archive_pages(_pages(spark, data_dir), target)
 
 
@@ -100,18 +100,18 @@ def crawl_pages_to_documents(spark, data_dir, write=True) -> DataFrame:
     """
     obs = flatten.document_observations(_pages(spark, data_dir))
     if write:
-        obs = spark.read.parquet(write_version(obs, scratch_path(spark, "tables", "document_observations")))
+        obs = spark.read.parquet(write_version(obs, output_path(spark, data_dir, "document_observations")))
     docs = history.product_documents(obs).select(
         "product_id", "name", "category", "price", "original_price", "stock_quantity", "total_sold",
         "promotion", "description", "date", "sales_history", "stock_history", "price_history")
     if write:
-        return spark.read.parquet(write_version(docs, scratch_path(spark, "tables", "product_documents")))
+        return spark.read.parquet(write_version(docs, output_path(spark, data_dir, "product_documents")))
     return docs
 
 
-def _upsert_by_key(spark, table: str, updates: DataFrame, keys: list[str]) -> None:
+def _upsert_by_key(spark, data_dir: str, table: str, updates: DataFrame, keys: list[str]) -> None:
     """Replace the rows of ``updates``' keys in a versioned table and add new keys."""
-    table_dir = scratch_path(spark, "tables", table)
+    table_dir = output_path(spark, data_dir, table)
     current = read_current(spark, table_dir)
     merged = updates if current is None else (
         current.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*current.columns)))
@@ -129,14 +129,14 @@ def crawl_pages_to_snapshots(spark, data_dir, now=DEFAULT_NOW, write=True) -> Da
     if write:
         stamp = ntz_literal(now)
         latest = history.latest_products(obs).withColumn("date", F.to_date("observed_at")).drop("observed_at", "seq")
-        table_dir = scratch_path(spark, "tables", "snapshot_product")
+        table_dir = output_path(spark, data_dir, "snapshot_product")
         current = read_current(spark, table_dir)
         target = current if current is not None else latest.limit(0).select(
             "*", stamp.alias("created_at"), stamp.alias("updated_at"))
         merged = merge.upsert_rows_keep_created(target, latest, "product_id", now)
         write_version(merged, table_dir)
-        _upsert_by_key(spark, "snapshot_price_history",
+        _upsert_by_key(spark, data_dir, "snapshot_price_history",
                        daily.select("product_id", "date", "price", "original_price"), ["product_id", "date"])
-        _upsert_by_key(spark, "snapshot_stock", daily.select("product_id", "date", "stock_quantity"),
+        _upsert_by_key(spark, data_dir, "snapshot_stock", daily.select("product_id", "date", "stock_quantity"),
                        ["product_id", "date"])
     return daily.select("product_id", "date", "price", "original_price", "stock_quantity")

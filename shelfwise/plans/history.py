@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shelfwise.operators import approx, history, merge, quality
-from shelfwise.session import scratch_path
+from shelfwise.session import output_path
 from shelfwise.sources.tables import read_table, write_version
 
 # Clock used when a job stamps rows it writes (the loaders' run time).
@@ -64,8 +64,8 @@ def upsert_daily(spark, data_dir, now=DEFAULT_NOW, write=True) -> DataFrame:
     updates = history.daily_stock_snapshot(read_table(spark, data_dir, "observations"))
     merged = merge.upsert_daily(snapshot, updates, now)
     if write:
-        merged = spark.read.parquet(write_version(merged, scratch_path(spark, "tables", "stock_snapshot_merge")))
-        merge.write_changed_dates(merged, scratch_path(spark, "tables", "stock_snapshot"))
+        merged = spark.read.parquet(write_version(merged, output_path(spark, data_dir, "stock_snapshot_merge")))
+        merge.write_changed_dates(merged, output_path(spark, data_dir, "stock_snapshot"))
     return merged
 
 
@@ -75,7 +75,7 @@ def merge_warehouse(spark, data_dir, write=True) -> DataFrame:
     docs = history.product_documents(read_table(spark, data_dir, "observations"))
     merged = merge.merge_warehouse(warehouse, merge.documents_as_warehouse_rows(docs))
     if write:
-        return spark.read.parquet(merge.write_warehouse(merged, scratch_path(spark, "tables", "warehouse_products")))
+        return spark.read.parquet(merge.write_warehouse(merged, output_path(spark, data_dir, "warehouse_products")))
     return merged
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.dates import ntz_literal
 from shelfwise.operators import cleaning, merge, quality
 from shelfwise.operators.rows import side_by_side
-from shelfwise.session import scratch_path
+from shelfwise.session import output_path
 from shelfwise.sources import schemas
 from shelfwise.sources.tables import append_rows, read_current, read_table, spread, write_version
 
@@ -81,14 +81,14 @@ def _accepted(df: DataFrame) -> DataFrame:
     return df.filter(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
-def _load(spark, products: DataFrame, stock: DataFrame, prices: DataFrame) -> dict[str, str]:
+def _load(spark, data_dir: str, products: DataFrame, stock: DataFrame, prices: DataFrame) -> dict[str, str]:
     """Write the accepted rows as new versions of the three tables and the rejects to quarantine."""
     return {
-        "products": write_version(_accepted(products), scratch_path(spark, "tables", "product")),
-        "stock": write_version(_accepted(stock), scratch_path(spark, "tables", "stock_history")),
-        "prices": write_version(_accepted(prices), scratch_path(spark, "tables", "price_history")),
+        "products": write_version(_accepted(products), output_path(spark, data_dir, "product")),
+        "stock": write_version(_accepted(stock), output_path(spark, data_dir, "stock_history")),
+        "prices": write_version(_accepted(prices), output_path(spark, data_dir, "price_history")),
         "rejected": write_version(_rejected(products, stock, prices),
-                                  scratch_path(spark, "tables", "migration_quarantine")),
+                                  output_path(spark, data_dir, "migration_quarantine")),
     }
 
 
@@ -97,7 +97,7 @@ def quarantine_rows(spark, data_dir, write=True) -> DataFrame:
     products, stock, prices = _tagged_parts(_docs(spark, data_dir))
     if not write:
         return _rejected(products, stock, prices)
-    paths = _load(spark, products, stock, prices)
+    paths = _load(spark, data_dir, products, stock, prices)
     for df in (products, stock, prices):
         df.unpersist()
     return spark.read.parquet(paths["rejected"])
@@ -117,7 +117,7 @@ def migrate_documents_to_tables(spark, data_dir, migration_date=DEFAULT_NOW, wri
         return df.agg(F.count(F.lit(1)).cast("bigint").alias(name))
 
     if write:
-        paths = _load(spark, products, stock, prices)
+        paths = _load(spark, data_dir, products, stock, prices)
         ok_products, ok_stock, ok_prices, rejected = (
             spark.read.parquet(paths[k]) for k in ("products", "stock", "prices", "rejected"))
     else:
@@ -133,7 +133,7 @@ def migrate_documents_to_tables(spark, data_dir, migration_date=DEFAULT_NOW, wri
         F.when(F.col("errors") == 0, F.lit("SUCCESS")).otherwise(F.lit("PARTIAL")).alias("status"))
     if write:
         audit = spark.createDataFrame(audit.collect(), schemas.MIGRATION_LOG)
-        append_rows(audit, scratch_path(spark, "tables", "migration_log"))
+        append_rows(audit, output_path(spark, data_dir, "migration_log"))
         for df in (products, stock, prices):
             df.unpersist()
     return audit
@@ -148,7 +148,7 @@ def migration_audit(spark, data_dir, write=True) -> DataFrame:
                                     read_table(spark, data_dir, "price_history"), rejected)
     if write:
         logged = audit.select(F.current_timestamp().cast("timestamp_ntz").alias("logged_at"), "*")
-        append_rows(logged, scratch_path(spark, "tables", "migration_audit_log"))
+        append_rows(logged, output_path(spark, data_dir, "migration_audit_log"))
     return audit
 
 
@@ -181,7 +181,7 @@ def export_documents_to_warehouse(spark, data_dir, write=True) -> DataFrame:
         raise merge.SchemaMismatch(f"warehouse table schema differs: {bad}")
     merged = merge.merge_warehouse(warehouse, cleaning.warehouse_export(_docs(spark, data_dir)))
     if write:
-        return spark.read.parquet(merge.write_warehouse(merged, scratch_path(spark, "tables", "warehouse_products")))
+        return spark.read.parquet(merge.write_warehouse(merged, output_path(spark, data_dir, "warehouse_products")))
     return merged
 
 
@@ -190,7 +190,7 @@ def upsert_products(spark, data_dir, now=DEFAULT_NOW, write=True) -> DataFrame:
     target = read_table(spark, data_dir, "products")
     merged = merge.upsert_products(target, cleaning.normalize_products(_docs(spark, data_dir)), now)
     if write:
-        return spark.read.parquet(write_version(merged, scratch_path(spark, "tables", "product")))
+        return spark.read.parquet(write_version(merged, output_path(spark, data_dir, "product")))
     return merged
 
 
@@ -198,9 +198,9 @@ def repair_audit_nulls(spark, data_dir, now=DEFAULT_NOW, write=True) -> DataFram
     """Fill missing audit times; the repaired table is written and the fill counts reported."""
     repaired = quality.repair_audit_nulls(read_table(spark, data_dir, "products"), now)
     if write:
-        repaired = spark.read.parquet(write_version(repaired, scratch_path(spark, "tables", "product_repair")))
-        write_version(repaired.drop("created_filled", "updated_filled"), scratch_path(spark, "tables", "product"))
-        write_version(quality.fill_counts(repaired), scratch_path(spark, "tables", "audit_fill_counts"))
+        repaired = spark.read.parquet(write_version(repaired, output_path(spark, data_dir, "product_repair")))
+        write_version(repaired.drop("created_filled", "updated_filled"), output_path(spark, data_dir, "product"))
+        write_version(quality.fill_counts(repaired), output_path(spark, data_dir, "audit_fill_counts"))
     return repaired.select("product_id", "created_at", "updated_at", "created_filled", "updated_filled")
 
 

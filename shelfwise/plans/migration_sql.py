@@ -8,9 +8,9 @@ _LONG_MAX = 9223372036854775807
 _CANDIDATE = "(CASE WHEN id IS NULL OR id = '' THEN product_id ELSE id END)"
 _USABLE = (f"({_CANDIDATE} IS NOT NULL AND NOT regexp_matches({_CANDIDATE}, '^[\\s\\pZ]*$') "
            f"AND lower({_CANDIDATE}) NOT IN ('none', 'null'))")
-PRODUCT_ID = (f"substr(CASE WHEN {_USABLE} THEN substr(regexp_replace({_CANDIDATE}, '[^\\pL\\pN_.\\-]', '_', 'g'), 1, 200) "
-              "ELSE 'product_' || substr(md5(coalesce(name, '') || coalesce(category, '') || coalesce(price, '0')), 1, 8) "
-              "END || '_' || _id, 1, 255)")
+_SAFE_ID = f"substr(regexp_replace({_CANDIDATE}, '[^\\pL\\pN_.\\-]', '_', 'g'), 1, 200)"
+_HASHED_ID = "'product_' || substr(md5(coalesce(name, '') || coalesce(category, '') || coalesce(price, '0')), 1, 8)"
+PRODUCT_ID = f"substr(CASE WHEN {_USABLE} THEN {_SAFE_ID} ELSE {_HASHED_ID} END || '_' || _id, 1, 255)"
 
 _FULL = "^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
 _DAY = "^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -76,6 +77,15 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), *[p.strip("/") for p in parts]])
 
 
+def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Where jobs over ``data_dir`` keep the tables they write, under the shared checkpoint folder.
+
+    Outputs of different input folders never mix: each gets its own subfolder.
+    """
+    tag = hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    return scratch_path(spark, "outputs", tag, *parts)
+
+
 def env_int(name: str, default: int) -> int:
     value = os.environ.get(name)
     return int(value) if value else default

@@ -84,6 +84,15 @@ def test_category_revenue_stream(spark, sf001, tmp_path):
     assert same(out, expected)
 
 
+def test_category_revenue_stream_with_a_generous_watermark(spark, sf001, tmp_path):
+    landing = str(tmp_path / "in")
+    land(f"{sf001}/stock_history.parquet", landing, 2)
+    plain = tables.stream_category_revenue(spark, sf001, source_path=landing, work_dir=str(tmp_path / "a"))
+    marked = tables.stream_category_revenue(spark, sf001, source_path=landing, max_files_per_trigger=1,
+                                           work_dir=str(tmp_path / "b"), watermark="400 days")
+    assert same(plain, marked)
+
+
 def test_listing_ingest_stream(spark, sf001, tmp_path):
     landing = str(tmp_path / "in")
     land(f"{sf001}/listing_pages.parquet", landing, 5)

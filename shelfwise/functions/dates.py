@@ -75,7 +75,3 @@ def in_date_range(ts: Column, start=None, end=None) -> Column:
     if end is not None:
         cond = cond & (ts < ntz_literal(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())))
     return cond
-
-
-def day_of(ts: Column) -> Column:
-    return F.to_date(ts)

@@ -47,10 +47,6 @@ def is_string(v: Column) -> Column:
     return F.coalesce(kind(v) == "STRING", F.lit(False))
 
 
-def is_number(v: Column) -> Column:
-    return F.coalesce(kind(v).rlike(_NUMBER_KINDS), F.lit(False))
-
-
 def as_string(v: Column) -> Column:
     """The value as text if it is a JSON string, else null."""
     return F.when(is_string(v), F.try_variant_get(v, "$", "string"))

@@ -66,6 +66,7 @@ def upsert_daily(spark, data_dir, now=DEFAULT_NOW, write=True) -> DataFrame:
     if write:
         merged = spark.read.parquet(write_version(merged, output_path(spark, data_dir, "stock_snapshot_merge")))
         merge.write_changed_dates(merged, output_path(spark, data_dir, "stock_snapshot"))
+        write_version(merge.upsert_report(merged), output_path(spark, data_dir, "stock_snapshot_upsert_report"))
     return merged
 
 

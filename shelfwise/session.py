@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -84,8 +83,3 @@ def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """
     tag = hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
     return scratch_path(spark, "outputs", tag, *parts)
-
-
-def env_int(name: str, default: int) -> int:
-    value = os.environ.get(name)
-    return int(value) if value else default

@@ -102,3 +102,12 @@ def test_dashboard_refresh_agrees_with_its_parts(spark, sf001):
     assert by_category == direct.total_revenue
     shares = [r.value for r in rows if r.section == "segments" and r.metric == "share_pct"]
     assert len(shares) == 3 and abs(sum(shares) - 100.0) < 1e-6
+
+
+def test_category_and_band_filters(spark):
+    products = spark.createDataFrame([("a", "A", "Sữa", 1000, 1, "", None), ("b", "B", "sua", 80000, 1, "", None),
+                                      ("c", "C", None, None, 1, "", None)], PRODUCT_COLS)
+    assert [r.product_id for r in filters.filter_category(products, "Sữa").collect()] == ["a"]
+    assert filters.filter_category(products, "Tất cả").count() == 3
+    assert [r.product_id for r in filters.filter_price_band(products, "high").collect()] == ["b"]
+    assert filters.filter_price_band(products, "all").count() == 3

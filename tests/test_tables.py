@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import merge
-from shelfwise.plans import catalogue, migration
+from shelfwise.plans import catalogue, history, migration
 from shelfwise.sources import archive, schemas
+from shelfwise.session import cluster_conf
 from shelfwise.sources.tables import read_current, write_version
 
 
@@ -45,3 +46,16 @@ def test_archive_keeps_bodies_byte_for_byte(spark, sf001, tmp_path):
     one = pages.first()
     found = archive.read_archive(spark, target, one.fetched_at.date(), one.slug).filter(F.col("page") == one.page)
     assert one.body in [r.body for r in found.collect()]
+
+
+def test_upsert_report_counts_actions(spark, sf001):
+    merged = history.upsert_daily(spark, sf001, write=False)
+    report = {r.action: r.rows for r in merge.upsert_report(merged).collect()}
+    assert sum(report.values()) == merged.count()
+    assert set(report) <= {"inserted", "updated", "unchanged", "kept"} and report.get("inserted", 0) > 0
+
+
+def test_cluster_sizing():
+    conf = cluster_conf(100 * 10**12, 8000)
+    assert conf["spark.sql.shuffle.partitions"] == "100000"
+    assert cluster_conf(10**9, 8)["spark.sql.shuffle.partitions"] == "16"

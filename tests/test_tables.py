@@ -18,10 +18,12 @@ def test_missing_table_is_created_and_checked(spark, sf001, tmp_path):
 
 
 def test_schema_mismatch_is_refused(spark, sf001, tmp_path):
-    merged = spark.read.parquet(f"{sf001}/warehouse_products.parquet").withColumn("price", F.col("price").cast("string"))
+    table = spark.read.parquet(f"{sf001}/warehouse_products.parquet")
+    merged = table.withColumn("price", F.col("price").cast("string"))
     with pytest.raises(merge.SchemaMismatch):
         merge.write_warehouse(merged, str(tmp_path / "w"))
-    report = {r.column: (r.expected_type, r.actual_type, r.ok) for r in merge.ensure_table(spark, merged.schema).collect()}
+    checked = merge.ensure_table(spark, merged.schema).collect()
+    report = {r.column: (r.expected_type, r.actual_type, r.ok) for r in checked}
     assert report["price"] == ("double", "string", False) and report["id"][2]
 
 
@@ -39,8 +41,8 @@ def test_archive_keeps_bodies_byte_for_byte(spark, sf001, tmp_path):
     pages = spark.read.parquet(f"{sf001}/listing_pages.parquet")
     back = archive.read_archive(spark, target)
     assert listed.count() == pages.count()
-    joined = pages.join(back.select("fetch_id", F.col("body").alias("archived"), "crawl_date", F.col("slug").alias("s")),
-                        "fetch_id")
+    archived = back.select("fetch_id", F.col("body").alias("archived"), "crawl_date", F.col("slug").alias("s"))
+    joined = pages.join(archived, "fetch_id")
     assert joined.filter((F.col("body") != F.col("archived")) | (F.col("slug") != F.col("s"))).count() == 0
     assert joined.count() == pages.count()
     one = pages.first()

@@ -120,11 +120,17 @@ def _upsert_by_key(spark, data_dir: str, table: str, updates: DataFrame, keys: l
 
 def crawl_pages_to_snapshots(spark, data_dir, now=DEFAULT_NOW, write=True) -> DataFrame:
     """Load usable pages into the snapshot loader's tables: one price row and one stock level per
-    variant and day (the day's last observation), and the current products keyed by variant id."""
+    variant and day (the day's last observation), and the current products keyed by variant id.
+
+    When writing, the sanitized observations are written once and every table
+    is derived from that copy, so the page bodies are parsed a single time.
+    """
     obs = flatten.sanitize_observations(_pages(spark, data_dir)).select(
         "product_id", "observed_at", F.struct("fetch_id", "product_pos", "variant_pos").alias("seq"),
         F.col("slug").alias("category"), "name", "price", "original_price", "stock_quantity", "total_sold",
         "promotion", "description")
+    if write:
+        obs = spark.read.parquet(write_version(obs, output_path(spark, data_dir, "snapshot_observations")))
     daily = history.last_of_day(obs, ("price", "original_price", "stock_quantity"))
     if write:
         stamp = ntz_literal(now)

@@ -136,3 +136,20 @@ def stockout_days(snapshot: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("recorded_days"),
         F.count_if(F.col("stock_quantity") == 0).cast("bigint").alias("stockout_days"))
     return per.withColumn("stockout_share", F.col("stockout_days") / F.col("recorded_days"))
+
+
+def orphan_history_rows(stock_history: DataFrame, price_history: DataFrame, products: DataFrame) -> DataFrame:
+    """Per history table and unknown product id: rows naming a product missing from the product table.
+
+    The reports join histories to products and silently drop these rows;
+    this lists them with their count and date span so they can be repaired.
+    """
+    known = products.select("product_id")
+
+    def orphans(df: DataFrame, name: str) -> DataFrame:
+        return (df.join(known, "product_id", "left_anti").groupBy("product_id")
+                .agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.min("date").alias("first_date"),
+                     F.max("date").alias("last_date"))
+                .select(F.lit(name).alias("table_name"), "product_id", "rows", "first_date", "last_date"))
+
+    return orphans(stock_history, "stock_history").unionByName(orphans(price_history, "price_history"))

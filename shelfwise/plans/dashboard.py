@@ -257,3 +257,9 @@ def dashboard_overview(spark, data_dir, start=SEASON_START, end=SEASON_END, cate
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def orphan_history_rows(spark, data_dir) -> DataFrame:
+    """Stock and price rows naming products missing from the product table, per table and product."""
+    stock, prices, products = _tables(spark, data_dir, "stock_history", "price_history", "products")
+    return quality.orphan_history_rows(stock, prices, products)

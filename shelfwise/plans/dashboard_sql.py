@@ -216,3 +216,12 @@ SEARCH_SUA_TUOI = """
   SELECT product_id, name, category, price FROM products
   WHERE replace(strip_accents(lower(nfc_normalize(name))), 'đ', 'd') LIKE '%sua tuoi%'
 """
+
+ORPHAN_HISTORY_ROWS = """
+  SELECT 'stock_history' AS table_name, product_id, count(*)::BIGINT AS rows, min(date) AS first_date,
+         max(date) AS last_date
+  FROM stock_history WHERE product_id NOT IN (SELECT product_id FROM products) GROUP BY product_id
+  UNION ALL
+  SELECT 'price_history', product_id, count(*)::BIGINT, min(date), max(date)
+  FROM price_history WHERE product_id NOT IN (SELECT product_id FROM products) GROUP BY product_id
+"""

@@ -78,6 +78,7 @@ REFERENCE = [
     (dashboard.table_counts, dashboard_sql.TABLE_COUNTS),
     (dashboard.price_history_profile, dashboard_sql.PRICE_HISTORY_PROFILE),
     (dashboard.change_fingerprint, dashboard_sql.CHANGE_FINGERPRINT),
+    (dashboard.orphan_history_rows, dashboard_sql.ORPHAN_HISTORY_ROWS),
 ]
 
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from . import archive, contamination, language, lines, near_duplicates, packing, token_matrix
+from . import archive, contamination, language, lines, near_duplicates, packing, repeats, token_matrix
 from .common import new_folder, stored
 
 VOCABULARY = "word_bpe_49k.json"
@@ -73,3 +73,8 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: four-word shingles, similarity of 0.8 or more."""
     return near_duplicates.near_duplicates(table(spark, data_dir, "documents"), width=4, percent=80)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the 100-byte strings that stand earlier in the corpus."""
+    return repeats.removal_report(table(spark, data_dir, "documents"), 100)

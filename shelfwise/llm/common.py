@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shelfwise.session import scratch_path
@@ -36,3 +38,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z only."""
     return F.translate(text, UPPER, LOWER)
+
+
+def rewritten(docs: DataFrame, notes: DataFrame, edit: Callable[[str, object], str]) -> DataFrame:
+    """``docs`` with ``text`` changed to ``edit(text, note)`` where ``notes`` (doc_id, note) has a note for the document.
+
+    All columns stay; ``n_chars``, where there is such a column, is counted
+    anew.  Texts without a note never leave the JVM; null texts stay null.
+    """
+    notes = notes.select("doc_id", F.col("note").alias("_note")).dropDuplicates(["doc_id"])
+    columns = docs.columns
+
+    def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index("text")
+            texts = [None if t is None else edit(t, n) for t, n in zip(batch.column(at).to_pylist(), batch.column(len(columns)).to_pylist())]
+            arrays = [pa.array(texts, pa.string()) if i == at else c for i, c in enumerate(batch.columns[:len(columns)])]
+            yield pa.RecordBatch.from_arrays(arrays, columns)
+
+    changed = docs.join(notes, "doc_id").select(*columns, "_note").mapInArrow(change, docs.schema)
+    if "n_chars" in columns:
+        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return docs.join(notes, "doc_id", "left_anti").select(*columns).unionByName(changed)

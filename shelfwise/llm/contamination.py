@@ -18,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from .common import rewritten, stored
+
 WINDOW = 10
 SHARD_BYTES = 24 << 20
 BLOCK_WORDS = 1_000_000
@@ -240,12 +242,19 @@ def covered_words(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
 
 
-def without_spans(text: str | None, spans: list) -> str | None:
-    """A text without the given word ranges; what stood around them meets at one space."""
-    data = (text or "").encode("utf-8", "replace")
+def _without_spans(text: str, spans: list[dict]) -> str:
+    """A text without the given word ranges; what stood around each meets at a space."""
+    data = text.encode("utf-8", "replace")
     places = [m.span() for m in WORD.finditer(data.translate(_WORDS_ONLY))]
     out, at = [], 0
     for span in spans:
         out.append(data[at:places[span["start"]][0]].rstrip(b" "))
         at = places[span["end"] - 1][1]
-    return b" ".join([*out, data[at:].lstrip(b" ")]).decode("utf-8") if spans else text
+    return b" ".join([*out, data[at:].lstrip(b" ")]).decode("utf-8")
+
+
+def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``docs`` without the words that repeat benchmark items; documents left without any word are dropped."""
+    found = stored(find_items(docs, items).filter(F.size("spans") > 0).select("doc_id", F.col("spans").alias("note"), (F.col("n_words") == covered_words(F.col("spans"))).alias("all")), "benchmark-hits")
+    rest = docs.join(found.filter("all").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return rewritten(rest, found.filter("not all"), _without_spans)

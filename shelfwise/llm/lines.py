@@ -15,7 +15,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from .common import LOWER_BYTES, stored
+from .common import LOWER_BYTES, rewritten, stored
 
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 REPEAT_WINDOW = 8
@@ -51,6 +51,11 @@ def repeated_words(words: list[bytes], window: int = REPEAT_WINDOW) -> int:
     return int((np.cumsum(edges) > 0).sum())
 
 
+def _line_hash(words: list[bytes]) -> int:
+    """Signed 64-bit hash of a line with single spaces and A-Z lower-cased."""
+    return xxhash.xxh3_64_intdigest(b" ".join(words).translate(LOWER_BYTES)) - (1 << 63)
+
+
 def text_statistics(text: str | None) -> tuple[list[tuple[int, int]], tuple[int, int, int, int, int]]:
     """Lines with words as (hash of the normal form, number of words), and the five statistics of a text."""
     data = (text or "").encode("utf-8", "replace")
@@ -62,7 +67,7 @@ def text_statistics(text: str | None) -> tuple[list[tuple[int, int]], tuple[int,
         if parts := line.split():
             twice += line in seen
             seen.add(line)
-            lines.append((xxhash.xxh3_64_intdigest(b" ".join(parts).translate(LOWER_BYTES)) - (1 << 63), len(parts)))
+            lines.append((_line_hash(parts), len(parts)))
     return lines, (len(words), len(joined.translate(None, _CONTINUATION)), len(data.translate(None, _SYMBOLS)), twice, repeated_words(words))
 
 
@@ -123,26 +128,12 @@ def line_quality(docs: DataFrame, host: str = "source", most_documents: int = 10
             .withColumn("kept", ~failed & ~depleted))
 
 
-def without_common_lines(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The kept documents with their common lines taken out of ``text``; all other columns stay.
+def _without_lines(text: str, common: list[int]) -> str:
+    drop = set(common)
+    return "\n".join(x for x in text.split("\n") if not (parts := x.encode("utf-8", "replace").split()) or _line_hash(parts) not in drop)
 
-    ``n_chars``, where there is such a column, is counted anew.
-    """
-    columns = docs.columns
-    marked = docs.join(verdicts.filter("kept").select("doc_id", F.col("common_lines").alias("_lines_to_drop")).dropDuplicates(["doc_id"]), "doc_id")
 
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for text, common in zip(batch.column("text").to_pylist(), batch.column("_lines_to_drop").to_pylist()):
-                if text is not None and common:
-                    drop = set(common)
-                    text = "\n".join(x for x in text.split("\n") if not (parts := x.encode("utf-8", "replace").split())
-                                     or xxhash.xxh3_64_intdigest(b" ".join(parts).translate(LOWER_BYTES)) - (1 << 63) not in drop)
-                texts.append(text)
-            at = batch.schema.get_field_index("text")
-            arrays = [pa.array(texts, batch.schema.field(at).type) if i == at else c for i, c in enumerate(batch.columns)]
-            yield pa.RecordBatch.from_arrays(arrays, schema=batch.schema).select(columns)
-
-    out = marked.select(*columns, "_lines_to_drop").mapInArrow(clean, docs.schema)
-    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in columns else out
+def without_common_lines(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The kept documents, with the lines they share with many others taken out of ``text``."""
+    kept = docs.join(verdicts.filter("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    return rewritten(kept, verdicts.filter("kept and common_lines is not null").select("doc_id", F.col("common_lines").alias("note")), _without_lines)

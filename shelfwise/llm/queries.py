@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from . import archive, contamination, language, lines, near_duplicates, packing, repeats, token_matrix
+from . import archive, contamination, language, lines, near_duplicates, packing, repeats, scoring, token_matrix
 from .common import new_folder, stored
 
 VOCABULARY = "word_bpe_49k.json"
@@ -78,3 +78,8 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the 100-byte strings that stand earlier in the corpus."""
     return repeats.removal_report(table(spark, data_dir, "documents"), 100)
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of six sevenths of them, beside plain word frequencies."""
+    return scoring.score_texts(table(spark, data_dir, "documents"), fold(F.col("doc_id"), 7) == 2)

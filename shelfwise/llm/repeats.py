@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from .common import stored
+from .common import rewritten, stored
 from .hashing import piece_hashes, prefix_sums
 
 ANCHOR = 24
@@ -220,3 +220,17 @@ def removal_report(docs: DataFrame, length: int = 100) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return with_spans(docs, length).select("doc_id", "text", "repeat_spans").mapInArrow(
         report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+
+
+def _without_repeats(text: str, spans: list[dict]) -> str:
+    return without_ranges(text.encode("utf-8", "replace"), merged(spans)).decode("utf-8", "ignore")
+
+
+def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+    """``docs`` without passages that stand earlier in the corpus.
+
+    A character cut in half at the edge of a passage goes with it.  Documents
+    of which nothing but white space is left are dropped, texts that were blank before too.
+    """
+    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("note"))
+    return rewritten(docs, stored(spans, "repeats"), _without_repeats).filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))

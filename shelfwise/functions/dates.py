@@ -17,9 +17,11 @@ def parse_date_text(text: Column) -> Column:
     Month, day and time fields may have one or two digits; no other layout,
     surrounding space or impossible date (2025-02-30) is accepted.
     """
-    full = F.when(text.rlike(_DATETIME_TEXT), F.try_to_timestamp(text, F.lit("yyyy-M-d H:m:s")))
-    day = F.when(text.rlike(_DATE_TEXT), F.try_to_timestamp(text, F.lit("yyyy-M-d")))
-    return F.coalesce(full, day).cast("timestamp_ntz")
+    parts = F.split(text, "[- :]")
+    number = lambda i: F.element_at(parts, i).try_cast("int")
+    full = F.when(text.rlike(_DATETIME_TEXT), F.try_make_timestamp_ntz(*[number(i) for i in range(1, 6)], number(6).cast("decimal(8,6)")))
+    day = F.when(text.rlike(_DATE_TEXT), F.try_make_timestamp_ntz(*[number(i) for i in range(1, 4)], F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)")))
+    return F.coalesce(full, day)
 
 
 def as_date(value) -> dt.date | None:

@@ -12,7 +12,7 @@ from shelfwise.functions.dates import in_date_range
 from shelfwise.functions.text import contains_keyword
 
 # Category filter values that mean "no category filter".
-_ANY_CATEGORY = {None, labels.ALL_CATEGORIES, "all"}
+_ANY_CATEGORY = {None, labels.ALL_CATEGORIES}
 _ANY_BAND = {None, "all"}
 
 

@@ -59,14 +59,14 @@ def _nearest(centers: list[tuple[float, float]]) -> Column:
 
 
 def fit_segments(features: DataFrame, k: int = 3, starts: int = 10, seed: int = 42,
-                 max_rounds: int = 50, parallelism: int = 10) -> DataFrame:
+                 parallelism: int = 10) -> DataFrame:
     """Assign each product to one of ``k`` clusters; best of ``starts`` MLlib fits by cost.
 
     The fits are independent, so up to ``parallelism`` of them run as
     concurrent Spark jobs (as MLlib's own model-selection tools do).  The best
     fit is then iterated (assign to the nearest centre, recompute the means)
-    until the means stop moving, so every product ends nearest to its own
-    cluster's mean point.
+    until no product changes its cluster, so every product ends nearest to its
+    own cluster's mean point.
     """
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features).persist()
     try:
@@ -78,14 +78,15 @@ def fit_segments(features: DataFrame, k: int = 3, starts: int = 10, seed: int =
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, starts))) as pool:
             fits = list(pool.map(fit, range(starts)))
         centers = min(fits)[2]
-        for _ in range(max_rounds):
+        while True:
             assigned = features.withColumn("cluster", _nearest(centers))
             means = {r["cluster"]: (r["cx"], r["cy"]) for r in assigned.groupBy("cluster").agg(
                 F.avg("price_z").alias("cx"), F.avg("stock_z").alias("cy")).collect()}
             moved = [means.get(i, centers[i]) for i in range(k)]
-            if moved == centers:
-                break
+            changes = features.filter(_nearest(moved) != _nearest(centers)).limit(1).count()
             centers = moved
+            if not changes:
+                break
         return features.withColumn("cluster", _nearest(centers))
     finally:
         assembled.unpersist()

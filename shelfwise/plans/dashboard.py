@@ -14,6 +14,11 @@ SEASON_START = "2025-03-01"
 SEASON_END = "2025-05-31"
 
 
+def _sales_filter(start, end, category, keyword, band=None) -> SalesFilter:
+    """Filter of a sales report, where the category 'all' means every category."""
+    return SalesFilter(start, end, None if category == "all" else category, keyword, band)
+
+
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
 
@@ -45,13 +50,13 @@ def total_products(spark, data_dir, category=None, keyword=None) -> DataFrame:
 def total_revenue(spark, data_dir, start=None, end=None, category=None, keyword=None, band=None) -> DataFrame:
     """Revenue at current prices under the date, category, keyword and price-band filters."""
     stock, products = _tables(spark, data_dir, "stock_history", "products")
-    return reports.total_revenue(stock, products, SalesFilter(start, end, category, keyword, band))
+    return reports.total_revenue(stock, products, _sales_filter(start, end, category, keyword, band))
 
 
 def total_sold(spark, data_dir, start=None, end=None, category=None, keyword=None) -> DataFrame:
     """Units sold under the date, category and keyword filters."""
     stock, products = _tables(spark, data_dir, "stock_history", "products")
-    return reports.total_sold(stock, products, SalesFilter(start, end, category, keyword))
+    return reports.total_sold(stock, products, _sales_filter(start, end, category, keyword))
 
 
 def total_stock(spark, data_dir) -> DataFrame:
@@ -89,19 +94,19 @@ def sales_trend(spark, data_dir, start="2025-03-05", end="2025-05-20", grain="mo
                 category=None, keyword=None) -> DataFrame:
     """Revenue per day, month or year of a range, zero where nothing sold."""
     stock, products = _tables(spark, data_dir, "stock_history", "products")
-    return reports.sales_trend(stock, products, grain, SalesFilter(start, end, category, keyword))
+    return reports.sales_trend(stock, products, grain, _sales_filter(start, end, category, keyword))
 
 
 def best_sellers(spark, data_dir, start=None, end=None, category=None, keyword=None, limit=10) -> DataFrame:
     """Top products by units sold in a range, never-sold products included."""
     stock, products = _tables(spark, data_dir, "stock_history", "products")
-    return reports.best_sellers(stock, products, SalesFilter(start, end, category, keyword), limit)
+    return reports.best_sellers(stock, products, _sales_filter(start, end, category, keyword), limit)
 
 
 def slow_sellers(spark, data_dir, start=None, end=None, category=None, keyword=None, limit=10) -> DataFrame:
     """Products with one to ten sale rows, one per distinct count first."""
     stock, products = _tables(spark, data_dir, "stock_history", "products")
-    return reports.slow_sellers(stock, products, SalesFilter(start, end, category, keyword), limit)
+    return reports.slow_sellers(stock, products, _sales_filter(start, end, category, keyword), limit)
 
 
 def sales_summary(spark, data_dir) -> DataFrame:
@@ -137,13 +142,13 @@ def category_inventory_status(spark, data_dir) -> DataFrame:
 def stock_history_listing(spark, data_dir, start=None, end=None, category=None, keyword=None) -> DataFrame:
     """Stock movement rows with product names under the filters, newest first."""
     stock, products = _tables(spark, data_dir, "stock_history", "products")
-    return reports.stock_history_listing(stock, products, SalesFilter(start, end, category, keyword))
+    return reports.stock_history_listing(stock, products, _sales_filter(start, end, category, keyword))
 
 
 def price_history_listing(spark, data_dir, start=None, end=None, category=None, keyword=None) -> DataFrame:
     """Price rows with product names under the filters, newest first."""
     prices, products = _tables(spark, data_dir, "price_history", "products")
-    return reports.price_history_listing(prices, products, SalesFilter(start, end, category, keyword))
+    return reports.price_history_listing(prices, products, _sales_filter(start, end, category, keyword))
 
 
 def recent_prices(spark, data_dir, product_id=None, limit=20) -> DataFrame:
@@ -173,7 +178,7 @@ def stock_change_activity(spark, data_dir, start="2025-04-01", end="2025-04-30")
 def sales_kpis(spark, data_dir, start=None, end=None, category=None, keyword=None) -> DataFrame:
     """Headline row: products, revenue, units, categories and a products-but-no-sales flag."""
     stock, products = _tables(spark, data_dir, "stock_history", "products")
-    return reports.sales_kpis(stock, products, SalesFilter(start, end, category, keyword))
+    return reports.sales_kpis(stock, products, _sales_filter(start, end, category, keyword))
 
 
 def revenue_by_price_band(spark, data_dir, start=SEASON_START, end=SEASON_END) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwise.operators import approx, history, merge, quality
 from shelfwise.session import output_path
@@ -52,10 +53,12 @@ def stock_day_changes(spark, data_dir, as_of="2025-05-31", days=7, product_id=No
     return quality.stock_day_changes(read_table(spark, data_dir, "stock_snapshot"), as_of, days, product_id)
 
 
-def stock_consistency(spark, data_dir) -> DataFrame:
-    """Current stock of each variant against its newest stored snapshot."""
-    obs = read_table(spark, data_dir, "observations")
-    return quality.stock_consistency(history.current_stock(obs), read_table(spark, data_dir, "stock_snapshot"))
+def stock_consistency(spark, data_dir, ids=None) -> DataFrame:
+    """Current stock of each variant, or of the variants in ``ids``, against its newest stored snapshot."""
+    obs, snapshot = read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "stock_snapshot")
+    if ids is not None:
+        obs, snapshot = (df.filter(F.col("product_id").isin(list(ids))) for df in (obs, snapshot))
+    return quality.stock_consistency(history.current_stock(obs), snapshot)
 
 
 def upsert_daily(spark, data_dir, now=DEFAULT_NOW, write=True) -> DataFrame:
@@ -73,6 +76,7 @@ def upsert_daily(spark, data_dir, now=DEFAULT_NOW, write=True) -> DataFrame:
 def merge_warehouse(spark, data_dir, write=True) -> DataFrame:
     """Merge poll-derived documents into the warehouse table, checking its schema first."""
     warehouse = read_table(spark, data_dir, "warehouse_products")
+    merge.require_schema(warehouse.schema)
     docs = history.product_documents(read_table(spark, data_dir, "observations"))
     merged = merge.merge_warehouse(warehouse, merge.documents_as_warehouse_rows(docs))
     if write:

@@ -11,13 +11,13 @@ from shelfwise.operators import cleaning, merge, quality
 from shelfwise.operators.rows import side_by_side
 from shelfwise.session import output_path
 from shelfwise.sources import schemas
-from shelfwise.sources.tables import append_rows, read_current, read_table, spread, write_version
+from shelfwise.sources.tables import append_rows, has_files, read_current, read_table, table_path, write_version
 
 DEFAULT_NOW = "2025-06-01 00:00:00"
 
 
 def _docs(spark, data_dir) -> DataFrame:
-    return spread(read_table(spark, data_dir, "product_docs"))
+    return read_table(spark, data_dir, "product_docs")
 
 
 def clean_numbers(spark, data_dir) -> DataFrame:
@@ -160,10 +160,13 @@ def warehouse_export(spark, data_dir) -> DataFrame:
 def ensure_table(spark, data_dir, table_dir=None) -> DataFrame:
     """Compare a warehouse table with the schema the exporter writes, column by column.
 
-    Without ``table_dir`` the data folder's warehouse table is checked.  A
-    versioned table folder that has no version yet is created empty with the
-    required schema, and then every column is ok.
+    Without ``table_dir`` the data folder's warehouse table is checked; if there
+    is none, the one in the output folder.  A versioned table folder that has no
+    version yet is created empty with the required schema, and then every
+    column is ok.
     """
+    if table_dir is None and not has_files(spark, table_path(data_dir, "warehouse_products")):
+        table_dir = output_path(spark, data_dir, "warehouse_products")
     if table_dir is None:
         return merge.ensure_table(spark, read_table(spark, data_dir, "warehouse_products").schema)
     current = read_current(spark, table_dir)
@@ -176,9 +179,7 @@ def ensure_table(spark, data_dir, table_dir=None) -> DataFrame:
 def export_documents_to_warehouse(spark, data_dir, write=True) -> DataFrame:
     """Merge the exported documents into the warehouse: matches replaced, new ids added, none deleted."""
     warehouse = read_table(spark, data_dir, "warehouse_products")
-    bad = [r for r in merge.schema_check(warehouse.schema, schemas.WAREHOUSE) if not r[3]]
-    if bad:
-        raise merge.SchemaMismatch(f"warehouse table schema differs: {bad}")
+    merge.require_schema(warehouse.schema)
     merged = merge.merge_warehouse(warehouse, cleaning.warehouse_export(_docs(spark, data_dir)))
     if write:
         return spark.read.parquet(merge.write_warehouse(merged, output_path(spark, data_dir, "warehouse_products")))

@@ -27,7 +27,8 @@ def read_landed_responses(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("modified"))
     crawl = F.regexp_extract("file", _CRAWL_DIR, 1)
     return files.select(
-        F.xxhash64("file").alias("fetch_id"),
+        # in order of arrival, so that a retry gets the larger id; the file's hash tells files of one millisecond apart
+        (F.unix_millis("modified") * 1_000_000 + F.pmod(F.xxhash64("file"), F.lit(1_000_000))).alias("fetch_id"),
         F.when(crawl != "", crawl.cast("bigint")).alias("crawl_id"),
         F.regexp_extract("file", _FILE_NAME, 1).alias("slug"),
         F.regexp_extract("file", _FILE_NAME, 2).cast("int").alias("page"),
@@ -53,7 +54,10 @@ HISTORY_FIELDS = ("sales_history", "stock_history", "price_history")
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """A line-per-document JSON export as ``product_docs`` rows; unreadable lines are dropped."""
+    """A line-per-document JSON export as ``product_docs`` rows.
+
+    Lines that hold no JSON object are in :func:`unreadable_documents`.
+    """
     lines = spark.read.text(path).select(J.parse(F.col("value")).alias("d")).filter(J.is_object(F.col("d")))
     d = F.col("d")
     return lines.select(
@@ -61,3 +65,9 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
         *[_raw_text(J.get(d, f"$.{name}")).alias(name) for name in TEXT_FIELDS],
         *[F.when(J.get(d, f"$.{name}").isNull() | J.is_json_null(J.get(d, f"$.{name}")), F.lit(None))
           .otherwise(F.to_json(J.get(d, f"$.{name}"))).alias(name) for name in HISTORY_FIELDS])
+
+
+def unreadable_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Quarantine of a document export: file and text of each non-blank line that holds no JSON object."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+    return lines.filter((F.trim("line") != "") & ~F.coalesce(J.is_object(J.parse(F.col("line"))), F.lit(False)))

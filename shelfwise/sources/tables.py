@@ -99,12 +99,22 @@ def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None
     finally:
         out.close()
     pointer = jvm.org.apache.hadoop.fs.Path(_pointer_file(table_dir))
-    if fs.exists(pointer):
-        fs.delete(pointer, False)
-    fs.rename(tmp, pointer)
+    # One step replaces the old pointer, so readers always find a version.
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+    overwrite[0] = rename.OVERWRITE
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(tmp, pointer, overwrite)
     return target
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder or file with something in it."""
+    fs, _ = _hadoop_fs(spark, path)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return fs.exists(p) and fs.getContentSummary(p).getLength() > 0
+
+
 def read_current(spark: SparkSession, table_dir: str, schema: T.StructType | None = None) -> DataFrame | None:
     """Current version of a versioned table, or None if it was never written."""
     version = current_version(spark, table_dir)
@@ -119,16 +129,3 @@ def read_current(spark: SparkSession, table_dir: str, schema: T.StructType | Non
 def append_rows(df: DataFrame, table_dir: str) -> None:
     """Append to a log table (the run log keeps every earlier row)."""
     df.write.mode("append").parquet(table_dir)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy row work (JSON and HTML parsing) at least one partition per core.
-
-    A small table stored as one file scans as one partition; round-robin
-    repartitioning lets every core parse.  Large tables already have more
-    partitions than cores and are returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

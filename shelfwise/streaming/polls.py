@@ -65,7 +65,7 @@ def stream_daily_history(spark: SparkSession, data_dir: str, source_path: str |
         kept = (current.filter(F.col("date") >= F.lit(earliest)).join(touched, "date", "left_semi")
                 .join(starts, "product_id", "left")
                 .filter(F.col("d0").isNull() | (F.col("date") < F.col("d0"))).drop("d0"))
-        result.replace(kept.unionByName(fresh), batch_id)
+        result.replace(kept.unionByName(fresh), touched, batch_id)
         starts.unpersist()
 
     stream = stream_source(spark, src, schemas.OBSERVATION, max_files_per_trigger)
@@ -155,7 +155,7 @@ def stream_inventory_status(spark: SparkSession, data_dir: str, source_path: str
         latest = rows.select("product_id", "observed_at", "stock_quantity", "status", "bucket")
         kept = (current.current().filter(F.col("bucket").isin(touched))
                 .join(latest.select("product_id"), "product_id", "left_anti"))
-        current.replace(kept.unionByName(latest), batch_id)
+        current.replace(kept.unionByName(latest), latest.select("bucket"), batch_id)
         rows.unpersist()
 
     run_until_caught_up(tracked, f"{work}/checkpoint", on_batch, output_mode="update")
@@ -207,7 +207,7 @@ def stream_snapshot_upsert(spark: SparkSession, data_dir: str, source_path: str
             .otherwise(F.col("stock_quantity")).alias("stock_quantity"),
             F.when(newer | same, stamp).otherwise(F.col("created_at")).alias("created_at"),
             F.when(newer, F.col("nk")).otherwise(F.col("k")).alias("k"))
-        table.replace(merged, batch_id)
+        table.replace(merged, merged.select("date"), batch_id)
 
     stream = stream_source(spark, src, schemas.OBSERVATION, max_files_per_trigger)
     run_until_caught_up(stream, f"{work}/checkpoint", on_batch)

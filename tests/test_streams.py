@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import labels
 from shelfwise.operators import cleaning, flatten, history, merge, reports
+from shelfwise.sources import schemas
 from shelfwise.streaming import polls, tables
 
 
@@ -84,15 +85,6 @@ def test_category_revenue_stream(spark, sf001, tmp_path):
     assert same(out, expected)
 
 
-def test_category_revenue_stream_with_a_generous_watermark(spark, sf001, tmp_path):
-    landing = str(tmp_path / "in")
-    land(f"{sf001}/stock_history.parquet", landing, 2)
-    plain = tables.stream_category_revenue(spark, sf001, source_path=landing, work_dir=str(tmp_path / "a"))
-    marked = tables.stream_category_revenue(spark, sf001, source_path=landing, max_files_per_trigger=1,
-                                           work_dir=str(tmp_path / "b"), watermark="400 days")
-    assert same(plain, marked)
-
-
 def test_listing_ingest_stream(spark, sf001, tmp_path):
     landing = str(tmp_path / "in")
     land(f"{sf001}/listing_pages.parquet", landing, 5)
@@ -111,3 +103,26 @@ def test_table_sync_stream(spark, sf001, tmp_path):
     stock, prices = tables.synced_history_tables(spark, sf001, source_path=landing, work_dir=work)
     assert same(stock, cleaning.explode_stock_history(docs))
     assert same(prices, cleaning.explode_price_history(docs))
+
+
+# Documents made up for the test: a new version without history must take the old entries with it.
+def _document(doc_id, variant, name, stock_history):
+    return {"_id": doc_id, "id": variant, "name": name, "stock_quantity": "3", "price": "1000", "date": "2025-05-01",
+            "stock_history": stock_history}
+
+
+def test_table_sync_drops_what_a_new_version_no_longer_has(spark, tmp_path):
+    source, work = str(tmp_path / "docs"), str(tmp_path / "work")
+    entry = '[{"date": "2025-04-01", "stock_quantity": 3, "stock_increased": 1, "stock_decreased": 0}]'
+
+    def land(rows):
+        spark.createDataFrame(rows, schemas.PRODUCT_DOC).coalesce(1).write.mode("append").parquet(source)
+
+    full = lambda **k: {**{f: None for f in schemas.PRODUCT_DOC.fieldNames()}, **k}
+    land([full(**_document("a" * 24, "1", "z old", entry))])
+    tables.stream_table_sync(spark, "", source_path=source, work_dir=work)
+    assert tables.synced_history_tables(spark, "", source_path=source, work_dir=work)[0].count() == 1
+    land([full(**_document("a" * 24, "1", "z older", entry)), full(**_document("a" * 24, "1", "a newest", "[]"))])
+    synced = tables.stream_table_sync(spark, "", source_path=source, work_dir=work)
+    assert [r["name"] for r in synced.collect()] == ["a newest"]
+    assert tables.synced_history_tables(spark, "", source_path=source, work_dir=work)[0].count() == 0

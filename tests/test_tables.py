@@ -61,3 +61,12 @@ def test_cluster_sizing():
     conf = cluster_conf(100 * 10**12, 8000)
     assert conf["spark.sql.shuffle.partitions"] == "100000"
     assert cluster_conf(10**9, 8)["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_archive_keeps_pages_of_earlier_runs(spark, tmp_path):
+    target = str(tmp_path / "archive")
+    page = lambda n: spark.createDataFrame([(n, "2025-05-01 10:00:00", "milk", n, f"body {n}")], "fetch_id long, t string, slug string, page int, body string").withColumn(
+        "fetched_at", F.col("t").cast("timestamp_ntz"))
+    for n in (1, 2, 2):
+        archive.archive_pages(page(n), target)
+    assert sorted(r["body"] for r in archive.read_archive(spark, target).collect()) == ["body 1", "body 2"]

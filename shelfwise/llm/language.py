@@ -36,7 +36,7 @@ def grams(word: str, n: int) -> list[str]:
     return [marked[i:i + n] for i in range(len(marked) - n + 1)]
 
 
-def fit_language_model(labelled: DataFrame, texts_per_language: int = 1500, table_size: int = 300_000) -> dict:
+def fit_language_model(labelled: DataFrame, texts_per_language: int = 1500, table_size: int = 200_000) -> dict:
     """Log frequencies of words and n-grams per language, from ``labelled`` (text, lang, doc_id).
 
     At most ``texts_per_language`` texts of each language, chosen by a hash of
@@ -44,8 +44,9 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 1500, tabl
     teach nothing; without rows the model knows no language.
     """
     pick = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    rows = (labelled.filter("text is not null and lang is not null").select("lang", "doc_id", "text")
-            .withColumn("place", F.row_number().over(pick)).filter(F.col("place") <= texts_per_language).select("lang", "text"))
+    usable = labelled.filter("text is not null and lang is not null").select("lang", "doc_id", "text")
+    chosen = usable.select("lang", "doc_id").withColumn("place", F.row_number().over(pick)).filter(F.col("place") <= texts_per_language)
+    rows = usable.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

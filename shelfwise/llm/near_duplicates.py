@@ -144,18 +144,20 @@ def rare_shingle_pairs(unsettled: DataFrame, docs: DataFrame, width: int, percen
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = stored(unsettled.join(texts, "doc_id").select("doc_id", "component", "text").mapInArrow(explode, "doc_id long, component long, n long, shingle long"), "shingles")
     common = rows.groupBy("shingle").count().filter("count > 1")
-    order = F.array_sort(F.collect_list(F.struct("count", "shingle")))
-    # a shingle that no other document has takes a place among the rarest, but proposes nothing
-    most = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    alone = F.col("n") - F.size("shared")
-    first = (rows.join(common, "shingle").groupBy("doc_id", "component", "n").agg(order.alias("shared"))
-             .withColumn("shared", F.slice("shared", F.lit(1), F.greatest(F.lit(0), most - alone).cast("int")))
-             .select("doc_id", "component", "n", F.explode("shared.shingle").alias("shingle")))
+    # shingles of one document only come first in its order: they take places, but propose nothing
+    shared = F.array_sort(F.collect_list(F.struct("count", "shingle")))
+    first = (rows.join(common, "shingle").groupBy("doc_id", "component", "n").agg(shared.alias("shared"))
+             .withColumn("alone", F.col("n") - F.size("shared"))
+             .select("doc_id", "component", "n", "alone", F.posexplode("shared.shingle").alias("place", "shingle"))
+             .withColumn("rest", F.col("n") - F.col("alone") - F.col("place"))  # from this shingle on
+             .filter(100 * F.col("rest") >= percent * F.col("n")).drop("alone", "place"))
     first = stored(first, "rare")
     buckets = (first.groupBy("shingle", "component").count().groupBy("shingle")
                .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n_components")).filter("n_components > 1"))
-    outside = first.join(buckets, "shingle").filter("component <> largest").select("shingle", F.col("doc_id").alias("x"), F.col("component").alias("cx"), F.col("n").alias("nx"))
-    near = (F.col("cx") != F.col("component")) & (100 * F.least("n", "nx") >= percent * F.greatest("n", "nx"))
+    outside = first.join(buckets, "shingle").filter("component <> largest").select(
+        "shingle", F.col("doc_id").alias("x"), F.col("component").alias("cx"), F.col("n").alias("nx"), F.col("rest").alias("rest_x"))
+    # were this the first shingle that both share, the overlap could not exceed what follows in either
+    near = (F.col("cx") != F.col("component")) & ((100 + percent) * F.least("rest", "rest_x") >= percent * (F.col("n") + F.col("nx")))
     return outside.join(first, "shingle").filter(near).select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct()
 
 

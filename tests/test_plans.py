@@ -4,7 +4,7 @@ import contextlib
 import io
 import re
 
-from shelfwise.plans import dashboard, history
+from shelfwise.plans import catalogue, dashboard, history
 
 
 def plan_of(df, mode: str = "simple") -> str:
@@ -48,3 +48,14 @@ def test_ordered_poll_work_shuffles_once_by_hour_bucket(spark, sf001):
 def test_last_values_need_no_full_shuffle(spark, sf001):
     text = plan_of(history.daily_prices(spark, sf001))
     assert "partial_max_by" in text and "Window" not in text
+
+
+def test_page_bodies_are_never_shuffled(spark, sf001):
+    for job in (catalogue.triage_pages, catalogue.flatten_variants, catalogue.promotion_joined,
+                catalogue.ingest_counts, lambda s, d: catalogue.sanitize_observations(s, d, write=False)):
+        text = plan_of(job(spark, sf001), "formatted")
+        shuffled = re.findall(r"\(\d+\) (?:Broadcast)?Exchange\nInput \[\d+\]: \[(.*)\]", text)
+        assert shuffled
+        for columns in shuffled:
+            assert not re.search(r"\b(body|v|p|x)#", columns)
+    assert plan_of(catalogue.ingest_counts(spark, sf001)).count("FileScan") == 1

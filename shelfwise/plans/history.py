@@ -65,11 +65,17 @@ def upsert_daily(spark, data_dir, now=DEFAULT_NOW, write=True) -> DataFrame:
     """Merge the day's last polled levels into the snapshot; write the changed date partitions."""
     snapshot = read_table(spark, data_dir, "stock_snapshot")
     updates = history.daily_stock_snapshot(read_table(spark, data_dir, "observations"))
-    merged = merge.upsert_daily(snapshot, updates, now)
-    if write:
-        merged = spark.read.parquet(write_version(merged, output_path(spark, data_dir, "stock_snapshot_merge")))
-        merge.write_changed_dates(merged, output_path(spark, data_dir, "stock_snapshot"))
-        write_version(merge.upsert_report(merged), output_path(spark, data_dir, "stock_snapshot_upsert_report"))
+    if not write:
+        return merge.upsert_daily(snapshot, updates, now)
+    updates = spark.read.parquet(write_version(updates, output_path(spark, data_dir, "stock_snapshot_updates")))
+    touched, others = merge.split_by_touched_dates(snapshot, updates)
+    changed = spark.read.parquet(write_version(merge.upsert_daily(touched, updates, now),
+                                               output_path(spark, data_dir, "stock_snapshot_merge")))
+    others = others.withColumn("action", F.lit("kept")).select(*changed.columns)
+    merge.write_changed_dates(changed.drop("action"), others.drop("action"),
+                              output_path(spark, data_dir, "stock_snapshot"))
+    merged = changed.unionByName(others)
+    write_version(merge.upsert_report(merged), output_path(spark, data_dir, "stock_snapshot_upsert_report"))
     return merged
 
 

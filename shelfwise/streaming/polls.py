@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shelfwise.functions import labels
 from shelfwise.functions.dates import ntz_literal
@@ -73,93 +71,59 @@ def stream_daily_history(spark: SparkSession, data_dir: str, source_path: str |
     return result.current()
 
 
-STATUS_OUT = T.StructType([
+STATUS_TABLE = T.StructType([
+    T.StructField("product_id", T.StringType()), T.StructField("last", T.StructType([
+        T.StructField("observed_at", T.TimestampNTZType()), T.StructField("seq", T.LongType()),
+        T.StructField("stock_quantity", T.LongType())])),
+    T.StructField("bucket", T.IntegerType())])
+STATUS_CHANGE = T.StructType([
     T.StructField("product_id", T.StringType()), T.StructField("observed_at", T.TimestampNTZType()),
     T.StructField("stock_quantity", T.LongType()), T.StructField("status", T.StringType()),
-    T.StructField("previous_status", T.StringType()), T.StructField("changed", T.BooleanType())])
-STATUS_STATE = T.StructType([
-    T.StructField("observed_us", T.LongType()), T.StructField("seq", T.LongType()),
-    T.StructField("stock_quantity", T.LongType()), T.StructField("status", T.StringType())])
-
-
-def _status_of(stock) -> str:
-    if stock is None or pd.isna(stock):
-        return labels.GOOD_STOCK
-    if stock == 0:
-        return labels.OUT_OF_STOCK
-    if stock <= labels.NEARLY_OUT_MAX:
-        return labels.NEARLY_OUT
-    if stock <= labels.LOW_STOCK_MAX:
-        return labels.LOW_STOCK
-    return labels.GOOD_STOCK
-
-
-def track_status(key, batches, state):
-    """Per-variant state: the newest poll's order key, level and status; emits the new current row.
-
-    Rows older than the stored poll change nothing, so arrival order and late
-    rows do not matter; copies of the same poll keep the larger level.  The
-    rows of a batch are scanned chunk by chunk keeping only the newest, so a
-    hot variant never has to fit in memory at once.
-    """
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        us = (pdf["observed_at"] - pd.Timestamp(0)) // pd.Timedelta(microseconds=1)
-        chunk = pd.DataFrame({"us": us, "seq": pdf["seq"], "stock": pdf["stock_quantity"]})
-        top = chunk.sort_values(["us", "seq", "stock"], na_position="first").iloc[-1]
-        cand = (int(top["us"]), int(top["seq"]), None if pd.isna(top["stock"]) else int(top["stock"]))
-        if best is None or (cand[0], cand[1]) > (best[0], best[1]) or (
-                (cand[0], cand[1]) == (best[0], best[1]) and (best[2] is None or
-                                                              (cand[2] is not None and cand[2] > best[2]))):
-            best = cand
-    if best is None:
-        return
-    us, seq, stock = best
-    previous = None
-    if state.exists:
-        s_us, s_seq, s_stock, previous = state.get
-        if (us, seq) < (s_us, s_seq):
-            return
-        if (us, seq) == (s_us, s_seq):
-            stock = s_stock if stock is None or (s_stock is not None and s_stock >= stock) else stock
-            if stock == s_stock:
-                return
-    status = _status_of(stock)
-    state.update((us, seq, stock, status))
-    yield pd.DataFrame({
-        "product_id": [key[0]], "observed_at": [pd.Timestamp(us, unit="us")], "stock_quantity": [stock],
-        "status": [status], "previous_status": [previous], "changed": [previous != status]})
+    T.StructField("previous_status", T.StringType())])
+
+
+def status_changes(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Every status change the inventory stream of ``work_dir`` has seen, one row per variant and batch."""
+    return BatchLog(spark, f"{work_dir}/changes", STATUS_CHANGE).read()
 
 
 def stream_inventory_status(spark: SparkSession, data_dir: str, source_path: str | None = None,
                             max_files_per_trigger: int | None = None, work_dir: str | None = None) -> DataFrame:
-    """Current stock status per variant from the poll stream; status changes go to a change log."""
+    """Current stock status per variant from the poll stream; status changes go to a change log.
+
+    A batch is first reduced to the newest poll of each variant, on the map
+    side too, so a variant with very many polls is no burden.  That poll then
+    replaces the stored one if it is newer; arrival order and late rows do not
+    matter, and of two copies of one poll the larger level counts.
+    """
     src = source_path or table_path(data_dir, "observations")
     work = work_dir or state_dir(spark, "inventory_status", src)
-    current_schema = T.StructType(STATUS_OUT.fields[:4] + [T.StructField("bucket", T.IntegerType())])
-    current = PartitionedTable(spark, f"{work}/current", current_schema, "bucket")
-    changes = BatchLog(spark, f"{work}/changes", STATUS_OUT)
-    polls = stream_source(spark, src, schemas.OBSERVATION, max_files_per_trigger)
-    tracked = (polls.select("product_id", "observed_at", "seq", "stock_quantity").groupBy("product_id")
-               .applyInPandasWithState(track_status, STATUS_OUT, STATUS_STATE, "update",
-                                       GroupStateTimeout.NoTimeout))
-
-    def on_batch(rows: DataFrame, batch_id: int) -> None:
+    current = PartitionedTable(spark, f"{work}/current", STATUS_TABLE, "bucket")
+    changes = BatchLog(spark, f"{work}/changes", STATUS_CHANGE)
+    status = labels.stock_status(F.col("last.stock_quantity"))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= current.last_batch():
             return
-        rows = rows.withColumn("bucket", bucket_of("product_id")).persist()
-        changes.append(rows.filter("changed").drop("bucket"), batch_id)
-        touched = [r[0] for r in rows.select("bucket").distinct().collect()]
-        latest = rows.select("product_id", "observed_at", "stock_quantity", "status", "bucket")
-        kept = (current.current().filter(F.col("bucket").isin(touched))
-                .join(latest.select("product_id"), "product_id", "left_anti"))
-        current.replace(kept.unionByName(latest), latest.select("bucket"), batch_id)
-        rows.unpersist()
-
-    run_until_caught_up(tracked, f"{work}/checkpoint", on_batch, output_mode="update")
-    return current.current().drop("bucket")
+        newest = (batch.groupBy("product_id")
+                  .agg(F.max(F.struct("observed_at", "seq", "stock_quantity")).alias("polled"))
+                  .withColumn("bucket", bucket_of("product_id"))).persist()
+        touched = newest.select("bucket").distinct()
+        stored = (current.current().join(touched, "bucket", "left_semi")
+                  .select("product_id", "bucket", F.col("last").alias("stored")))
+        # Structs compare by time, then number, then level; a missing side loses.
+        merged = (stored.join(newest, ["product_id", "bucket"], "full")
+                  .withColumn("last", F.greatest("stored", "polled")))
+        previous = F.when(F.col("stored").isNotNull(), labels.stock_status(F.col("stored.stock_quantity")))
+        changed = merged.select("product_id", "last.observed_at", "last.stock_quantity", status.alias("status"),
+                                previous.alias("previous_status"))
+        changes.append(changed.filter(~F.col("status").eqNullSafe(F.col("previous_status"))), batch_id)
+        current.replace(merged, touched, batch_id)
+        newest.unpersist()
+
+    stream = stream_source(spark, src, schemas.OBSERVATION, max_files_per_trigger)
+    run_until_caught_up(stream, f"{work}/checkpoint", on_batch)
+    return current.current().select("product_id", "last.observed_at", "last.stock_quantity", status.alias("status"))
 
 
 SNAPSHOT_STATE = T.StructType([

@@ -1,6 +1,7 @@
 """Streaming jobs end where a batch run over the whole input ends, however the input is split
 and across a stop and restart."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -60,6 +61,27 @@ def test_inventory_status_stream(spark, sf001, tmp_path):
     assert same(out, expected)
 
 
+def test_inventory_status_changes_across_restarts(spark, tmp_path):
+    landing, work = str(tmp_path / "in"), str(tmp_path / "work")
+
+    def arrive(*polls_seen):
+        at = dt.datetime(2025, 5, 1, 8)
+        rows = [(variant, at + dt.timedelta(hours=hour), seq, stock) for variant, hour, seq, stock in polls_seen]
+        new = spark.createDataFrame(rows, "product_id string, observed_at timestamp_ntz, seq long, stock_quantity long")
+        missing = [f for f in schemas.OBSERVATION if f.name not in new.columns]
+        new.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing]).write.mode("append").parquet(landing)
+        out = polls.stream_inventory_status(spark, str(tmp_path), source_path=landing, work_dir=work)
+        return {r.product_id: (r.stock_quantity, r.status) for r in out.collect()}
+
+    good, low, gone = labels.GOOD_STOCK, labels.LOW_STOCK, labels.OUT_OF_STOCK
+    assert arrive(("a", 1, 1, 90), ("a", 2, 2, 40), ("b", 1, 3, 0)) == {"a": (40, low), "b": (0, gone)}
+    # A late poll changes nothing; a second copy of a poll counts with the larger level.
+    assert arrive(("a", 0, 0, 0), ("b", 1, 3, 60)) == {"a": (40, low), "b": (60, good)}
+    assert arrive(("a", 3, 9, 30), ("c", 1, 5, None)) == {"a": (30, low), "b": (60, good), "c": (None, good)}
+    changes = {(r.product_id, r.previous_status, r.status) for r in polls.status_changes(spark, work).collect()}
+    assert changes == {("a", None, low), ("b", None, gone), ("b", gone, good), ("c", None, good)}
+
+
 def test_snapshot_upsert_stream(spark, sf001, tmp_path):
     landing = str(tmp_path / "in")
     land(f"{sf001}/observations.parquet", landing, 4)

@@ -1,12 +1,15 @@
 """Table versions, schema checks and the raw-page archive."""
 
+import datetime as dt
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import merge
 from shelfwise.plans import catalogue, history, migration
 from shelfwise.sources import archive, schemas
-from shelfwise.session import cluster_conf
+from shelfwise.session import cluster_conf, output_path
 from shelfwise.sources.tables import read_current, write_version
 
 
@@ -57,6 +60,31 @@ def test_upsert_report_counts_actions(spark, sf001):
     assert set(report) <= {"inserted", "updated", "unchanged", "kept"} and report.get("inserted", 0) > 0
 
 
+def test_daily_upsert_leaves_other_dates_alone(spark, tmp_path):
+    day = [dt.date(2025, 5, n) for n in (1, 2, 3)]
+    at = dt.datetime(2025, 5, 2, 9)
+    spark.createDataFrame([(1, "a", day[0], 5, at), (2, "a", day[1], 7, at), (3, "b", day[1], None, at)],
+                          "id long, product_id string, date date, stock_quantity long, created_at timestamp_ntz"
+                          ).write.parquet(str(tmp_path / "stock_snapshot.parquet"))
+    polls = spark.createDataFrame([("a", at, 1, 8), ("c", at + dt.timedelta(days=1), 2, 4)],
+                                  "product_id string, observed_at timestamp_ntz, seq long, stock_quantity long")
+    missing = [f for f in schemas.OBSERVATION if f.name not in polls.columns]
+    polls.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing]).write.parquet(
+        str(tmp_path / "observations.parquet"))
+    table = output_path(spark, str(tmp_path), "stock_snapshot")
+
+    def run():
+        out = history.upsert_daily(spark, str(tmp_path))
+        assert sorted((r.product_id, r.date, r.stock_quantity, r.action) for r in out.collect()) == [
+            ("a", day[0], 5, "kept"), ("a", day[1], 8, "updated"), ("b", day[1], None, "kept"), ("c", day[2], 4, "inserted")]
+        stored = spark.read.parquet(table).select("product_id", "date", "stock_quantity").collect()
+        assert {tuple(r) for r in stored} == {("a", day[0], 5), ("a", day[1], 8), ("b", day[1], None), ("c", day[2], 4)}
+        return {d: set(glob.glob(f"{table.removeprefix('file:')}/date={d}/*.parquet")) for d in day}
+
+    before, after = run(), run()
+    assert before[day[0]] == after[day[0]] and before[day[1]] != after[day[1]]
+
+
 def test_cluster_sizing():
     conf = cluster_conf(100 * 10**12, 8000)
     assert conf["spark.sql.shuffle.partitions"] == "100000"

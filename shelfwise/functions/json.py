@@ -81,6 +81,11 @@ def whole_amount(v: Column, v_kind: Column | None = None) -> Column:
             .otherwise(F.lit(0).cast("bigint")))
 
 
+def whole_number(v: Column) -> Column:
+    """A JSON number without its fraction; null for anything else."""
+    return F.when(F.coalesce(kind(v).rlike(_NUMBER_KINDS), F.lit(False)), F.try_variant_get(v, "$", "bigint"))
+
+
 def decimal_value(v: Column, v_kind: Column | None = None) -> Column:
     """A JSON number, or text holding a signed decimal number, as double; else null."""
     k = v_kind if v_kind is not None else kind(v)

@@ -202,9 +202,13 @@ def _history_array(text_col: str, fields: list[str]) -> Column:
         *[J.decimal_value(J.get(e, f"$.{name}")).alias(name) for name in fields]))
 
 
-def warehouse_export(docs: DataFrame) -> DataFrame:
-    """Documents as warehouse rows: one per variant id (largest ``_id`` wins), floats, apostrophes
-    replaced by spaces, histories as typed arrays without the level fields."""
+WAREHOUSE_VALUES = ("name", "stock_quantity", "total_sold", "price", "original_price", "promotion", "description",
+                    "date", "sales_history", "stock_history", "price_history")
+
+
+def stored_documents(docs: DataFrame) -> DataFrame:
+    """The rows of :func:`warehouse_export` and ``last_counter``: ``total_sold`` of the last sales entry kept."""
+    last_sale = F.try_element_at(_history_array("sales_history", ["total_sold"]), F.lit(-1))
     rows = docs.filter(~_null_or_empty(F.col("id"))).select(
         "id", F.col("_id").alias("doc_id"),
         apostrophes_to_spaces(F.col("name")).alias("name"),
@@ -214,8 +218,14 @@ def warehouse_export(docs: DataFrame) -> DataFrame:
         F.to_date(parse_date_text(F.col("date"))).alias("date"),
         _history_array("sales_history", ["sold_in_date"]).alias("sales_history"),
         _history_array("stock_history", ["stock_increased", "stock_decreased"]).alias("stock_history"),
-        _history_array("price_history", ["price", "original_price"]).alias("price_history"))
-    cols = ["name", "stock_quantity", "total_sold", "price", "original_price", "promotion", "description",
-            "date", "sales_history", "stock_history", "price_history"]
+        _history_array("price_history", ["price", "original_price"]).alias("price_history"),
+        last_sale["total_sold"].alias("last_counter"))
+    cols = [*WAREHOUSE_VALUES, "last_counter"]
     best = rows.groupBy("id").agg(F.max_by(F.struct(*cols), F.col("doc_id")).alias("r"))
     return best.select("id", *[F.col(f"r.{c}").alias(c) for c in cols])
+
+
+def warehouse_export(docs: DataFrame) -> DataFrame:
+    """Documents as warehouse rows: one per variant id (largest ``_id`` wins), floats, apostrophes
+    replaced by spaces, histories as typed arrays without the level fields."""
+    return stored_documents(docs).drop("last_counter")

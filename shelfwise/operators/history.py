@@ -59,9 +59,10 @@ def latest_products(obs: DataFrame) -> DataFrame:
         "product_id", F.col("k.observed_at").alias("observed_at"), F.col("k.seq").alias("seq"), *POLL_FIELDS)
 
 
-def last_of_day(obs: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+def last_of_day(obs: DataFrame, fields: tuple[str, ...], *more: Column) -> DataFrame:
+    """``fields`` of each variant's last poll of each day, with ``more`` aggregates over all polls of the day."""
     return (obs.groupBy("product_id", F.to_date("observed_at").alias("date"))
-            .agg(*_last_values(fields)))
+            .agg(*_last_values(fields), *more))
 
 
 def daily_prices(obs: DataFrame) -> DataFrame:
@@ -79,20 +80,28 @@ def current_stock(obs: DataFrame) -> DataFrame:
     return obs.groupBy("product_id").agg(*_last_values(("stock_quantity",)))
 
 
-def _bucketed_chain(obs: DataFrame, bucket_minutes: int = 60) -> DataFrame:
-    """Per (variant, day, time bucket): first / last counter and level, and the sums inside the bucket.
+def polls_by_bucket(obs: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+    """Each poll once, with its ``date`` and time bucket ``hour``.
 
-    Buckets are ``bucket_minutes`` wide (an hour by default); a narrower
-    bucket splits an extremely hot variant over more tasks.
+    One shuffle places the polls of a (variant, day, bucket) together; merging
+    copies and windows over a bucket both use it.
     """
     if not 1 <= bucket_minutes <= 1440:
         raise ValueError("bucket_minutes must be between 1 and 1440")
     minute_of_day = F.hour("observed_at") * 60 + F.minute("observed_at")
     keyed = (obs.withColumn("date", F.to_date("observed_at"))
              .withColumn("hour", F.floor(minute_of_day / bucket_minutes).cast("int")))
+    return merge_repeated_polls(keyed.repartition("product_id", "date", "hour"), ["date", "hour"])
+
+
+def _bucketed_chain(obs: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+    """Per (variant, day, time bucket): first / last counter and level, and the sums inside the bucket.
+
+    Buckets are ``bucket_minutes`` wide (an hour by default); a narrower
+    bucket splits an extremely hot variant over more tasks.
+    """
     buckets = ["product_id", "date", "hour"]
-    # One shuffle on the bucket; merging copies and the window both reuse it.
-    polls = merge_repeated_polls(keyed.repartition(*buckets), ["date", "hour"])
+    polls = polls_by_bucket(obs, bucket_minutes)
     inside = Window.partitionBy(*buckets).orderBy("observed_at", "seq")
     counter_step = F.col("total_sold") - F.lag("total_sold").over(inside)
     stock_step = F.col("stock_quantity") - F.lag("stock_quantity").over(inside)
@@ -230,13 +239,8 @@ def poll_price_changes(obs: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     bucket's last), so neither step holds more than one bucket of polls or
     joins polls back to summaries.
     """
-    if not 1 <= bucket_minutes <= 1440:
-        raise ValueError("bucket_minutes must be between 1 and 1440")
-    minute_of_day = F.hour("observed_at") * 60 + F.minute("observed_at")
-    keyed = (obs.withColumn("date", F.to_date("observed_at"))
-             .withColumn("hour", F.floor(minute_of_day / bucket_minutes).cast("int")))
     buckets = ["product_id", "date", "hour"]
-    polls = merge_repeated_polls(keyed.repartition(*buckets), ["date", "hour"])
+    polls = polls_by_bucket(obs, bucket_minutes)
     inside = Window.partitionBy(*buckets).orderBy("observed_at", "seq")
     columns = ["product_id", "observed_at", "seq", "previous_price", "price",
                "previous_original_price", "original_price"]

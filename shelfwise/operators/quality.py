@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import as_date, epoch_seconds, ntz_literal
+from shelfwise.functions.text import apostrophes_to_spaces, first_chars
 from shelfwise.operators.filters import filter_dates
 from shelfwise.operators.rows import side_by_side
 
@@ -153,3 +154,36 @@ def orphan_history_rows(stock_history: DataFrame, price_history: DataFrame, prod
                 .select(F.lit(name).alias("table_name"), "product_id", "rows", "first_date", "last_date"))
 
     return orphans(stock_history, "stock_history").unionByName(orphans(price_history, "price_history"))
+
+
+COMPARED = ("name", "original_price", "price", "stock_quantity", "total_sold")
+
+
+def reconcile_stores(documents: DataFrame, tables: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """Per product id, which of the three stores hold it and which fields they disagree on.
+
+    ``documents`` and ``tables`` are relational product rows named by
+    ``original_id``; of several rows with one id in a store the one with the
+    largest ``mongo_id`` counts.  Names are compared as the warehouse writes
+    them, up to the length the tables hold; null equals only null.
+    """
+    def side(store: str, rows: DataFrame, key: str, version: F.Column) -> DataFrame:
+        name = first_chars(apostrophes_to_spaces(F.col("name")), 1000)
+        return rows.filter(F.col(key) != "").select(
+            F.lit(store).alias("store"), F.col(key).alias("id"), version.alias("version"), name.alias("name"),
+            *[F.col(c).cast("double").alias(c) for c in COMPARED[1:]])
+
+    rows = (side("documents", documents, "original_id", F.col("mongo_id"))
+            .unionByName(side("tables", tables, "original_id", F.col("mongo_id")))
+            .unionByName(side("warehouse", warehouse, "id", F.lit(""))))
+    values = F.struct(*COMPARED)
+    newest = (rows.groupBy("id", "store").agg(F.max(F.struct("version", values.alias("values"))).alias("r"))
+              .select("id", "store", "r.values.*"))
+
+    def disagree(c: str) -> F.Column:
+        some_null = (F.count(c) > 0) & (F.count(c) < F.count(F.lit(1)))
+        return F.when(some_null | (F.min(c) != F.max(c)), F.lit(c))
+
+    return newest.groupBy("id").agg(
+        *[F.bool_or(F.col("store") == s).alias(f"in_{s}") for s in ("documents", "tables", "warehouse")],
+        F.array_compact(F.array(*[disagree(c) for c in COMPARED])).alias("differs"))

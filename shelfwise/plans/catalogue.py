@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import ntz_literal
-from shelfwise.operators import flatten, history, merge
+from shelfwise.operators import cleaning, coverage, flatten, history, merge, nightly
 from shelfwise.session import output_path
 from shelfwise.sources import archive, categories, listing
 from shelfwise.sources.tables import read_current, read_table, write_version
@@ -146,3 +146,31 @@ def crawl_pages_to_snapshots(spark, data_dir, now=DEFAULT_NOW, write=True) -> Da
         _upsert_by_key(spark, data_dir, "snapshot_stock", daily.select("product_id", "date", "stock_quantity"),
                        ["product_id", "date"])
     return daily.select("product_id", "date", "price", "original_price", "stock_quantity")
+
+
+def crawl_coverage(spark, data_dir) -> DataFrame:
+    """How much of each category every crawl run captured, and which pages to fetch again."""
+    slugs = categories.category_slugs(read_table(spark, data_dir, "category_urls"))
+    return coverage.crawl_coverage(_pages(spark, data_dir), slugs)
+
+
+def crawl_to_warehouse(spark, data_dir, target_dir=None) -> DataFrame:
+    """The nightly load: fold crawled pages into the stored documents, then merge those into the warehouse.
+
+    Documents and warehouse are versioned tables under ``target_dir``.  The
+    first run starts them from the exported documents and the warehouse table
+    of ``data_dir``; later runs continue from what the run before wrote.
+    """
+    target_dir = target_dir or output_path(spark, data_dir, "nightly")
+    documents_dir, warehouse_dir = f"{target_dir}/documents", f"{target_dir}/warehouse"
+    stored, warehouse = read_current(spark, documents_dir), read_current(spark, warehouse_dir)
+    if stored is None:
+        stored = cleaning.stored_documents(read_table(spark, data_dir, "product_docs"))
+    if warehouse is None:
+        warehouse = read_table(spark, data_dir, "warehouse_products")
+    merge.require_schema(warehouse.schema)
+    obs = spark.read.parquet(write_version(flatten.document_observations(_pages(spark, data_dir)),
+                                           f"{target_dir}/observations"))
+    documents = spark.read.parquet(write_version(nightly.fold_observations(stored, obs), documents_dir))
+    merged = merge.merge_warehouse(warehouse, documents.drop("last_counter"))
+    return spark.read.parquet(merge.write_warehouse(merged, warehouse_dir))

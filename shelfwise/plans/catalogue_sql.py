@@ -158,3 +158,28 @@ INGEST_COUNTS = f"""
          coalesce(accepted.n, 0)::BIGINT AS variants_accepted
   FROM u LEFT JOIN listed USING (fetch_id) LEFT JOIN accepted USING (fetch_id)
 """
+
+CRAWL_COVERAGE = f"""
+  WITH t AS (SELECT *, status IN ('ok', 'empty') AS answered, status IN ('ok', 'empty') AND NOT superseded AS usable,
+                    min(page) FILTER (WHERE status = 'empty') OVER (PARTITION BY crawl_id, slug) AS last_page
+             FROM ({_TRIAGED})),
+  products AS (SELECT crawl_id, slug, count(DISTINCT id)::BIGINT AS products
+               FROM (SELECT crawl_id, slug, unnest(json_extract_string(j, '$.data.listingProductsBySlug.data[*].id')) AS id
+                     FROM t WHERE usable) GROUP BY ALL),
+  pages AS (SELECT crawl_id, slug, page FROM t WHERE last_page IS NULL OR page <= last_page
+            GROUP BY ALL HAVING NOT bool_or(answered)),
+  refetch AS (SELECT crawl_id, slug, list(page ORDER BY page) AS refetch FROM pages GROUP BY ALL),
+  fetched AS (SELECT crawl_id, slug, count(*)::BIGINT AS requests,
+                     max(CASE WHEN usable AND json_type(j, '$.data.listingProductsBySlug.total')
+                                              IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                              THEN trunc(CAST(json_extract(j, '$.data.listingProductsBySlug.total') AS DOUBLE))::BIGINT
+                         END) AS advertised
+              FROM t GROUP BY ALL),
+  wanted AS (SELECT DISTINCT crawl_id, s.slug FROM listing_pages CROSS JOIN ({CATEGORY_SLUGS}) s
+             UNION SELECT crawl_id, slug FROM listing_pages)
+  SELECT crawl_id, slug, coalesce(requests, 0) AS requests, advertised, coalesce(products, 0) AS products,
+         CASE WHEN advertised IS NOT NULL THEN greatest(advertised - coalesce(products, 0), 0) END AS missing,
+         coalesce(refetch, []) AS refetch
+  FROM wanted LEFT JOIN fetched USING (crawl_id, slug) LEFT JOIN products USING (crawl_id, slug)
+       LEFT JOIN refetch USING (crawl_id, slug)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import filters, quality, reports, segments
+from shelfwise.operators import filters, pricing, quality, reports, segments
 from shelfwise.operators.filters import SalesFilter
 from shelfwise.sources.tables import read_table
 
@@ -268,3 +268,8 @@ def orphan_history_rows(spark, data_dir) -> DataFrame:
     """Stock and price rows naming products missing from the product table, per table and product."""
     stock, prices, products = _tables(spark, data_dir, "stock_history", "price_history", "products")
     return quality.orphan_history_rows(stock, prices, products)
+
+
+def revenue_at_sale_price(spark, data_dir) -> DataFrame:
+    """Monthly revenue per category at the price of each sale's day, beside that at today's price."""
+    return pricing.revenue_at_sale_price(*_tables(spark, data_dir, "stock_history", "price_history", "products"))

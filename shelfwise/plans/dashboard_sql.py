@@ -225,3 +225,15 @@ ORPHAN_HISTORY_ROWS = """
   SELECT 'price_history', product_id, count(*)::BIGINT, min(date), max(date)
   FROM price_history WHERE product_id NOT IN (SELECT product_id FROM products) GROUP BY product_id
 """
+
+REVENUE_AT_SALE_PRICE = """
+  WITH s AS (SELECT h.id, h.date, h.stock_decreased AS units, p.category, p.price,
+                    (SELECT arg_max(r.price, {'day': CAST(r.date AS DATE), 'id': r.id}) FROM price_history r
+                     WHERE r.product_id = h.product_id AND r.price IS NOT NULL
+                           AND CAST(r.date AS DATE) <= CAST(h.date AS DATE)) AS recorded
+             FROM stock_history h JOIN products p ON p.product_id = h.product_id WHERE h.stock_decreased > 0)
+  SELECT strftime(date, '%Y-%m') AS month, category, sum(units)::BIGINT AS units,
+         coalesce(sum(units) FILTER (WHERE recorded IS NOT NULL), 0)::BIGINT AS recorded_units,
+         sum(units * coalesce(recorded, price))::BIGINT AS revenue, sum(units * price)::BIGINT AS revenue_current
+  FROM s GROUP BY 1, 2
+"""

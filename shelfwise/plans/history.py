@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators import approx, history, merge, quality
+from shelfwise.operators import approx, history, merge, pricing, quality, replenishment
 from shelfwise.session import output_path
 from shelfwise.sources.tables import read_table, write_version
 
@@ -113,3 +113,23 @@ def stockout_days(spark, data_dir) -> DataFrame:
 def poll_price_changes(spark, data_dir) -> DataFrame:
     """Every poll whose price or original price differs from the variant's previous poll."""
     return history.poll_price_changes(read_table(spark, data_dir, "observations"))
+
+
+def product_versions(spark, data_dir) -> DataFrame:
+    """Versions of each variant's category, name and promotion with their time spans."""
+    return pricing.product_versions(read_table(spark, data_dir, "observations"))
+
+
+def discount_check(spark, data_dir) -> DataFrame:
+    """Advertised price cuts against the lowest price of the 30 days before."""
+    return pricing.discount_check(read_table(spark, data_dir, "observations"))
+
+
+def promotion_lift(spark, data_dir) -> DataFrame:
+    """Units sold under each promotion against the same variants' days without one."""
+    return pricing.promotion_lift(read_table(spark, data_dir, "observations"))
+
+
+def reorder_plan(spark, data_dir, as_of="2025-05-17") -> DataFrame:
+    """Sales forecast for the two weeks after a date, and the units to reorder."""
+    return replenishment.reorder_plan(read_table(spark, data_dir, "observations"), as_of)

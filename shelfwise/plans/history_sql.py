@@ -133,3 +133,43 @@ POLL_PRICE_CHANGES = f"""
   WHERE previous_seq IS NOT NULL AND (price IS DISTINCT FROM previous_price
                                       OR original_price IS DISTINCT FROM previous_original_price)
 """
+
+PRODUCT_VERSIONS = f"""
+  WITH p AS ({POLLS}),
+  c AS (SELECT *, CASE WHEN row_number() OVER w > 1 AND lag(category) OVER w IS NOT DISTINCT FROM category
+                            AND lag(name) OVER w IS NOT DISTINCT FROM name
+                            AND lag(promotion) OVER w IS NOT DISTINCT FROM promotion THEN 0 ELSE 1 END AS changed
+        FROM p WINDOW w AS (PARTITION BY product_id ORDER BY observed_at, seq)),
+  v AS (SELECT *, sum(changed) OVER (PARTITION BY product_id ORDER BY observed_at, seq)::BIGINT AS version FROM c)
+  SELECT product_id, version, any_value(category) AS category, any_value(name) AS name,
+         any_value(promotion) AS promotion, min(observed_at) AS valid_from,
+         lead(min(observed_at)) OVER (PARTITION BY product_id ORDER BY version) AS valid_to, count(*)::BIGINT AS polls
+  FROM v GROUP BY product_id, version
+"""
+
+DISCOUNT_CHECK = f"""
+  WITH d AS (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY date) AS previous_price
+             FROM ({DAILY_PRICES})),
+  r AS (SELECT d.*, (SELECT min(o.price) FROM observations o
+                     WHERE o.product_id = d.product_id AND CAST(o.observed_at AS DATE) < d.date
+                           AND CAST(o.observed_at AS DATE) >= d.date - 30) AS lowest_before
+        FROM d WHERE price < original_price AND price < previous_price)
+  SELECT product_id, date, price, original_price, lowest_before,
+         (original_price - price)::DOUBLE / nullif(original_price, 0) * 100 AS claimed_pct,
+         (lowest_before - price)::DOUBLE / nullif(lowest_before, 0) * 100 AS real_pct
+  FROM r
+"""
+
+PROMOTION_LIFT = f"""
+  WITH p AS (SELECT product_id, CAST(observed_at AS DATE) AS date,
+                    arg_max({{'promotion': promotion}}, {{'at': observed_at, 'seq': seq}}).promotion AS promotion
+             FROM ({POLLS}) GROUP BY 1, 2),
+  d AS (SELECT s.product_id, sold_in_date,
+               CASE WHEN promotion NOT IN ('', 'Không có khuyến mãi') THEN promotion END AS promotion
+        FROM ({DAILY_SALES}) s JOIN p ON p.product_id = s.product_id AND p.date = s.date),
+  plain AS (SELECT product_id, avg(sold_in_date) AS mean FROM d WHERE promotion IS NULL GROUP BY 1)
+  SELECT promotion, count(DISTINCT product_id)::BIGINT AS variants, count(*)::BIGINT AS days,
+         sum(sold_in_date)::BIGINT AS units, sum(mean) AS expected_units,
+         sum(sold_in_date) / nullif(sum(mean), 0) AS lift
+  FROM d JOIN plain USING (product_id) WHERE promotion IS NOT NULL GROUP BY promotion
+"""

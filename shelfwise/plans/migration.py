@@ -205,3 +205,8 @@ def repair_audit_nulls(spark, data_dir, now=DEFAULT_NOW, write=True) -> DataFram
     return repaired.select("product_id", "created_at", "updated_at", "created_filled", "updated_filled")
 
 
+def reconcile_stores(spark, data_dir) -> DataFrame:
+    """Products that the document store, the relational table and the warehouse hold, and where they disagree."""
+    return quality.reconcile_stores(cleaning.normalize_products(_docs(spark, data_dir)),
+                                    read_table(spark, data_dir, "products"),
+                                    read_table(spark, data_dir, "warehouse_products"))

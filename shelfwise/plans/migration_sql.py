@@ -193,3 +193,28 @@ EXPORT_DOCUMENTS_TO_WAREHOUSE = f"""
   SELECT * FROM warehouse_products w WHERE w.id NOT IN (SELECT id FROM s)
   UNION ALL SELECT * FROM s
 """
+
+
+def _disagree(field: str) -> str:
+    """The field's name if two stores that both hold the id differ in it."""
+    def differ(a: str, b: str) -> str:
+        return f"({a}.id IS NOT NULL AND {b}.id IS NOT NULL AND {a}.{field} IS DISTINCT FROM {b}.{field})"
+    return f"CASE WHEN {differ('d', 't')} OR {differ('d', 'w')} OR {differ('t', 'w')} THEN '{field}' END"
+
+
+_COMPARED_VALUES = """substr(replace(name, '''', ' '), 1, 1000) AS name, original_price::DOUBLE AS original_price,
+         price::DOUBLE AS price, stock_quantity::DOUBLE AS stock_quantity, total_sold::DOUBLE AS total_sold"""
+
+_NEWEST = """WHERE original_id <> ''
+             QUALIFY row_number() OVER (PARTITION BY original_id ORDER BY mongo_id DESC) = 1"""
+
+RECONCILE_STORES = f"""
+  WITH d AS (SELECT original_id AS id, {_COMPARED_VALUES} FROM ({NORMALIZE_PRODUCTS}) {_NEWEST}),
+  t AS (SELECT original_id AS id, {_COMPARED_VALUES} FROM products {_NEWEST}),
+  w AS (SELECT id, {_COMPARED_VALUES} FROM warehouse_products WHERE id <> ''),
+  i AS (SELECT id FROM d UNION SELECT id FROM t UNION SELECT id FROM w)
+  SELECT i.id, d.id IS NOT NULL AS in_documents, t.id IS NOT NULL AS in_tables, w.id IS NOT NULL AS in_warehouse,
+         list_filter([{', '.join(map(_disagree, ('name', 'original_price', 'price', 'stock_quantity', 'total_sold')))}],
+                     lambda x: x IS NOT NULL) AS differs
+  FROM i LEFT JOIN d ON d.id = i.id LEFT JOIN t ON t.id = i.id LEFT JOIN w ON w.id = i.id
+"""

@@ -17,6 +17,7 @@ REFERENCE = [
     (lambda s, d: catalogue.sanitize_observations(s, d, write=False), catalogue_sql.SANITIZE_OBSERVATIONS),
     (catalogue.sanitize_observations, catalogue_sql.SANITIZE_OBSERVATIONS),
     (catalogue.ingest_counts, catalogue_sql.INGEST_COUNTS),
+    (catalogue.crawl_coverage, catalogue_sql.CRAWL_COVERAGE),
     (catalogue.category_slugs, catalogue_sql.CATEGORY_SLUGS),
     (catalogue.category_slugs_split, catalogue_sql.CATEGORY_SLUGS_SPLIT),
     (migration.clean_numbers, catalogue_sql.CLEAN_NUMBERS),
@@ -35,6 +36,7 @@ REFERENCE = [
     (migration.migrate_documents_to_tables, migration_sql.MIGRATE_DOCUMENTS_TO_TABLES),
     (lambda s, d: migration.export_documents_to_warehouse(s, d, write=False),
      migration_sql.EXPORT_DOCUMENTS_TO_WAREHOUSE),
+    (migration.reconcile_stores, migration_sql.RECONCILE_STORES),
     (history.product_documents, history_sql.PRODUCT_DOCUMENTS),
     (history.daily_sales, history_sql.DAILY_SALES),
     (history.daily_stock_movements, history_sql.DAILY_STOCK_MOVEMENTS),
@@ -48,6 +50,9 @@ REFERENCE = [
     (history.price_changes, history_sql.PRICE_CHANGES),
     (history.poll_price_changes, history_sql.POLL_PRICE_CHANGES),
     (history.stockout_days, history_sql.STOCKOUT_DAYS),
+    (history.product_versions, history_sql.PRODUCT_VERSIONS),
+    (history.discount_check, history_sql.DISCOUNT_CHECK),
+    (history.promotion_lift, history_sql.PROMOTION_LIFT),
     (dashboard.list_products, dashboard_sql.LIST_PRODUCTS),
     (dashboard.search_products, dashboard_sql.SEARCH_SUA_TUOI),
     (dashboard.inventory_status, dashboard_sql.INVENTORY_STATUS),
@@ -79,6 +84,7 @@ REFERENCE = [
     (dashboard.price_history_profile, dashboard_sql.PRICE_HISTORY_PROFILE),
     (dashboard.change_fingerprint, dashboard_sql.CHANGE_FINGERPRINT),
     (dashboard.orphan_history_rows, dashboard_sql.ORPHAN_HISTORY_ROWS),
+    (dashboard.revenue_at_sale_price, dashboard_sql.REVENUE_AT_SALE_PRICE),
 ]
 
 

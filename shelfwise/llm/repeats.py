@@ -17,10 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from .common import rewritten, stored
-from .hashing import piece_hashes, prefix_sums
+from .hashing import mixed, piece_hashes, prefix_sums
 
 ANCHOR = 24
 _LOW = np.uint64(0xFFFFFFFF)
@@ -47,8 +48,28 @@ def _first_of_runs(*keys: np.ndarray) -> np.ndarray:
     return new
 
 
+def _copies(anchor: np.ndarray, around: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the first row of each (anchor, around), and of the rows that copy an earlier text; a repeated row is neither."""
+    key = anchor ^ mixed(around)
+    order = np.argsort(key, kind="stable")
+    new = _first_of_runs(key[order])
+    alone = new & np.r_[new[1:], True]
+    single, order = order[alone], order[~alone]  # most rows have no copy and need no further sorting
+    order = order[np.lexsort((place[order], doc[order], around[order], anchor[order]))]
+    if not len(order):
+        return single, order
+    first = _first_of_runs(anchor[order], around[order])
+    return np.r_[single, order[first]], order[~first & _first_of_runs(doc[order], place[order])]
+
+
 def _sample(docs: DataFrame, length: int, buckets: int) -> DataFrame:
-    """Anchors of all texts, packed by bucket; anchors repeated within a batch with all their surroundings leave one for it."""
+    """Anchors of all texts, packed by bucket.
+
+    Of anchors repeated within a batch with all their surroundings only the
+    first goes to the anchor's bucket.  The others are known copies: they have
+    no anchor any more and are spread by document, so a passage that a large
+    part of all documents share fills no bucket.
+    """
     schema = pa.schema([("bucket", pa.int32()), ("anchor", pa.binary()), ("around", pa.binary()), ("doc", pa.binary()), ("place", pa.binary()), ("size", pa.binary())])
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,23 +85,41 @@ def _sample(docs: DataFrame, length: int, buckets: int) -> DataFrame:
                     found.append((hashes, around, np.full(len(places), doc), places, np.full(len(places), len(data))))
             if not found:
                 continue
-            columns = [np.concatenate(c) for c in zip(*found)]
-            target = (columns[0] % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(target, kind="stable")
-            target, columns = target[order], [c[order] for c in columns]
-            starts = np.flatnonzero(_first_of_runs(target))
-            ends = np.r_[starts[1:], len(target)]
-            columns[3], columns[4] = columns[3].astype(np.uint32), columns[4].astype(np.uint32)
-            yield pa.RecordBatch.from_arrays([pa.array(target[starts]), *(pa.array([c[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()) for c in columns)], schema=schema)
+            anchor, around, doc, place, size = (np.concatenate(c) for c in zip(*found))
+            first, copies = _copies(anchor, around, doc, place)
+            place, size = place.astype(np.uint32), size.astype(np.uint32)
+            yield pack(anchor[first] % np.uint64(buckets), [c[first] for c in (anchor, around, doc, place, size)])
+            if len(copies):
+                none = np.zeros(0, np.uint64)
+                yield pack(doc[copies] % buckets, [none, none, *(c[copies] for c in (doc, place, size))])
+
+    def pack(target: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+        order = np.argsort(target, kind="stable")
+        target, columns = target[order].astype(np.int32), [c[order] if len(c) else c for c in columns]
+        starts = np.flatnonzero(_first_of_runs(target))
+        ends = np.r_[starts[1:], len(target)]
+        return pa.RecordBatch.from_arrays([pa.array(target[starts]), *(pa.array([c[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()) for c in columns)], schema=schema)
 
     return docs.select("doc_id", "text").mapInArrow(sample, "bucket int, anchor binary, around binary, doc binary, place binary, size binary")
 
 
 def _settle(length: int):
     """For one bucket: removals where all surroundings repeat, and the anchors that need a closer look (end is null)."""
+    kinds = {"anchor": np.uint64, "around": np.uint64, "doc": np.int64, "place": np.uint32, "size": np.uint32}
+
+    def columns(table: pa.Table) -> Iterator[np.ndarray]:
+        return (np.frombuffer(b"".join(table.column(n).to_pylist()), t) for n, t in kinds.items())
+
+    def removals(doc: np.ndarray, place: np.ndarray, size: np.ndarray) -> pa.Table:
+        place = place.astype(np.int64)
+        return pa.table({"doc_id": doc, "start": np.maximum(place - (length - ANCHOR), 0), "end": np.minimum(place + length, size.astype(np.int64))})
+
     def settle(table: pa.Table) -> pa.Table:
-        kinds = {"anchor": np.uint64, "around": np.uint64, "doc": np.int64, "place": np.uint32, "size": np.uint32}
-        anchor, around, doc, place, size = (np.frombuffer(b"".join(table.column(n).to_pylist()), t) for n, t in kinds.items())
+        known = pc.equal(pc.binary_length(table.column("anchor")), 0)
+        copies = removals(*list(columns(table.filter(known)))[2:])
+        return pa.concat_tables([copies, compare(*columns(table.filter(pc.invert(known))))])
+
+    def compare(anchor: np.ndarray, around: np.ndarray, doc: np.ndarray, place: np.ndarray, size: np.ndarray) -> pa.Table:
         order = np.argsort(anchor, kind="stable")  # most anchors are unique and leave here
         new = _first_of_runs(anchor[order])
         order = order[~(new & np.r_[new[1:], True])]

@@ -74,8 +74,8 @@ def text_statistics(text: str | None) -> tuple[list[tuple[int, int]], tuple[int,
 def line_table(docs: DataFrame, host: str = "source") -> DataFrame:
     """One row per document: doc_id, host, statistics, its line hashes and words per line, and ``version``.
 
-    ``version`` is the hash of the longest line: documents that agree in it are
-    taken for copies or revisions of one text.
+    ``version`` is the hash of all lines in normal form: documents that agree in
+    it are copies of one text.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("host", pa.string()), *((x.split()[0], pa.int64()) for x in STATISTICS.split(", ")),
                         ("lines", pa.list_(pa.int64())), ("line_words", pa.list_(pa.int32())), ("version", pa.int64())])
@@ -85,8 +85,9 @@ def line_table(docs: DataFrame, host: str = "source") -> DataFrame:
             out = []
             for doc, name, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 lines, numbers = text_statistics(text)
-                version = max(((n, h) for h, n in lines), default=(0, 0))[1]
-                out.append((doc, name, *numbers, [h for h, _ in lines], [n for _, n in lines], version))
+                hashes = [h for h, _ in lines]
+                version = xxhash.xxh3_64_intdigest(np.array(hashes, np.int64).tobytes()) - (1 << 63)
+                out.append((doc, name, *numbers, hashes, [n for _, n in lines], version))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * len(schema), schema.types)], schema=schema)
 
     return docs.select("doc_id", F.coalesce(F.col(host), F.lit("")).alias("host"), "text").mapInArrow(
@@ -96,8 +97,8 @@ def line_table(docs: DataFrame, host: str = "source") -> DataFrame:
 def common_lines(table: DataFrame, most_documents: int) -> DataFrame:
     """Lines (host, line) that more than ``most_documents`` documents of a host hold.
 
-    Copies and revisions of one text count as one document, so a much-copied
-    page does not make its own lines boilerplate.  Both groupings combine
+    Copies of one text count as one document, so a much-copied page does not
+    make its own lines boilerplate.  Both groupings combine
     before the shuffle, so a line on a third of all pages is no hot key.
     """
     held = table.select("host", "version", F.explode("lines").alias("line")).distinct()

@@ -99,6 +99,14 @@ def test_common_lines_go_and_depleted_documents_too(spark):
     assert set(kept) == {*range(12), 51} and "Terms" not in kept[3] and "Terms" in kept[51]
 
 
+def test_common_line_may_be_the_longest(spark):
+    notice = " ".join(f"term{k}" for k in range(40))
+    rows = [(i, f"{notice}\nshort page {i}") for i in range(12)] + [(20 + i, "one page copied often\n" + " ".join(f"own{k}" for k in range(30))) for i in range(12)]
+    docs = spark.createDataFrame([(*r, "host") for r in rows], "doc_id long, text string, source string")
+    found = {r["doc_id"]: (r["n_common_words"], r["kept"]) for r in lines.line_quality(docs, most_documents=5).collect()}
+    assert found == {i: (40, False) for i in range(12)} | {20 + i: (0, True) for i in range(12)}
+
+
 def test_benchmark_items_are_cut(spark):
     item = " ".join(f"q{i}" for i in range(12))
     docs = spark.createDataFrame([(1, f"Before, {item.upper()}! after"), (2, "q1 q2 q3"), (3, None), (4, item)], "doc_id long, text string")

@@ -22,6 +22,7 @@ UNKNOWN = "und"
 WORD = re.compile(r"[^\W\d_]+")
 LENGTHS = (5, 4, 3, 2, 1)
 CACHE_WORDS = 1_000_000
+SMOOTHING = 0.1
 
 
 def words_of(text: str | None) -> list[str]:
@@ -68,13 +69,15 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 1500, tabl
     entries = (counts.groupBy("kind", "gram").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
                .filter("total > 1").orderBy(F.desc("total"), "kind", "gram").limit(table_size).collect())
     langs = sorted({lang for e in entries for lang in e["by"]})
-    sums = {(k, lang): 1 for k in (0, *LENGTHS) for lang in langs}
+    # Each entry a language lacks counts as SMOOTHING there, in the sums too: shares then add up to one, however little text taught a language.
+    sizes = Counter(e["kind"] for e in entries)
+    sums = {(k, lang): SMOOTHING * sizes[k] for k in (0, *LENGTHS) for lang in langs}
     for e in entries:
         for lang, n in e["by"].items():
             sums[e["kind"], lang] += n
     table: dict[int, dict[str, tuple[float, ...]]] = {k: {} for k in (0, *LENGTHS)}
     for e in entries:
-        table[e["kind"]][e["gram"]] = tuple(math.log((e["by"].get(lang, 0) + 0.1) / sums[e["kind"], lang]) for lang in langs)
+        table[e["kind"]][e["gram"]] = tuple(math.log((e["by"].get(lang, 0) + SMOOTHING) / sums[e["kind"], lang]) for lang in langs)
     return {"key": uuid.uuid4().hex, "langs": langs, "table": table}
 
 

@@ -90,6 +90,18 @@ def test_languages(spark):
     assert {r["doc_id"]: r["lang_pred"] for r in language.identify_language(asked, model).collect()} == {1: "en", 2: "de", 3: "und", 4: "und"}
 
 
+def test_one_mislabelled_text_does_not_draw_a_language(spark):
+    rng = random.Random(1)
+    # Made-up languages: word k of each is used about 1/k as often as its first.
+    text = lambda mark, n: " ".join("".join(mark[int(d)] for d in str(int(3000 ** rng.random()))) for _ in range(n))
+    one, other = "abcdefghij", "klmnopqrst"
+    rows = [(i, text(one, 300), "one") for i in range(200)] + [(500, text(one, 300), "wrong"), (501, text(other, 100), "other")]
+    model = language.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = [(i, text(one, 60)) for i in range(40)] + [(99, text(other, 60))]
+    found = language.identify_language(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {i: "one" for i in range(40)} | {99: "other"}
+
+
 def test_common_lines_go_and_depleted_documents_too(spark):
     text = lambda i, n: "Terms of use apply to all pages\n" + " ".join(f"word{i}x{k}" for k in range(n))
     rows = [(i, text(i, 30), "host") for i in range(12)] + [(50, text(50, 15), "host"), (51, text(51, 30), "other"), (52, None, None)]

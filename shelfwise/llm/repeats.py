@@ -165,8 +165,10 @@ def repeats_at_anchors(doc: np.ndarray, place: np.ndarray, before: list[bytes],
     """Rows that lie in a later occurrence of a repeat, and the range [start, end) to remove around each.
 
     ``after`` are suffixes from an anchor on, ``before`` the bytes to its left.
+    A place given twice, from a repeated row, counts once.
     """
     order = np.lexsort((place, doc))  # earlier text first
+    order = order[_first_of_runs(doc[order], place[order])]
     doc, place = doc[order], place[order]
     before, after = [before[i] for i in order], [after[i] for i in order]
     n, left = len(doc), length - ANCHOR

@@ -155,9 +155,12 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert {r["doc_id"]: r["component_id"] for r in found} == group
 
 
-def test_repeats_equal_brute_force(docs, texts):
+def test_repeats_equal_brute_force(spark, docs, texts):
     seen, want = set(), {}
-    for i, t in sorted(texts):
+    passage = " ".join(f"part{k}" for k in range(60))
+    partly = [(8001, f"{passage} one end"), (8002, f"another start {passage[:300]} and end")]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame([*partly, partly[0]], "doc_id long, text string"))  # the first row stands twice
+    for i, t in sorted(texts + partly):
         data = (t or "").encode()
         gone = bytearray(len(data))
         for k in range(len(data) - 99):

@@ -9,7 +9,7 @@ from shelfwise.functions.dates import ntz_literal
 from shelfwise.operators import cleaning, coverage, flatten, history, merge, nightly
 from shelfwise.session import output_path
 from shelfwise.sources import archive, categories, listing
-from shelfwise.sources.tables import read_current, read_table, write_version
+from shelfwise.sources.tables import has_files, read_current, read_table, write_version
 
 DEFAULT_NOW = "2025-06-01 00:00:00"
 
@@ -160,17 +160,28 @@ def crawl_to_warehouse(spark, data_dir, target_dir=None) -> DataFrame:
     Documents and warehouse are versioned tables under ``target_dir``.  The
     first run starts them from the exported documents and the warehouse table
     of ``data_dir``; later runs continue from what the run before wrote.
+
+    All observations loaded so far are kept beside the documents they started
+    from and folded together, so a second crawl of a day, or pages that arrive
+    late, give the same documents as if everything had been loaded at once.
     """
     target_dir = target_dir or output_path(spark, data_dir, "nightly")
     documents_dir, warehouse_dir = f"{target_dir}/documents", f"{target_dir}/warehouse"
-    stored, warehouse = read_current(spark, documents_dir), read_current(spark, warehouse_dir)
-    if stored is None:
-        stored = cleaning.stored_documents(read_table(spark, data_dir, "product_docs"))
+    first_dir, loaded_dir = f"{target_dir}/first_documents", f"{target_dir}/loaded_observations"
+    first, warehouse = read_current(spark, first_dir), read_current(spark, warehouse_dir)
     if warehouse is None:
         warehouse = read_table(spark, data_dir, "warehouse_products")
     merge.require_schema(warehouse.schema)
-    obs = spark.read.parquet(write_version(flatten.document_observations(_pages(spark, data_dir)),
-                                           f"{target_dir}/observations"))
-    documents = spark.read.parquet(write_version(nightly.fold_observations(stored, obs), documents_dir))
+    if first is None:
+        first = read_current(spark, documents_dir)
+        if first is None:
+            first = cleaning.stored_documents(read_table(spark, data_dir, "product_docs"))
+        first = spark.read.parquet(write_version(first, first_dir))
+    obs = flatten.document_observations(_pages(spark, data_dir))
+    if has_files(spark, loaded_dir):
+        obs = obs.subtract(spark.read.parquet(loaded_dir).select(*obs.columns))
+    obs.write.mode("append").parquet(loaded_dir)
+    documents = spark.read.parquet(write_version(
+        nightly.fold_observations(first, spark.read.parquet(loaded_dir)), documents_dir))
     merged = merge.merge_warehouse(warehouse, documents.drop("last_counter"))
     return spark.read.parquet(merge.write_warehouse(merged, warehouse_dir))

@@ -1,6 +1,9 @@
 """The nightly load: observations folded into stored documents."""
 
 import datetime as dt
+import shutil
+
+from pyspark.sql import functions as F
 
 from shelfwise.operators import cleaning, nightly
 from shelfwise.operators.history import daily_sales
@@ -59,6 +62,24 @@ def test_second_run_changes_nothing(spark, sf001, tmp_path):
     assert once and _by_id(catalogue.crawl_to_warehouse(spark, sf001, str(tmp_path))) == once
 
 
+def test_two_crawls_of_a_day_in_any_order_equal_all_at_once(spark, sf001, tmp_path):
+    morning = read_table(spark, sf001, "listing_pages").filter("hour(fetched_at) < 23")
+    # A made-up second crawl half an hour later, with other stock levels and counters.
+    later = morning.select((F.col("fetch_id") + 100_000).alias("fetch_id"), (F.col("crawl_id") + 1000).alias("crawl_id"), "slug", "page",
+                           (F.col("fetched_at") + F.expr("interval 30 minutes")).alias("fetched_at"),
+                           F.regexp_replace("body", r'(?<field>"(?:quantity|orderedCounter)": ?)(?=\d)', "${field}9").alias("body"))
+    pages = morning.unionByName(later)
+    first = (F.col("page") % 2 == 1) == (F.col("fetch_id") < 100_000)
+    for name, part in {"all": pages, "first": pages.filter(first), "second": pages.filter(~first)}.items():
+        part.write.parquet(f"{tmp_path}/{name}/listing_pages.parquet")
+        for table in ("product_docs", "warehouse_products"):
+            shutil.copy(f"{sf001}/{table}.parquet", f"{tmp_path}/{name}/{table}.parquet")
+    at_once = _by_id(catalogue.crawl_to_warehouse(spark, f"{tmp_path}/all", f"{tmp_path}/at_once"))
+    assert any(e.stock_increased for r in at_once.values() for e in r.stock_history[-1:])
+    catalogue.crawl_to_warehouse(spark, f"{tmp_path}/first", f"{tmp_path}/in_turn")
+    assert _by_id(catalogue.crawl_to_warehouse(spark, f"{tmp_path}/second", f"{tmp_path}/in_turn")) == at_once
+
+
 def test_forecast_is_as_good_as_the_plain_mean(spark, sf001):
     as_of = dt.date(2025, 5, 17)
     sales = daily_sales(read_table(spark, sf001, "observations")).collect()

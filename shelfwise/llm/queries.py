@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from . import archive, contamination, language, lines, near_duplicates, packing, repeats, scoring, token_matrix
+from . import archive, clustering, contamination, exact_duplicates, language, lines, near_duplicates, packing, repeats, scoring, token_matrix
 from .common import new_folder, stored
 
 VOCABULARY = "word_bpe_49k.json"
@@ -83,3 +84,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document under a model of six sevenths of them, beside plain word frequencies."""
     return scoring.score_texts(table(spark, data_dir, "documents"), fold(F.col("doc_id"), 7) == 2)
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of those whose texts agree but for white space, by a fresh index of all texts."""
+    found = exact_duplicates.deduplicate(table(spark, data_dir, "documents"), f"text_digests_{uuid.uuid4().hex}")
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings in 40 clusters after five rounds of k-means over whole numbers."""
+    start = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    return clustering.cluster_vectors(table(spark, data_dir, "embeddings"), start)

@@ -17,7 +17,8 @@ def sf001(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[4]", extra={"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[4]", extra={"spark.sql.shuffle.partitions": "8",
+                                               "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         ckpt = str(tmp_path_factory.mktemp("checkpoints"))

@@ -265,3 +265,21 @@ def poll_price_changes(obs: DataFrame, bucket_minutes: int = 60) -> DataFrame:
                      F.col("first.original_price").alias("original_price"))
              .filter(changed()))
     return within.unionByName(edges)
+
+
+def poll_steps(obs: DataFrame, fields: tuple[str, ...], bucket_minutes: int = 60) -> DataFrame:
+    """Every poll of a variant as ``poll`` beside the one before it as ``before``; the first has none.
+
+    Both are structs of ``observed_at``, ``seq`` and ``fields``.  Neighbours
+    inside a time bucket come from a window over that bucket's polls, those
+    across buckets from the bucket summaries, as in the daily histories.
+    """
+    buckets = ["product_id", "date", "hour"]
+    polls = polls_by_bucket(obs, bucket_minutes).select(*buckets, F.struct("observed_at", "seq", *fields).alias("poll"))
+    inside = Window.partitionBy(*buckets).orderBy("poll.observed_at", "poll.seq")
+    within = (polls.select("product_id", F.lag("poll").over(inside).alias("before"), "poll")
+              .filter(F.col("before").isNotNull()))
+    order = F.struct("poll.observed_at", "poll.seq")
+    summary = polls.groupBy(*buckets).agg(F.min_by("poll", order).alias("poll"), F.max_by("poll", order).alias("last"))
+    previous = F.lag("last").over(Window.partitionBy("product_id").orderBy("date", "hour"))
+    return within.unionByName(summary.select("product_id", previous.alias("before"), "poll"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import ntz_literal
-from shelfwise.operators import cleaning, coverage, flatten, history, merge, nightly
+from shelfwise.operators import assortment, cleaning, coverage, flatten, history, merge, nightly
 from shelfwise.session import output_path
 from shelfwise.sources import archive, categories, listing
 from shelfwise.sources.tables import has_files, read_current, read_table, write_version
@@ -185,3 +185,13 @@ def crawl_to_warehouse(spark, data_dir, target_dir=None) -> DataFrame:
         nightly.fold_observations(first, spark.read.parquet(loaded_dir)), documents_dir))
     merged = merge.merge_warehouse(warehouse, documents.drop("last_counter"))
     return spark.read.parquet(merge.write_warehouse(merged, warehouse_dir))
+
+
+def delisted_products(spark, data_dir) -> DataFrame:
+    """Stored products that later complete crawls of their category no longer list."""
+    return assortment.delisted_products(_pages(spark, data_dir), read_table(spark, data_dir, "products"))
+
+
+def substitutes(spark, data_dir) -> DataFrame:
+    """For every product out of stock, the three most similar ones of its category that are in stock."""
+    return assortment.substitutes(read_table(spark, data_dir, "products"))

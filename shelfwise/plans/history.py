@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators import approx, history, merge, pricing, quality, replenishment
+from shelfwise.operators import (
+    approx, cleaning, corrections, history, losses, merge, price_levels, pricing, quality, replenishment,
+)
 from shelfwise.session import output_path
 from shelfwise.sources.tables import read_table, write_version
 
@@ -133,3 +135,40 @@ def promotion_lift(spark, data_dir) -> DataFrame:
 def reorder_plan(spark, data_dir, as_of="2025-05-17") -> DataFrame:
     """Sales forecast for the two weeks after a date, and the units to reorder."""
     return replenishment.reorder_plan(read_table(spark, data_dir, "observations"), as_of)
+
+
+def late_poll_corrections(spark, data_dir) -> DataFrame:
+    """Daily figures that were wrong when the day ended because polls arrived late, as published and as corrected."""
+    return corrections.late_poll_corrections(read_table(spark, data_dir, "observations"))
+
+
+def lost_sales(spark, data_dir) -> DataFrame:
+    """Units and revenue each variant probably lost while it was out of stock."""
+    return losses.lost_sales(read_table(spark, data_dir, "observations"))
+
+
+def stock_balance(spark, data_dir) -> DataFrame:
+    """Monthly stock movements of each variant against its sold counter, with what left the shelf unsold."""
+    return losses.stock_balance(read_table(spark, data_dir, "observations"))
+
+
+def price_index(spark, data_dir) -> DataFrame:
+    """Weekly price index per category over the variants priced in both weeks."""
+    return price_levels.price_index(read_table(spark, data_dir, "observations"))
+
+
+def unit_prices(spark, data_dir) -> DataFrame:
+    """Price per kilogram or litre from the package size in the name, ranked within the category."""
+    return price_levels.unit_prices(history.latest_products(read_table(spark, data_dir, "observations")))
+
+
+def consolidate_warehouse(spark, data_dir, write=True) -> DataFrame:
+    """Rebuild the warehouse table from its old copy, the stored documents and the polls, keeping every recorded day."""
+    warehouse = read_table(spark, data_dir, "warehouse_products")
+    merge.require_schema(warehouse.schema)
+    polled = merge.documents_as_warehouse_rows(history.product_documents(read_table(spark, data_dir, "observations")))
+    exported = cleaning.warehouse_export(read_table(spark, data_dir, "product_docs"))
+    merged = merge.consolidate_warehouse([warehouse, exported, polled])
+    if write:
+        return spark.read.parquet(merge.write_warehouse(merged, output_path(spark, data_dir, "warehouse_products")))
+    return merged

@@ -5,7 +5,7 @@ import pytest
 
 from compare import diff
 from shelfwise.plans import (
-    catalogue, catalogue_sql, dashboard, dashboard_sql, history, history_sql, migration, migration_sql,
+    analysis_sql, catalogue, catalogue_sql, dashboard, dashboard_sql, history, history_sql, migration, migration_sql,
 )
 
 REFERENCE = [
@@ -85,6 +85,14 @@ REFERENCE = [
     (dashboard.change_fingerprint, dashboard_sql.CHANGE_FINGERPRINT),
     (dashboard.orphan_history_rows, dashboard_sql.ORPHAN_HISTORY_ROWS),
     (dashboard.revenue_at_sale_price, dashboard_sql.REVENUE_AT_SALE_PRICE),
+    (history.lost_sales, analysis_sql.LOST_SALES),
+    (history.stock_balance, analysis_sql.STOCK_BALANCE),
+    (history.late_poll_corrections, analysis_sql.LATE_POLL_CORRECTIONS),
+    (history.price_index, analysis_sql.PRICE_INDEX),
+    (history.unit_prices, analysis_sql.UNIT_PRICES),
+    (history.consolidate_warehouse, analysis_sql.CONSOLIDATE_WAREHOUSE),
+    (catalogue.delisted_products, analysis_sql.DELISTED_PRODUCTS),
+    (catalogue.substitutes, analysis_sql.SUBSTITUTES),
 ]
 
 

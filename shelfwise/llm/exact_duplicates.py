@@ -45,9 +45,10 @@ def deduplicate(docs: DataFrame, index: str, buckets: int | None = None) -> Data
     create_index(spark, index, docs.schema["doc_id"].dataType.simpleString(), buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = stored(text_digests(docs), "digests")
     best = F.min(F.struct((-F.col("n_chars")).alias("shortness"), "doc_id"))
-    groups = rows.groupBy("digest").agg(best.alias("best"), F.count(F.lit(1)).alias("group_size"))
+    # Written out, or the optimizer would move the anti-join below the grouping, and all copies of a text into one task.
+    groups = stored(rows.groupBy("digest").agg(best.alias("best"), F.count(F.lit(1)).alias("group_size")), "digest-groups")
     new = groups.join(spark.table(index).hint("merge"), "digest", "left_anti")
     new.select("digest", "best.doc_id").write.insertInto(index)
     # Written out, so that the last join shuffles both sides and can split a digest that very many rows share.
-    settled = stored(groups.select("digest", "group_size").join(spark.table(index).hint("merge").withColumnRenamed("doc_id", "keep_id"), "digest"), "digest-groups")
+    settled = stored(groups.select("digest", "group_size").join(spark.table(index).hint("merge").withColumnRenamed("doc_id", "keep_id"), "digest"), "settled")
     return rows.join(settled, "digest").select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")

@@ -176,3 +176,33 @@ def test_scores_count_training_words(docs, texts):
     counts = Counter(w for i, t in texts if i % 3 for w in [*(t or "").split(), "\0end"] if w)
     assert set(found) == {i for i, _ in texts} and found[9001]["n_tokens"] == 1
     assert all(r["train_tokens"] == sum(counts.values()) and r["score"] <= 0 for r in found.values())
+
+
+def test_scores_know_which_word_follows(spark):
+    rng = random.Random(8)
+    phrase = [f"w{i}" for i in range(60)]
+    # Words are equally frequent, so only their order tells the texts apart.
+    rows = [(i, " ".join(phrase[i % 7:] + phrase[:i % 7])) for i in range(40)]
+    asked = [(100, " ".join(phrase)), (101, " ".join(rng.sample(phrase, 60))), (102, None), (103, "ÿ" * 9000)]
+    docs = spark.createDataFrame([(*r, "en") for r in rows + asked], "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r for r in scoring.score_texts(docs, F.col("doc_id") >= 100).collect()}
+    assert found[100]["score"] > found[101]["score"] / 3 and found[100]["base_score"] == pytest.approx(found[101]["base_score"])
+    assert found[100]["bits_per_byte"] == pytest.approx(-found[100]["score"] * 3.321928 / len(asked[0][1]))
+    assert all(r["score"] <= 0 for r in found.values())
+
+
+def test_trust_looks_back_only():
+    import numpy as np
+    from shelfwise.llm import word_pairs
+
+    rng = np.random.default_rng(5)
+    sizes = np.array([90, 1, 200])
+    pair, plain, before = rng.random(291) * (rng.random(291) < 0.6), rng.random(291) / 50, rng.integers(0, 400, 291)
+    starts = np.array([0, 90, 91])
+    whole = word_pairs.trust(pair, plain, before, starts, sizes)
+    changed = pair.copy()
+    changed[150:] = 0
+    later = word_pairs.trust(changed, plain, before, starts, sizes)
+    assert (whole[:151] == later[:151]).all() and (whole[151:] != later[151:]).any()
+    alone = word_pairs.trust(pair[91:], plain[91:], before[91:], np.array([0]), np.array([200]))
+    assert np.allclose(alone, whole[91:])

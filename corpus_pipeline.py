@@ -9,6 +9,11 @@ from shelfwise.llm.common import stored
 from shelfwise.llm.queries import END_ID, table, vocabulary_path
 
 
+#: A training sequence: 4096 tokens from at most 64 documents, as many as a row's attention mask tells apart.
+#: No mix of documents costs more attention than one that fills the sequence, so that cost has no limit of its own.
+SEQUENCE = packing.Capacity(4096, documents=64)
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Reject poor and depleted documents, and take common lines out of the others."""
     return lines.without_common_lines(docs, stored(lines.line_quality(docs), "verdicts"))
@@ -31,9 +36,8 @@ def cut_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place all remaining text in training sequences of 4096 tokens."""
-    capacity = packing.Capacity(4096)
-    return packing.pack(stored(packing.token_pieces(docs, vocabulary_path(), capacity.tokens, END_ID), "pieces"), capacity)
+    """Place all remaining text in training sequences."""
+    return packing.pack(stored(packing.token_pieces(docs, vocabulary_path(), SEQUENCE.tokens, END_ID), "pieces"), SEQUENCE)
 
 
 STAGES = [

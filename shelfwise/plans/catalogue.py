@@ -9,7 +9,7 @@ from shelfwise.functions.dates import ntz_literal
 from shelfwise.operators import assortment, cleaning, coverage, flatten, history, merge, nightly
 from shelfwise.session import output_path
 from shelfwise.sources import archive, categories, listing
-from shelfwise.sources.tables import has_files, read_current, read_table, write_version
+from shelfwise.sources.tables import append_to_table, read_table, save_table, saved_table, table_of
 
 DEFAULT_NOW = "2025-06-01 00:00:00"
 
@@ -53,9 +53,8 @@ def sanitize_observations(spark, data_dir, write=True) -> DataFrame:
     pages = _pages(spark, data_dir)
     if not write:
         return flatten.sanitize_observations(pages)
-    tagged = spark.read.parquet(write_version(flatten.tagged_variants(pages),
-                                              output_path(spark, data_dir, "tagged_variants")))
-    write_version(flatten.rejects_of(tagged), output_path(spark, data_dir, "rejected_variants"))
+    tagged = save_table(flatten.tagged_variants(pages), table_of(data_dir, "tagged_variants"))
+    save_table(flatten.rejects_of(tagged), table_of(data_dir, "rejected_variants"))
     return flatten.accepted_of(tagged)
 
 
@@ -100,22 +99,22 @@ def crawl_pages_to_documents(spark, data_dir, write=True) -> DataFrame:
     """
     obs = flatten.document_observations(_pages(spark, data_dir))
     if write:
-        obs = spark.read.parquet(write_version(obs, output_path(spark, data_dir, "document_observations")))
+        obs = save_table(obs, table_of(data_dir, "document_observations"))
     docs = history.product_documents(obs).select(
         "product_id", "name", "category", "price", "original_price", "stock_quantity", "total_sold",
         "promotion", "description", "date", "sales_history", "stock_history", "price_history")
     if write:
-        return spark.read.parquet(write_version(docs, output_path(spark, data_dir, "product_documents")))
+        return save_table(docs, table_of(data_dir, "product_documents"))
     return docs
 
 
 def _upsert_by_key(spark, data_dir: str, table: str, updates: DataFrame, keys: list[str]) -> None:
-    """Replace the rows of ``updates``' keys in a versioned table and add new keys."""
-    table_dir = output_path(spark, data_dir, table)
-    current = read_current(spark, table_dir)
+    """Replace the rows of ``updates``' keys in an output table and add new keys."""
+    name = table_of(data_dir, table)
+    current = saved_table(spark, name)
     merged = updates if current is None else (
         current.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*current.columns)))
-    write_version(merged, table_dir)
+    save_table(merged, name)
 
 
 def crawl_pages_to_snapshots(spark, data_dir, now=DEFAULT_NOW, write=True) -> DataFrame:
@@ -130,17 +129,17 @@ def crawl_pages_to_snapshots(spark, data_dir, now=DEFAULT_NOW, write=True) -> Da
         F.col("slug").alias("category"), "name", "price", "original_price", "stock_quantity", "total_sold",
         "promotion", "description")
     if write:
-        obs = spark.read.parquet(write_version(obs, output_path(spark, data_dir, "snapshot_observations")))
+        obs = save_table(obs, table_of(data_dir, "snapshot_observations"))
     daily = history.last_of_day(obs, ("price", "original_price", "stock_quantity"))
     if write:
         stamp = ntz_literal(now)
         latest = history.latest_products(obs).withColumn("date", F.to_date("observed_at")).drop("observed_at", "seq")
-        table_dir = output_path(spark, data_dir, "snapshot_product")
-        current = read_current(spark, table_dir)
+        table = table_of(data_dir, "snapshot_product")
+        current = saved_table(spark, table)
         target = current if current is not None else latest.limit(0).select(
             "*", stamp.alias("created_at"), stamp.alias("updated_at"))
         merged = merge.upsert_rows_keep_created(target, latest, "product_id", now)
-        write_version(merged, table_dir)
+        save_table(merged, table)
         _upsert_by_key(spark, data_dir, "snapshot_price_history",
                        daily.select("product_id", "date", "price", "original_price"), ["product_id", "date"])
         _upsert_by_key(spark, data_dir, "snapshot_stock", daily.select("product_id", "date", "stock_quantity"),
@@ -154,37 +153,30 @@ def crawl_coverage(spark, data_dir) -> DataFrame:
     return coverage.crawl_coverage(_pages(spark, data_dir), slugs)
 
 
-def crawl_to_warehouse(spark, data_dir, target_dir=None) -> DataFrame:
+def crawl_to_warehouse(spark, data_dir, target=None) -> DataFrame:
     """The nightly load: fold crawled pages into the stored documents, then merge those into the warehouse.
 
-    Documents and warehouse are versioned tables under ``target_dir``.  The
-    first run starts them from the exported documents and the warehouse table
+    Documents and warehouse are catalog tables whose names start with ``target``.
+    The first run starts them from the exported documents and the warehouse table
     of ``data_dir``; later runs continue from what the run before wrote.
 
     All observations loaded so far are kept beside the documents they started
     from and folded together, so a second crawl of a day, or pages that arrive
     late, give the same documents as if everything had been loaded at once.
     """
-    target_dir = target_dir or output_path(spark, data_dir, "nightly")
-    documents_dir, warehouse_dir = f"{target_dir}/documents", f"{target_dir}/warehouse"
-    first_dir, loaded_dir = f"{target_dir}/first_documents", f"{target_dir}/loaded_observations"
-    first, warehouse = read_current(spark, first_dir), read_current(spark, warehouse_dir)
+    target = target or table_of(data_dir, "nightly")
+    first_name, loaded_name, warehouse_name = (f"{target}_{t}" for t in ("first_documents", "loaded_observations", "warehouse"))
+    first, loaded, warehouse = (saved_table(spark, name) for name in (first_name, loaded_name, warehouse_name))
     if warehouse is None:
         warehouse = read_table(spark, data_dir, "warehouse_products")
     merge.require_schema(warehouse.schema)
     if first is None:
-        first = read_current(spark, documents_dir)
-        if first is None:
-            first = cleaning.stored_documents(read_table(spark, data_dir, "product_docs"))
-        first = spark.read.parquet(write_version(first, first_dir))
+        first = save_table(cleaning.stored_documents(read_table(spark, data_dir, "product_docs")), first_name)
     obs = flatten.document_observations(_pages(spark, data_dir))
-    if has_files(spark, loaded_dir):
-        obs = obs.subtract(spark.read.parquet(loaded_dir).select(*obs.columns))
-    obs.write.mode("append").parquet(loaded_dir)
-    documents = spark.read.parquet(write_version(
-        nightly.fold_observations(first, spark.read.parquet(loaded_dir)), documents_dir))
+    append_to_table(obs if loaded is None else obs.subtract(loaded), loaded_name)
+    documents = save_table(nightly.fold_observations(first, spark.table(loaded_name)), f"{target}_documents")
     merged = merge.merge_warehouse(warehouse, documents.drop("last_counter"))
-    return spark.read.parquet(merge.write_warehouse(merged, warehouse_dir))
+    return merge.write_warehouse(merged, warehouse_name)
 
 
 def delisted_products(spark, data_dir) -> DataFrame:

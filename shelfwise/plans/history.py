@@ -9,7 +9,7 @@ from shelfwise.operators import (
     approx, cleaning, corrections, history, losses, merge, price_levels, pricing, quality, replenishment,
 )
 from shelfwise.session import output_path
-from shelfwise.sources.tables import read_table, write_version
+from shelfwise.sources.tables import read_table, save_table, table_of
 
 # Clock used when a job stamps rows it writes (the loaders' run time).
 DEFAULT_NOW = "2025-06-01 00:00:00"
@@ -69,15 +69,14 @@ def upsert_daily(spark, data_dir, now=DEFAULT_NOW, write=True) -> DataFrame:
     updates = history.daily_stock_snapshot(read_table(spark, data_dir, "observations"))
     if not write:
         return merge.upsert_daily(snapshot, updates, now)
-    updates = spark.read.parquet(write_version(updates, output_path(spark, data_dir, "stock_snapshot_updates")))
+    updates = save_table(updates, table_of(data_dir, "stock_snapshot_updates"))
     touched, others = merge.split_by_touched_dates(snapshot, updates)
-    changed = spark.read.parquet(write_version(merge.upsert_daily(touched, updates, now),
-                                               output_path(spark, data_dir, "stock_snapshot_merge")))
+    changed = save_table(merge.upsert_daily(touched, updates, now), table_of(data_dir, "stock_snapshot_merge"))
     others = others.withColumn("action", F.lit("kept")).select(*changed.columns)
     merge.write_changed_dates(changed.drop("action"), others.drop("action"),
                               output_path(spark, data_dir, "stock_snapshot"))
     merged = changed.unionByName(others)
-    write_version(merge.upsert_report(merged), output_path(spark, data_dir, "stock_snapshot_upsert_report"))
+    save_table(merge.upsert_report(merged), table_of(data_dir, "stock_snapshot_upsert_report"))
     return merged
 
 
@@ -88,7 +87,7 @@ def merge_warehouse(spark, data_dir, write=True) -> DataFrame:
     docs = history.product_documents(read_table(spark, data_dir, "observations"))
     merged = merge.merge_warehouse(warehouse, merge.documents_as_warehouse_rows(docs))
     if write:
-        return spark.read.parquet(merge.write_warehouse(merged, output_path(spark, data_dir, "warehouse_products")))
+        return merge.write_warehouse(merged, table_of(data_dir, "warehouse_products"))
     return merged
 
 
@@ -170,5 +169,5 @@ def consolidate_warehouse(spark, data_dir, write=True) -> DataFrame:
     exported = cleaning.warehouse_export(read_table(spark, data_dir, "product_docs"))
     merged = merge.consolidate_warehouse([warehouse, exported, polled])
     if write:
-        return spark.read.parquet(merge.write_warehouse(merged, output_path(spark, data_dir, "warehouse_products")))
+        return merge.write_warehouse(merged, table_of(data_dir, "warehouse_products"))
     return merged

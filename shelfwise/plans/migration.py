@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from shelfwise.functions.dates import ntz_literal
 from shelfwise.operators import cleaning, merge, quality
 from shelfwise.operators.rows import side_by_side
-from shelfwise.session import output_path
 from shelfwise.sources import schemas
-from shelfwise.sources.tables import append_rows, has_files, read_current, read_table, table_path, write_version
+from shelfwise.sources.tables import (
+    append_to_table, has_files, read_table, save_table, saved_table, table_of, table_path,
+)
 
 DEFAULT_NOW = "2025-06-01 00:00:00"
 
@@ -81,14 +82,13 @@ def _accepted(df: DataFrame) -> DataFrame:
     return df.filter(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
-def _load(spark, data_dir: str, products: DataFrame, stock: DataFrame, prices: DataFrame) -> dict[str, str]:
-    """Write the accepted rows as new versions of the three tables and the rejects to quarantine."""
+def _load(data_dir: str, products: DataFrame, stock: DataFrame, prices: DataFrame) -> dict[str, DataFrame]:
+    """Save the accepted rows as the new three tables, and the rejects to quarantine."""
     return {
-        "products": write_version(_accepted(products), output_path(spark, data_dir, "product")),
-        "stock": write_version(_accepted(stock), output_path(spark, data_dir, "stock_history")),
-        "prices": write_version(_accepted(prices), output_path(spark, data_dir, "price_history")),
-        "rejected": write_version(_rejected(products, stock, prices),
-                                  output_path(spark, data_dir, "migration_quarantine")),
+        "products": save_table(_accepted(products), table_of(data_dir, "product")),
+        "stock": save_table(_accepted(stock), table_of(data_dir, "stock_history")),
+        "prices": save_table(_accepted(prices), table_of(data_dir, "price_history")),
+        "rejected": save_table(_rejected(products, stock, prices), table_of(data_dir, "migration_quarantine")),
     }
 
 
@@ -97,10 +97,10 @@ def quarantine_rows(spark, data_dir, write=True) -> DataFrame:
     products, stock, prices = _tagged_parts(_docs(spark, data_dir))
     if not write:
         return _rejected(products, stock, prices)
-    paths = _load(spark, data_dir, products, stock, prices)
+    saved = _load(data_dir, products, stock, prices)
     for df in (products, stock, prices):
         df.unpersist()
-    return spark.read.parquet(paths["rejected"])
+    return saved["rejected"]
 
 
 def migrate_documents_to_tables(spark, data_dir, migration_date=DEFAULT_NOW, write=True) -> DataFrame:
@@ -117,9 +117,7 @@ def migrate_documents_to_tables(spark, data_dir, migration_date=DEFAULT_NOW, wri
         return df.agg(F.count(F.lit(1)).cast("bigint").alias(name))
 
     if write:
-        paths = _load(spark, data_dir, products, stock, prices)
-        ok_products, ok_stock, ok_prices, rejected = (
-            spark.read.parquet(paths[k]) for k in ("products", "stock", "prices", "rejected"))
+        ok_products, ok_stock, ok_prices, rejected = _load(data_dir, products, stock, prices).values()
     else:
         ok_products, ok_stock, ok_prices = _accepted(products), _accepted(stock), _accepted(prices)
         rejected = _rejected(products, stock, prices)
@@ -133,7 +131,7 @@ def migrate_documents_to_tables(spark, data_dir, migration_date=DEFAULT_NOW, wri
         F.when(F.col("errors") == 0, F.lit("SUCCESS")).otherwise(F.lit("PARTIAL")).alias("status"))
     if write:
         audit = spark.createDataFrame(audit.collect(), schemas.MIGRATION_LOG)
-        append_rows(audit, output_path(spark, data_dir, "migration_log"))
+        append_to_table(audit, table_of(data_dir, "migration_log"))
         for df in (products, stock, prices):
             df.unpersist()
     return audit
@@ -148,7 +146,7 @@ def migration_audit(spark, data_dir, write=True) -> DataFrame:
                                     read_table(spark, data_dir, "price_history"), rejected)
     if write:
         logged = audit.select(F.current_timestamp().cast("timestamp_ntz").alias("logged_at"), "*")
-        append_rows(logged, output_path(spark, data_dir, "migration_audit_log"))
+        append_to_table(logged, table_of(data_dir, "migration_audit_log"))
     return audit
 
 
@@ -157,22 +155,19 @@ def warehouse_export(spark, data_dir) -> DataFrame:
     return cleaning.warehouse_export(_docs(spark, data_dir))
 
 
-def ensure_table(spark, data_dir, table_dir=None) -> DataFrame:
+def ensure_table(spark, data_dir, table=None) -> DataFrame:
     """Compare a warehouse table with the schema the exporter writes, column by column.
 
-    Without ``table_dir`` the data folder's warehouse table is checked; if there
-    is none, the one in the output folder.  A versioned table folder that has no
-    version yet is created empty with the required schema, and then every
-    column is ok.
+    Without ``table`` the data folder's warehouse table is checked; if there is
+    none, the output table.  A catalog table that does not exist yet is created
+    empty with the required schema, and then every column is ok.
     """
-    if table_dir is None and not has_files(spark, table_path(data_dir, "warehouse_products")):
-        table_dir = output_path(spark, data_dir, "warehouse_products")
-    if table_dir is None:
+    if table is None and has_files(spark, table_path(data_dir, "warehouse_products")):
         return merge.ensure_table(spark, read_table(spark, data_dir, "warehouse_products").schema)
-    current = read_current(spark, table_dir)
+    table = table or table_of(data_dir, "warehouse_products")
+    current = saved_table(spark, table)
     if current is None:
-        write_version(spark.createDataFrame([], schemas.WAREHOUSE), table_dir)
-        current = read_current(spark, table_dir)
+        current = save_table(spark.createDataFrame([], schemas.WAREHOUSE), table)
     return merge.ensure_table(spark, current.schema)
 
 
@@ -182,7 +177,7 @@ def export_documents_to_warehouse(spark, data_dir, write=True) -> DataFrame:
     merge.require_schema(warehouse.schema)
     merged = merge.merge_warehouse(warehouse, cleaning.warehouse_export(_docs(spark, data_dir)))
     if write:
-        return spark.read.parquet(merge.write_warehouse(merged, output_path(spark, data_dir, "warehouse_products")))
+        return merge.write_warehouse(merged, table_of(data_dir, "warehouse_products"))
     return merged
 
 
@@ -191,7 +186,7 @@ def upsert_products(spark, data_dir, now=DEFAULT_NOW, write=True) -> DataFrame:
     target = read_table(spark, data_dir, "products")
     merged = merge.upsert_products(target, cleaning.normalize_products(_docs(spark, data_dir)), now)
     if write:
-        return spark.read.parquet(write_version(merged, output_path(spark, data_dir, "product")))
+        return save_table(merged, table_of(data_dir, "product"))
     return merged
 
 
@@ -199,9 +194,9 @@ def repair_audit_nulls(spark, data_dir, now=DEFAULT_NOW, write=True) -> DataFram
     """Fill missing audit times; the repaired table is written and the fill counts reported."""
     repaired = quality.repair_audit_nulls(read_table(spark, data_dir, "products"), now)
     if write:
-        repaired = spark.read.parquet(write_version(repaired, output_path(spark, data_dir, "product_repair")))
-        write_version(repaired.drop("created_filled", "updated_filled"), output_path(spark, data_dir, "product"))
-        write_version(quality.fill_counts(repaired), output_path(spark, data_dir, "audit_fill_counts"))
+        repaired = save_table(repaired, table_of(data_dir, "product_repair"))
+        save_table(repaired.drop("created_filled", "updated_filled"), table_of(data_dir, "product"))
+        save_table(quality.fill_counts(repaired), table_of(data_dir, "audit_fill_counts"))
     return repaired.select("product_id", "created_at", "updated_at", "created_filled", "updated_filled")
 
 

@@ -1,19 +1,19 @@
-"""Reading the catalogue tables and writing new table versions.
+"""Reading the catalogue's tables and writing output tables.
 
-Tables are Parquet datasets named ``<folder>/<table>.parquet``.  Writes never
-replace the data they read: a merged table is written as a new version folder
-and a small pointer file names the current one, so readers of the old version
-keep working and a failed job leaves the previous version in place.
+Input tables are Parquet datasets named ``<folder>/<table>.parquet``.  Outputs are
+catalog tables.  Writes never replace the data they read: a merged table is a new
+catalog table, and a view of the output's name is then pointed at it, so readers
+of the old version keep working and a failed job leaves it in place.
 """
 
 from __future__ import annotations
 
-import os
-import time
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+
+from shelfwise.session import scratch_path
 
 # The relational, nested and raw tables the jobs read.
 TABLES = (
@@ -50,82 +50,43 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", batch_
     df.write.mode(mode).jdbc(url, table, properties=props)
 
 
-def _pointer_file(table_dir: str) -> str:
-    return os.path.join(table_dir, "_CURRENT")
+def table_of(data_dir: str, name: str) -> str:
+    """Catalog name of an output table; outputs of different input folders never mix."""
+    return f"shelfwise_{hashlib.md5(data_dir.rstrip('/').encode('utf-8')).hexdigest()[:10]}_{name}"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
+def saved_table(spark: SparkSession, name: str) -> DataFrame | None:
+    """What the catalog has under ``name``, or None if it was never written."""
+    return spark.table(name) if spark.catalog.tableExists(name) else None
 
 
-def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Folder of the table's current version, or None if it has none yet."""
-    fs, _ = _hadoop_fs(spark, table_dir)
-    jvm = spark.sparkContext._jvm
-    pointer = jvm.org.apache.hadoop.fs.Path(_pointer_file(table_dir))
-    if not fs.exists(pointer):
-        return None
-    stream = fs.open(pointer)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        name = reader.readLine()
-    finally:
-        stream.close()
-    return f"{table_dir.rstrip('/')}/{name.strip()}" if name else None
+def _create(df: DataFrame, name: str) -> None:
+    """A new catalog table whose files lie in a folder of their own, shared by all machines."""
+    df.write.option("path", scratch_path(df.sparkSession, "tables", f"{name}-{uuid.uuid4().hex}")).saveAsTable(name)
 
 
-def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of the table and make it current.
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new table and let the view ``name`` show it from then on.
 
-    The pointer is switched only after the write succeeded, so a job that
-    dies half way never exposes partial data; a re-run writes another version.
+    The view changes only after the write succeeded, so a job that dies half
+    way never exposes partial data, and ``df`` may read what ``name`` shows now.
     """
-    spark = df.sparkSession
-    name = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-    target = f"{table_dir.rstrip('/')}/{name}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    fs, _ = _hadoop_fs(spark, table_dir)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/_CURRENT.{name}")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(name.encode("utf-8")))
-    finally:
-        out.close()
-    pointer = jvm.org.apache.hadoop.fs.Path(_pointer_file(table_dir))
-    # One step replaces the old pointer, so readers always find a version.
-    rename = jvm.org.apache.hadoop.fs.Options.Rename
-    overwrite = spark.sparkContext._gateway.new_array(rename, 1)
-    overwrite[0] = rename.OVERWRITE
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(tmp, pointer, overwrite)
-    return target
-
+    version = f"{name}_{uuid.uuid4().hex}"
+    _create(df, version)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
+    return df.sparkSession.table(version)
 
-def has_files(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a folder or file with something in it."""
-    fs, _ = _hadoop_fs(spark, path)
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return fs.exists(p) and fs.getContentSummary(p).getLength() > 0
 
+def append_to_table(df: DataFrame, name: str) -> None:
+    """Add rows to a table that keeps all earlier ones, such as a run log."""
+    if df.sparkSession.catalog.tableExists(name):
+        df.write.insertInto(name)
+    else:
+        _create(df, name)
 
-def read_current(spark: SparkSession, table_dir: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """Current version of a versioned table, or None if it was never written."""
-    version = current_version(spark, table_dir)
-    if version is None:
-        return None
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(version)
 
-
-def append_rows(df: DataFrame, table_dir: str) -> None:
-    """Append to a log table (the run log keeps every earlier row)."""
-    df.write.mode("append").parquet(table_dir)
+def has_files(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder or file with something in it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(place) and fs.getContentSummary(place).getLength() > 0

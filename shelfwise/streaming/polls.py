@@ -44,8 +44,6 @@ def stream_daily_history(spark: SparkSession, data_dir: str, source_path: str |
     result = PartitionedTable(spark, f"{work}/daily_history", DAILY_HISTORY, "date")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= result.last_batch():
-            return
         polls_log.append(batch.withColumn("day", F.to_date("observed_at")), batch_id)
         starts = batch.groupBy("product_id").agg(F.min(F.to_date("observed_at")).alias("d0")).persist()
         earliest = starts.agg(F.min("d0")).first()[0]
@@ -54,7 +52,7 @@ def stream_daily_history(spark: SparkSession, data_dir: str, source_path: str |
             return
         polls = (polls_log.read().filter(F.col("day") >= F.lit(earliest))
                  .join(starts, "product_id").filter(F.col("day") >= F.col("d0")).drop("day", "d0"))
-        current = result.current()
+        current = result.current(batch_id)
         before = current.join(starts, "product_id").filter(F.col("date") < F.col("d0"))
         baseline = before.groupBy("product_id").agg(F.max_by("total_sold", "date").alias("prev_counter"))
         fresh = history.daily_history(polls, baseline=baseline)
@@ -103,13 +101,11 @@ def stream_inventory_status(spark: SparkSession, data_dir: str, source_path: str
     status = labels.stock_status(F.col("last.stock_quantity"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= current.last_batch():
-            return
         newest = (batch.groupBy("product_id")
                   .agg(F.max(F.struct("observed_at", "seq", "stock_quantity")).alias("polled"))
                   .withColumn("bucket", bucket_of("product_id"))).persist()
         touched = newest.select("bucket").distinct()
-        stored = (current.current().join(touched, "bucket", "left_semi")
+        stored = (current.current(batch_id).join(touched, "bucket", "left_semi")
                   .select("product_id", "bucket", F.col("last").alias("stored")))
         # Structs compare by time, then number, then level; a missing side loses.
         merged = (stored.join(newest, ["product_id", "bucket"], "full")
@@ -150,18 +146,16 @@ def stream_snapshot_upsert(spark: SparkSession, data_dir: str, source_path: str
     stamp = ntz_literal(now)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.last_batch():
-            return
         key = F.struct("observed_at", "seq")
         upd = (batch.groupBy("product_id", F.to_date("observed_at").alias("date"))
                .agg(F.max(key).alias("nk"),
                     F.max_by("stock_quantity", F.struct("observed_at", "seq", "stock_quantity")).alias("ns")))
-        if table.last_batch() < 0:
+        if batch_id == 0:
             base = read_table(spark, data_dir, "stock_snapshot").select(
                 "product_id", "date", "stock_quantity", "created_at",
                 F.lit(None).cast(SNAPSHOT_STATE["k"].dataType).alias("k"))
         else:
-            base = table.current().join(upd.select("date").distinct(), "date", "left_semi")
+            base = table.current(batch_id).join(upd.select("date").distinct(), "date", "left_semi")
         j = base.join(upd, ["product_id", "date"], "full")
         newer = F.col("nk").isNotNull() & (F.col("k").isNull() | (F.col("nk") > F.col("k")))
         same = F.col("nk").isNotNull() & (F.col("nk") == F.col("k"))
@@ -175,7 +169,7 @@ def stream_snapshot_upsert(spark: SparkSession, data_dir: str, source_path: str
 
     stream = stream_source(spark, src, schemas.OBSERVATION, max_files_per_trigger)
     run_until_caught_up(stream, f"{work}/checkpoint", on_batch)
-    if table.last_batch() < 0:
+    if table.touched.batches().isEmpty():
         return read_table(spark, data_dir, "stock_snapshot").select("product_id", "date", "stock_quantity",
                                                                    "created_at")
     return table.current().select("product_id", "date", "stock_quantity", "created_at")

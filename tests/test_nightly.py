@@ -57,9 +57,9 @@ def test_day_by_day_equals_all_at_once(spark, sf001, tmp_path):
     assert len(at_once) > 50 and in_turn == at_once
 
 
-def test_second_run_changes_nothing(spark, sf001, tmp_path):
-    once = _by_id(catalogue.crawl_to_warehouse(spark, sf001, str(tmp_path)))
-    assert once and _by_id(catalogue.crawl_to_warehouse(spark, sf001, str(tmp_path))) == once
+def test_second_run_changes_nothing(spark, sf001):
+    once = _by_id(catalogue.crawl_to_warehouse(spark, sf001, "run_twice"))
+    assert once and _by_id(catalogue.crawl_to_warehouse(spark, sf001, "run_twice")) == once
 
 
 def test_two_crawls_of_a_day_in_any_order_equal_all_at_once(spark, sf001, tmp_path):
@@ -74,10 +74,10 @@ def test_two_crawls_of_a_day_in_any_order_equal_all_at_once(spark, sf001, tmp_pa
         part.write.parquet(f"{tmp_path}/{name}/listing_pages.parquet")
         for table in ("product_docs", "warehouse_products"):
             shutil.copy(f"{sf001}/{table}.parquet", f"{tmp_path}/{name}/{table}.parquet")
-    at_once = _by_id(catalogue.crawl_to_warehouse(spark, f"{tmp_path}/all", f"{tmp_path}/at_once"))
+    at_once = _by_id(catalogue.crawl_to_warehouse(spark, f"{tmp_path}/all", "at_once"))
     assert any(e.stock_increased for r in at_once.values() for e in r.stock_history[-1:])
-    catalogue.crawl_to_warehouse(spark, f"{tmp_path}/first", f"{tmp_path}/in_turn")
-    assert _by_id(catalogue.crawl_to_warehouse(spark, f"{tmp_path}/second", f"{tmp_path}/in_turn")) == at_once
+    catalogue.crawl_to_warehouse(spark, f"{tmp_path}/first", "in_turn")
+    assert _by_id(catalogue.crawl_to_warehouse(spark, f"{tmp_path}/second", "in_turn")) == at_once
 
 
 def test_forecast_is_as_good_as_the_plain_mean(spark, sf001):

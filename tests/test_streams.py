@@ -12,6 +12,7 @@ from shelfwise.functions import labels
 from shelfwise.operators import cleaning, flatten, history, merge, reports
 from shelfwise.sources import schemas
 from shelfwise.streaming import polls, tables
+from shelfwise.streaming.common import PartitionedTable
 
 
 def land(src_file: str, folder, parts: int, first: int | None = None) -> list[str]:
@@ -148,3 +149,14 @@ def test_table_sync_drops_what_a_new_version_no_longer_has(spark, tmp_path):
     synced = tables.stream_table_sync(spark, "", source_path=source, work_dir=work)
     assert [r["name"] for r in synced.collect()] == ["a newest"]
     assert tables.synced_history_tables(spark, "", source_path=source, work_dir=work)[0].count() == 0
+
+
+def test_replayed_batch_ends_the_same(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path / "t"), spark.createDataFrame([], "day int, units int").schema, "day")
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "day int, units int")
+    table.replace(rows((1, 5), (None, 7)), rows((1, 0), (None, 0)), 0)
+    for _ in range(2):  # the second time as after a crash: the batch still builds on the one before it
+        more = table.current(1).filter("day = 1").withColumn("units", F.col("units") + 1)
+        table.replace(more, rows((1, 0), (None, 0), (3, 0)), 1)
+    assert [tuple(r) for r in table.current().collect()] == [(1, 6)]
+    assert {tuple(r) for r in table.current(1).collect()} == {(1, 5), (None, 7)}

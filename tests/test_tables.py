@@ -10,32 +10,38 @@ from shelfwise.operators import merge
 from shelfwise.plans import catalogue, history, migration
 from shelfwise.sources import archive, schemas
 from shelfwise.session import cluster_conf, output_path
-from shelfwise.sources.tables import read_current, write_version
+from shelfwise.sources.tables import append_to_table, save_table, saved_table
 
 
-def test_missing_table_is_created_and_checked(spark, sf001, tmp_path):
-    target = str(tmp_path / "warehouse")
-    rows = migration.ensure_table(spark, sf001, table_dir=target).collect()
+def test_missing_table_is_created_and_checked(spark, sf001):
+    rows = migration.ensure_table(spark, sf001, table="made_when_missing").collect()
     assert rows and all(r.ok for r in rows)
-    assert [f.name for f in read_current(spark, target).schema] == [f.name for f in schemas.WAREHOUSE]
+    assert [f.name for f in saved_table(spark, "made_when_missing").schema] == [f.name for f in schemas.WAREHOUSE]
 
 
-def test_schema_mismatch_is_refused(spark, sf001, tmp_path):
+def test_schema_mismatch_is_refused(spark, sf001):
     table = spark.read.parquet(f"{sf001}/warehouse_products.parquet")
     merged = table.withColumn("price", F.col("price").cast("string"))
     with pytest.raises(merge.SchemaMismatch):
-        merge.write_warehouse(merged, str(tmp_path / "w"))
+        merge.write_warehouse(merged, "refused")
+    assert saved_table(spark, "refused") is None
     checked = merge.ensure_table(spark, merged.schema).collect()
     report = {r.column: (r.expected_type, r.actual_type, r.ok) for r in checked}
     assert report["price"] == ("double", "string", False) and report["id"][2]
 
 
-def test_versions_never_overwrite_what_is_read(spark, tmp_path):
-    table = str(tmp_path / "t")
-    write_version(spark.range(3), table)
-    first = read_current(spark, table)
-    write_version(first.withColumn("id", F.col("id") + 10), table)
-    assert sorted(r.id for r in read_current(spark, table).collect()) == [10, 11, 12]
+def test_versions_never_overwrite_what_is_read(spark):
+    save_table(spark.range(3), "versions")
+    first = saved_table(spark, "versions")
+    before = save_table(first.withColumn("id", F.col("id") + 10), "versions")
+    assert sorted(r.id for r in save_table(saved_table(spark, "versions").limit(0), "versions").collect()) == []
+    assert sorted(r.id for r in before.collect()) == [10, 11, 12] and saved_table(spark, "versions").count() == 0
+
+
+def test_logs_keep_earlier_rows(spark):
+    for _ in range(2):
+        append_to_table(spark.range(2), "run_log")
+    assert saved_table(spark, "run_log").count() == 4
 
 
 def test_archive_keeps_bodies_byte_for_byte(spark, sf001, tmp_path):

@@ -14,7 +14,6 @@ import numpy as np
 
 from .hashing import mixed
 
-HASH_BITS = 40
 BLOCK = 32
 RATE = 0.1
 RECENT = 16
@@ -26,7 +25,7 @@ _START = np.array([-1.0, 0.5, 0.5, 0.5], np.float32)
 
 def pair_keys(tokens: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
     """A key of ``bits`` bits for each token with the one before it; a text begins after the end of another."""
-    own = hashes[tokens]
+    own = hashes[tokens].astype(np.uint64)
     return mixed(np.r_[own[-1:], own[:-1]] * np.uint64(0x9E3779B97F4A7C15) + own) >> np.uint64(64 - bits)
 
 

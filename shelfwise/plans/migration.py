@@ -106,7 +106,7 @@ def quarantine_rows(spark, data_dir, write=True) -> DataFrame:
 def migrate_documents_to_tables(spark, data_dir, migration_date=DEFAULT_NOW, write=True) -> DataFrame:
     """Rebuild the three relational tables from every document and log one audit row.
 
-    The tables are replaced by new versions (the run log keeps its rows);
+    The tables are replaced whole (the run log keeps its rows);
     rejected rows go to a quarantine table with their reason.  The counts
     are read back from the written tables.
     """

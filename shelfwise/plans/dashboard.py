@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import filters, pricing, quality, reports, segments
 from shelfwise.operators.filters import SalesFilter
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.tables import read_table, save_table, table_of
 
 # Reporting window of the spring 2025 season the dashboard opens on.
 SEASON_START = "2025-03-01"
@@ -231,9 +231,13 @@ def dashboard_overview(spark, data_dir, start=SEASON_START, end=SEASON_END, cate
     Rows are ``(section, label, metric, value)``: headline KPIs, revenue per
     period and category, the revenue trend, best sellers, inventory status
     counts and price segments.  Every section is an aggregate, so the result
-    stays small whatever the table sizes; the sections share their scans.
+    stays small whatever the table sizes.  The movement table is read once: all
+    sections start from the units sold per product and day, saved before.
     """
-    stock, products = _tables(spark, data_dir, "stock_history", "products")
+    movements, products = _tables(spark, data_dir, "stock_history", "products")
+    sold = reports.sales_per_product_day(movements).select(
+        "product_id", F.col("day").cast("timestamp_ntz").alias("date"), F.col("units").alias("stock_decreased"))
+    stock = save_table(sold, table_of(data_dir, "units_per_day"))
     f = SalesFilter(start, end, category, keyword)
 
     def long(df: DataFrame, section: str, label, metrics: list[str]) -> DataFrame:

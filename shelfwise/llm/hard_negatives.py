@@ -76,13 +76,13 @@ def walk(anchors: np.ndarray, owner: np.ndarray, low: np.ndarray, high: np.ndarr
     return search, place, score
 
 
-def _search(rows: DataFrame, anchors: DataFrame, blocks: int, groups: int, exact: str, most: int, window: tuple[int, int] | None) -> DataFrame:
+def _search(rows: DataFrame, anchors: DataFrame, blocks: int, groups: int, width: int, exact: str, most: int, window: tuple[int, int] | None) -> DataFrame:
     """Best rows per anchor and block: of the anchor's own label, or for each of its positives, of other labels within ``window`` per cent of it."""
     names = ["anchor_id", "positive_id", "positive_score", "found_id", "found_score"]
     kind = pa.schema([(n, pa.int64()) for n in names])
 
     def find(left: pa.Table, right: pa.Table) -> pa.Table:
-        matrix = lambda t: t.column("vector").combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1).astype(exact)
+        matrix = lambda t: t.column("vector").combine_chunks().flatten().to_numpy().reshape(t.num_rows, width).astype(exact)
         column = lambda t, name: t.column(name).to_numpy()
         out = [kind.empty_table()]
         if not left.num_rows or not right.num_rows:
@@ -92,7 +92,7 @@ def _search(rows: DataFrame, anchors: DataFrame, blocks: int, groups: int, exact
         clusters = column(left, "cluster")
         for cluster in np.unique(clusters):
             members = left.filter(pa.array(clusters == cluster))
-            points, names_, own = matrix(members), column(members, "vec_id"), column(members, "label")
+            points, anchor_ids, own = matrix(members), column(members, "vec_id"), column(members, "label")
             directions = _units(points.astype(float))
             centre = _units(directions.sum(axis=0, keepdims=True))[0]
             angles = lambda m: np.arccos(np.clip(m @ centre, -1, 1))
@@ -102,6 +102,7 @@ def _search(rows: DataFrame, anchors: DataFrame, blocks: int, groups: int, exact
             positives = members.column("positives").to_pylist()
             for first in range(0, len(points), _WALKERS):
                 some = slice(first, first + _WALKERS)
+                # Searches: the member's place, and the positive it is for, if any.
                 if window is None:
                     pairs = [(k, 0, 0) for k in range(len(points[some]))]
                     low, high = np.full(len(pairs), -np.inf), np.full(len(pairs), np.inf)
@@ -113,11 +114,11 @@ def _search(rows: DataFrame, anchors: DataFrame, blocks: int, groups: int, exact
 
                 def fits(used: np.ndarray, a: int, b: int) -> np.ndarray:
                     equal = own[some][used, None] == listed_labels[None, a:b]
-                    return equal & (names_[some][used, None] != listed_ids[None, a:b]) if window is None else ~equal
+                    return equal & (anchor_ids[some][used, None] != listed_ids[None, a:b]) if window is None else ~equal
 
                 search, place, score = walk(points[some], np.array([p[0] for p in pairs]), low, high, fits, listed, listed_ids, reach, most)
                 pairs = np.array(pairs, np.int64).reshape(-1, 3)[search]
-                out.append(pa.table([names_[some][pairs[:, 0]], pairs[:, 1], pairs[:, 2], listed_ids[place], score.astype(np.int64)], schema=kind))
+                out.append(pa.table([anchor_ids[some][pairs[:, 0]], pairs[:, 1], pairs[:, 2], listed_ids[place], score.astype(np.int64)], schema=kind))
         return pa.concat_tables(out)
 
     left = anchors.select("vec_id", "label", "vector", "cluster", "positives", "group", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
@@ -155,10 +156,10 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
     """Hard negatives for the rows (vec_id long, label, embedding) that ``is_anchor`` marks.
 
     A component x counts as floor(scale * x), and a row's score is its inner
-    product with the anchor (exact up to 2^53).  An anchor's positives are the best rows of its own
-    label, without itself.  For each, the best ``negatives`` rows of other labels
-    are returned whose scores lie within ``window``, in per cent of the
-    positive's score.  Higher scores come first, then smaller vec_ids.
+    product with the anchor (exact up to 2^53).  An anchor's positives are the
+    best rows of its own label, without itself.  For each, the best ``negatives``
+    rows of other labels are returned whose scores lie within ``window``, in per
+    cent of the positive's score.  Higher scores come first, then smaller vec_ids.
 
     Returns anchor_id, positive_id, rank, negative_id, positive_score and
     negative_score.  Rows with a null vec_id or label, or without a whole finite
@@ -185,8 +186,8 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
     blocks = max(-(-n // BLOCK_ROWS), min(-(-n // LEAST_BLOCK_ROWS), -(-tasks // groups)), 1)
 
     anchors = stored(_grouped(rows.filter("is_anchor").drop("is_anchor"), anchors_n), "anchors")
-    own = _best(_search(rows, anchors, blocks, groups, exact, positives, None), ["anchor_id"], positives)
+    own = _best(_search(rows, anchors, blocks, groups, width, exact, positives, None), ["anchor_id"], positives)
     best = own.groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_list(F.struct(F.col("found_id").alias("id"), F.col("found_score").alias("score"))).alias("positives"))
     searches = stored(anchors.drop("positives").join(best, "vec_id"), "searches")
-    found = _best(_search(rows, searches, blocks, groups, exact, negatives, window), ["anchor_id", "positive_id"], negatives)
+    found = _best(_search(rows, searches, blocks, groups, width, exact, negatives, window), ["anchor_id", "positive_id"], negatives)
     return found.select("anchor_id", "positive_id", "rank", F.col("found_id").alias("negative_id"), "positive_score", F.col("found_score").alias("negative_score"))

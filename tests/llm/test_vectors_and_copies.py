@@ -58,6 +58,8 @@ def test_hard_negatives_equal_brute_force(spark, vectors, monkeypatch, group_anc
     found = hard_negatives.mine_hard_negatives(frame(spark, vectors + vectors[:20]), F.col("vec_id") % 5 == 0, positives=4, negatives=2, scale=4).collect()
     assert len(found) == len(want) and {tuple(r) for r in found} == want
     assert hard_negatives.mine_hard_negatives(frame(spark, ODD[:1]), F.col("vec_id") % 5 == 0).count() == 0
+    empty = [(5, [], 1), (6, [], 1), (7, [], 2)]  # vectors without components: all scores are 0
+    assert [tuple(r) for r in hard_negatives.mine_hard_negatives(frame(spark, empty), F.col("vec_id") == 5).collect()] == [(5, 6, 1, 7, 0, 0)]
 
 
 def test_walk_ends_where_the_bound_is_certain():

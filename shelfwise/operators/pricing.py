@@ -80,6 +80,35 @@ def promotion_lift(obs: DataFrame) -> DataFrame:
     return out.withColumn("lift", F.when(F.col("expected_units") != 0, F.col("units") / F.col("expected_units")))
 
 
+def price_elasticity(obs: DataFrame) -> DataFrame:
+    """Per category: by how many per cent weekly sales change when the price changes by one.
+
+    Each variant is compared with itself: the logarithms of its weekly units and
+    mean price are taken relative to their means over its weeks, and one slope is
+    fitted through all variants of the category (its current one).  Weeks
+    without sales or price, and weeks that ended a day out of stock, when supply
+    set the sales, are left out.  ``explained`` is the share of the sales'
+    variation that the price accounts for; without any price change both are null.
+    """
+    weeks = (history.daily_history(obs).groupBy("product_id", F.trunc("date", "week").alias("week"))
+             .agg(F.sum("sold_in_date").alias("units"), F.avg("price").alias("price"), F.min("stock_quantity").alias("least_stock"))
+             .filter((F.col("units") > 0) & (F.col("price") > 0) & (F.col("least_stock") > 0)))
+    variant = Window.partitionBy("product_id")
+
+    def relative(column: str) -> Column:
+        return F.log(column) - F.avg(F.log(column)).over(variant)
+
+    current = history.latest_products(obs).select("product_id", "category")
+    moves = weeks.select("product_id", relative("price").alias("x"), relative("units").alias("y")).join(current, "product_id")
+    sums = moves.groupBy("category").agg(
+        F.count_distinct("product_id").alias("variants"), F.count(F.lit(1)).alias("weeks"),
+        F.sum(F.col("x") * F.col("x")).alias("xx"), F.sum(F.col("x") * F.col("y")).alias("xy"), F.sum(F.col("y") * F.col("y")).alias("yy"))
+    # Below this the price only moved by rounding.
+    moved = F.col("xx") > 1e-12
+    return sums.select("category", "variants", "weeks", F.when(moved, F.col("xy") / F.col("xx")).alias("elasticity"),
+                       F.when(moved & (F.col("yy") > 1e-12), F.col("xy") * F.col("xy") / (F.col("xx") * F.col("yy"))).alias("explained"))
+
+
 def revenue_at_sale_price(stock_history: DataFrame, price_history: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly revenue per category at the price recorded for the day of each sale, and at today's price.
 

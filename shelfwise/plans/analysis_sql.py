@@ -68,6 +68,20 @@ PRICE_INDEX = f"""
   FROM s
 """
 
+PRICE_ELASTICITY = f"""
+  WITH d AS (SELECT s.product_id, date_trunc('week', s.date) AS week, sum(sold_in_date) AS units, avg(price) AS price,
+                    min(stock_quantity) AS least_stock
+             FROM ({DAILY_SALES}) s JOIN ({DAILY_PRICES}) p USING (product_id, date) JOIN ({DAILY_STOCK_SNAPSHOT}) k USING (product_id, date)
+             GROUP BY 1, 2 HAVING sum(sold_in_date) > 0 AND avg(price) > 0 AND min(stock_quantity) > 0),
+  m AS (SELECT product_id, ln(price) - avg(ln(price)) OVER w AS x, ln(units) - avg(ln(units)) OVER w AS y
+        FROM d WINDOW w AS (PARTITION BY product_id)),
+  s AS (SELECT category, count(DISTINCT product_id)::BIGINT AS variants, count(*)::BIGINT AS weeks, sum(x * x) AS xx, sum(x * y) AS xy, sum(y * y) AS yy
+        FROM m JOIN ({LATEST_PRODUCTS}) USING (product_id) GROUP BY category)
+  SELECT category, variants, weeks, CASE WHEN xx > 1e-12 THEN xy / xx END AS elasticity,
+         CASE WHEN xx > 1e-12 AND yy > 1e-12 THEN xy * xy / (xx * yy) END AS explained
+  FROM s
+"""
+
 _GAP = r"[\s\pZ]"
 _UNIT = "(kg|g|ml|lít|l)"
 

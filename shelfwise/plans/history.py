@@ -156,6 +156,11 @@ def price_index(spark, data_dir) -> DataFrame:
     return price_levels.price_index(read_table(spark, data_dir, "observations"))
 
 
+def price_elasticity(spark, data_dir) -> DataFrame:
+    """How strongly weekly sales of each category's variants answer to their own price changes."""
+    return pricing.price_elasticity(read_table(spark, data_dir, "observations"))
+
+
 def unit_prices(spark, data_dir) -> DataFrame:
     """Price per kilogram or litre from the package size in the name, ranked within the category."""
     return price_levels.unit_prices(history.latest_products(read_table(spark, data_dir, "observations")))

@@ -6,6 +6,7 @@ import json
 import pytest
 
 from shelfwise.operators import assortment, corrections, losses, merge, price_levels
+from shelfwise.operators.pricing import price_elasticity
 from shelfwise.sources import schemas
 
 
@@ -50,6 +51,19 @@ def test_price_index_follows_common_variants(polls):
     assert found == [(0, None, 100.0), (2, 1.4142, 141.42), (1, 0.5, 70.71)]
 
 
+def test_elasticity_compares_variants_with_themselves(polls):
+    # Twice the price, a quarter of the sales, at two very different levels; the last week ends out of stock.
+    rows, counter = [], {"a": 0, "b": 0}
+    for variant, price, units in (("a", 100, 64), ("b", 9000, 8)):
+        rows.append({"product_id": variant, "observed_at": at(2), "price": price})
+        for week, (times, share) in enumerate([(1, 1), (2, 4), (1, 1), (4, 1)]):
+            counter[variant] += units // share
+            rows.append({"product_id": variant, "observed_at": at(3 + 7 * week), "price": price * times, "total_sold": counter[variant],
+                         "stock_quantity": 0 if week == 3 else 5})
+    found = price_elasticity(polls(*rows)).collect()
+    assert [(r["category"], r["variants"], r["weeks"], round(r["elasticity"], 6), round(r["explained"], 6)) for r in found] == [("c", 2, 6, -2.0, 1.0)]
+
+
 def test_unit_prices_rank_equal_prices_together(spark):
     rows = [("a", "c", 36000, "Sữa tươi HỘP 180ML - lốc 4"), ("b", "c", 50000, "Sữa 1 lít"), ("c", "c", 1, "Sữa 0 ml"), ("d", "c", 90000, "thùng 2 chai 0,75L"),
             ("e", None, 5, "Gạo 1.5kg"), ("f", "c", 5, None)]

@@ -89,6 +89,7 @@ REFERENCE = [
     (history.stock_balance, analysis_sql.STOCK_BALANCE),
     (history.late_poll_corrections, analysis_sql.LATE_POLL_CORRECTIONS),
     (history.price_index, analysis_sql.PRICE_INDEX),
+    (history.price_elasticity, analysis_sql.PRICE_ELASTICITY),
     (history.unit_prices, analysis_sql.UNIT_PRICES),
     (history.consolidate_warehouse, analysis_sql.CONSOLIDATE_WAREHOUSE),
     (catalogue.delisted_products, analysis_sql.DELISTED_PRODUCTS),

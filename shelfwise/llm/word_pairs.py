@@ -29,6 +29,16 @@ def pair_keys(tokens: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
     return mixed(np.r_[own[-1:], own[:-1]] * np.uint64(0x9E3779B97F4A7C15) + own) >> np.uint64(64 - bits)
 
 
+def numbered(keys: np.ndarray) -> np.ndarray:
+    """Each key's number among the distinct keys in order."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    number = np.cumsum(np.r_[False, keys[1:] != keys[:-1]], dtype=np.uint32)
+    out = np.empty_like(number)
+    out[order] = number
+    return out
+
+
 def _stretch(share: np.ndarray) -> np.ndarray:
     return np.log(share / (1 - share)).astype(np.float32)
 

@@ -191,6 +191,22 @@ def test_scores_know_which_word_follows(spark):
     assert all(r["score"] <= 0 for r in found.values())
 
 
+def test_letter_weights_fit_all_new_words(spark):
+    import numpy as np
+    from shelfwise.llm import mixing
+
+    # Made-up words of two kinds; those of the second come last in every list.
+    rng = random.Random(3)
+    lists = [[*{"".join(rng.choices("abcd", k=6)).encode() for _ in range(600)}, *{"".join(rng.choices("uvwxyz", k=9)).encode() for _ in range(6000)}] for _ in range(4)]
+    merged = spark.createDataFrame([(b"\n".join(w), scoring._planes(np.ones(len(w)))) for w in lists], "words binary, counts binary")
+    words = [w for part in lists for w in part]
+    odds, weights = scoring._letter_model(merged, 1)
+    counts = mixing.count_contexts(words)
+    assert np.allclose(odds, mixing.stretched(counts[..., 0], counts[..., 1]))
+    loss = lambda w: mixing.weight_sums(words, counts, w)[:, -1, -1].sum() + mixing.HOLD / 2 * ((w - mixing.EVEN) ** 2).sum()
+    assert all(loss(weights) < loss(weights + rng.choice([-1, 1]) * 0.02 * np.eye(4)[k]) for k in range(4))
+
+
 def test_trust_looks_back_only():
     import numpy as np
     from shelfwise.llm import word_pairs

@@ -108,3 +108,14 @@ def test_poll_price_changes_do_not_depend_on_bucket_width(spark, sf001):
     for minutes in (1, 1440):
         other = history.poll_price_changes(obs, bucket_minutes=minutes)
         assert hourly.exceptAll(other).count() == 0 and other.exceptAll(hourly).count() == 0
+
+
+def test_polls_of_a_bucket_are_held_once(spark):
+    plan = history._bucketed_chain(spark.createDataFrame(EXAMPLE, COLS))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "HashAggregate" not in plan
+
+
+def test_the_window_over_a_variant_holds_a_row_per_day(spark):
+    plan = history.daily_history(spark.createDataFrame(EXAMPLE, COLS))._jdf.queryExecution().executedPlan().toString()
+    over_variant = [line for line in plan.splitlines() if "Window [" in line and "], [date#" in line]
+    assert len(over_variant) == 1 and "hour" not in over_variant[0]

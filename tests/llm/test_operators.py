@@ -222,3 +222,14 @@ def test_trust_looks_back_only():
     assert (whole[:151] == later[:151]).all() and (whole[151:] != later[151:]).any()
     alone = word_pairs.trust(pair[91:], plain[91:], before[91:], np.array([0]), np.array([200]))
     assert np.allclose(alone, whole[91:])
+
+
+def test_letter_sums_leave_a_task_added_up(spark):
+    import numpy as np
+    from shelfwise.llm import mixing
+    lists = [b"milk\nbread", b"rice", b"tea\nsalt\nfish"] * 40
+    words = b"\n".join(lists).split(b"\n")
+    counts, weights = mixing.count_contexts(words), np.full((mixing.GATES, len(mixing.ORDERS)), mixing.EVEN)
+    parts = scoring._task_sums(spark.createDataFrame([(w,) for w in lists], "words binary").coalesce(1), spark.sparkContext.broadcast(counts), weights)
+    assert parts.count() == mixing.GATES
+    assert np.allclose(scoring._add_sums(parts), mixing.weight_sums(words, counts, weights))

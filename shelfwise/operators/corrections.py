@@ -40,13 +40,10 @@ def late_poll_corrections(obs: DataFrame) -> DataFrame:
     known = _counter_known_before(days, obs).select(F.struct("product_id", "date").alias("product_id"), "prev_counter")
     published = history.daily_history(on_time.withColumn("product_id", key), baseline=known).select(
         "product_id.*", *[F.col(column).alias(f"published_{name}") for name, column in FIGURES.items()])
-    late = (obs.groupBy("product_id", "seq", "observed_at").agg(F.min("received_at").alias("received_at"))
-            .groupBy("product_id", F.to_date("observed_at").alias("date"))
-            .agg(F.count_if(F.to_date("received_at") > F.to_date("observed_at")).alias("late_polls")))
-    final = history.daily_history(obs).select(
-        "product_id", "date", *[F.col(column).alias(name) for name, column in FIGURES.items()])
+    final = history.daily_history(obs, count_late=True).dropna(subset=["product_id", "date"]).select(
+        "product_id", "date", "late_polls", *[F.col(column).alias(name) for name, column in FIGURES.items()])
     same = [F.col(name).eqNullSafe(F.col(f"published_{name}")) for name in FIGURES]
-    return (final.join(published, ["product_id", "date"], "left").join(late, ["product_id", "date"])
+    return (final.join(published, ["product_id", "date"], "left")
             .filter(~(same[0] & same[1] & same[2]))
             .select("product_id", "date", "late_polls",
                     *[c for name in FIGURES for c in (f"published_{name}", name)]))

@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from shelfwise.operators import assortment, corrections, losses, merge, price_levels
+from shelfwise.operators import assortment, corrections, history, losses, merge, price_levels
 from shelfwise.operators.pricing import price_elasticity
 from shelfwise.sources import schemas
 
@@ -37,6 +37,12 @@ def test_stock_balance_compares_only_without_refill(polls):
     assert [tuple(r) for r in losses.stock_balance(polls(*rows)).collect()] == [("v", "2025-03", 17, 12, 3)]
 
 
+def test_daily_history_counts_late_polls_by_their_first_delivery(polls):
+    obs = polls({"observed_at": at(1, 9), "seq": 1}, {"observed_at": at(1, 10), "seq": 2, "received_at": at(2)},
+                {"observed_at": at(1, 11), "seq": 3, "received_at": at(1, 11)}, {"observed_at": at(1, 11), "seq": 3, "received_at": at(3)})
+    assert [r["late_polls"] for r in history.daily_history(obs, count_late=True).collect()] == [1]
+
+
 def test_late_polls_correct_the_day_they_were_made(polls):
     obs = polls({"observed_at": at(1), "total_sold": 10}, {"observed_at": at(1, 5), "received_at": at(2, 1), "total_sold": 14},
                 {"observed_at": at(2, 9), "total_sold": 15})

@@ -26,12 +26,16 @@ DAILY_HISTORY = T.StructType([
     T.StructField("original_price", T.LongType())])
 
 
+#: What the daily histories need of a poll.
+HISTORY_FIELDS = ("product_id", "observed_at", "seq", "received_at", "price", "original_price", "stock_quantity", "total_sold")
+
+
 def stream_daily_history(spark: SparkSession, data_dir: str, source_path: str | None = None,
                          max_files_per_trigger: int | None = None, work_dir: str | None = None) -> DataFrame:
     """Keep per-variant daily sales, stock movements and prices current as polls arrive.
 
-    Each micro-batch appends its polls to a poll log partitioned by day, then
-    recomputes, for the variants it touched, only the days from the earliest
+    Each micro-batch appends its polls, without their texts, to a poll log
+    partitioned by day, then recomputes, for the variants it touched, only the days from the earliest
     day it touched on.  The counter baseline before that day comes from the
     stored history (its last ``total_sold``), so late rows land in their
     place.  The history is partitioned by date and a batch replaces only the
@@ -39,12 +43,12 @@ def stream_daily_history(spark: SparkSession, data_dir: str, source_path: str |
     """
     src = source_path or table_path(data_dir, "observations")
     work = work_dir or state_dir(spark, "daily_history", src)
-    log_schema = T.StructType(schemas.OBSERVATION.fields + [T.StructField("day", T.DateType())])
+    log_schema = T.StructType([schemas.OBSERVATION[c] for c in HISTORY_FIELDS] + [T.StructField("day", T.DateType())])
     polls_log = BatchLog(spark, f"{work}/polls", log_schema, partition_by="day")
     result = PartitionedTable(spark, f"{work}/daily_history", DAILY_HISTORY, "date")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        polls_log.append(batch.withColumn("day", F.to_date("observed_at")), batch_id)
+        polls_log.append(batch.select(*HISTORY_FIELDS, F.to_date("observed_at").alias("day")), batch_id)
         starts = batch.groupBy("product_id").agg(F.min(F.to_date("observed_at")).alias("d0")).persist()
         earliest = starts.agg(F.min("d0")).first()[0]
         if earliest is None:

@@ -51,6 +51,13 @@ def test_daily_history_stream_with_restart(spark, sf001, tmp_path):
     assert same(out, expected.select(*out.columns))
 
 
+def test_daily_history_stream_logs_no_texts(spark, sf001, tmp_path):
+    landing, work = str(tmp_path / "in"), str(tmp_path / "work")
+    land(f"{sf001}/observations.parquet", landing, 40, first=1)
+    polls.stream_daily_history(spark, sf001, source_path=landing, work_dir=work)
+    assert not {"category", "name", "promotion", "description"} & set(spark.read.parquet(f"{work}/polls").columns)
+
+
 def test_inventory_status_stream(spark, sf001, tmp_path):
     landing = str(tmp_path / "in")
     land(f"{sf001}/observations.parquet", landing, 4)

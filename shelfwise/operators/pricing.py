@@ -98,7 +98,7 @@ def price_elasticity(obs: DataFrame) -> DataFrame:
     def relative(column: str) -> Column:
         return F.log(column) - F.avg(F.log(column)).over(variant)
 
-    current = history.latest_products(obs).select("product_id", "category")
+    current = history.latest_texts(obs, ("category",))
     moves = weeks.select("product_id", relative("price").alias("x"), relative("units").alias("y")).join(current, "product_id")
     sums = moves.groupBy("category").agg(
         F.count_distinct("product_id").alias("variants"), F.count(F.lit(1)).alias("weeks"),

@@ -61,6 +61,28 @@ def test_copy_missing_a_field_is_completed_from_the_other(spark):
     assert [(r.product_id, r.category) for r in latest] == [("v", "milk")]
 
 
+def test_the_last_poll_is_found_by_time_then_seq(spark):
+    # Made-up polls a microsecond apart; the last one came twice, once without its name.
+    top = 2**63 - 1
+    moment = lambda micros, seq, name, stock: ("v", dt.datetime(2025, 9, 1, 8, 0, 0, micros), seq, None, "c", name, 1, None, stock, 1, "p", None)
+    polls = [moment(0, top, "earlier", 1), moment(1, -top - 1, "first", 2), moment(1, top - 1, "almost", 3), moment(1, top, "last", 4),
+             moment(1, top, None, 4)]
+    obs = spark.createDataFrame(polls, COLS)
+    as_struct = obs.withColumn("seq", F.struct("seq", F.lit(1).alias("position")))
+    for feed in (obs, as_struct):
+        for found in (history.latest_products(feed), history.product_documents(feed)):
+            assert [(r.name, r.stock_quantity, r.price, r.original_price, r.description) for r in found.collect()] == [("last", 4, 1, None, None)]
+
+
+def test_polls_are_never_sorted_with_their_texts(spark):
+    obs = spark.createDataFrame(EXAMPLE, COLS)
+    for job in (history.latest_products, history.product_documents):
+        plan = job(obs)._jdf.queryExecution().executedPlan().toString()
+        over_polls = [line for line in plan.splitlines() if "Aggregate(" in line and "partial_" in line and "observed_at#" in line]
+        assert any("description#" in line for line in over_polls)
+        assert all("HashAggregate(" in line for line in over_polls if "description#" in line)
+
+
 def test_counter_reset_is_a_new_baseline(spark):
     polls = [poll("v", 1, 1, 1, 500, 1, 1), poll("v", 1, 2, 2, 10, 1, 1), poll("v", 1, 3, 3, 15, 1, 1)]
     got = rows(history.daily_sales(spark.createDataFrame(polls, COLS)), ["sold_in_date"])
